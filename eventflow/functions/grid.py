@@ -70,7 +70,10 @@ def grid_y(lat: Column | str, grid: Grid = NYC) -> Column:
 def cell_of_xy(x: Column, y: Column, grid: Grid = NYC) -> Column:
     """Cell id of grid coordinates. Rows past the grid (latitude exactly on the
     south edge lands in row 400) are kept, so ids may exceed the grid size."""
-    return (x.cast("long") + F.lit(grid.columns) * y.cast("long")).cast("int")
+    wide = x.cast("long") + F.lit(grid.columns) * y.cast("long")
+    # Wrap into 32 bits as int arithmetic does; only points far outside the
+    # box get there.
+    return (F.pmod(wide + F.lit(2**31), F.lit(2**32)) - F.lit(2**31)).cast("int")
 
 
 def cell_of(lon: Column | str, lat: Column | str, grid: Grid = NYC) -> Column:
