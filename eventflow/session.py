@@ -38,3 +38,39 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists (any Hadoop file system)."""
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created earlier in the same run."""
+    fs, hpath = _fs_path(spark, path)
+    fs.delete(hpath, True)
+
+
+def table_stream_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Path that streams the files of table ``<folder>/<name>.parquet``.
+
+    A table stored as a folder of files streams as that folder. A table
+    stored as one file is matched by a glob, because a stream source must
+    list a folder."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    if is_folder(spark, path):
+        return path
+    return f"{folder.rstrip('/')}/{name}.parq[u]et"

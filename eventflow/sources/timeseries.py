@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.operators.series import current_points
+from eventflow.session import path_exists, remove_own_folder
 
 
 def _escape(c: F.Column, chars: str) -> F.Column:
@@ -37,7 +38,9 @@ def line_protocol(points: DataFrame) -> DataFrame:
     return finite.select("measurement", "key", "ts", line.alias("line"))
 
 
-def write_points(points: DataFrame, measurement: str | None, path: str, batch_id: int | None = None) -> None:
+def write_points(
+    points: DataFrame, measurement: str | None, path: str, batch_id: int | None = None, tag: str = "batch"
+) -> None:
     """Store keyed points ``(key, ts, value)`` under a measurement, replacing
     points already stored at the same (measurement, key, ts).
 
@@ -55,10 +58,7 @@ def write_points(points: DataFrame, measurement: str | None, path: str, batch_id
     rows = current_points(rows.select("measurement", "key", "ts", "value", "written_at"))
     rows = rows.withColumn("date", F.to_date("ts"))
     touched = rows.select("measurement", "date").distinct()
-    try:
-        stored = spark.read.parquet(path)
-    except Exception:
-        stored = None
+    stored = spark.read.parquet(path) if path_exists(spark, path) else None
     if stored is not None:
         # The touched (measurement, date) pairs are at most a few per series
         # and day of the batch, so joining them prunes the stored table.
@@ -70,7 +70,9 @@ def write_points(points: DataFrame, measurement: str | None, path: str, batch_id
         ).withColumn("date", F.to_date("ts"))
     else:
         merged = rows
-    staging = f"{path.rstrip('/')}_staging/{batch_id if batch_id is not None else 'batch'}"
+    # Each writer (tag) and batch stages into its own folder, so concurrent
+    # writers of different measurements never share one.
+    staging = f"{path.rstrip('/')}_staging/{tag}-{batch_id if batch_id is not None else 0}"
     merged.write.mode("overwrite").parquet(staging)
     (
         spark.read.parquet(staging)
@@ -79,6 +81,7 @@ def write_points(points: DataFrame, measurement: str | None, path: str, batch_id
         .partitionBy("measurement", "date")
         .parquet(path)
     )
+    remove_own_folder(spark, staging)
 
 
 def read_points(spark, path: str) -> DataFrame:
