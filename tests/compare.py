@@ -67,6 +67,8 @@ def _sort_key(row):
 def _close(a, b, rel: float, abs_: float) -> bool:
     if a == b:
         return True
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= max(abs_, rel * max(abs(a), abs(b)))
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
         return abs(a - b) <= max(abs_, rel * max(abs(a), abs(b)))
     return False
