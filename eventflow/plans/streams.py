@@ -62,7 +62,7 @@ def travel_time_prediction_stream(spark: SparkSession, folder: str) -> DataFrame
     work = new_work_dir(spark, "travel-time")
     run = _run()
     ride_streams.prediction_stream(_lines(spark, folder, run), f"{work}/out", f"{work}/checkpoint", run)
-    return spark.read.parquet(f"{work}/out").select("ride_id", "predicted_minutes")
+    return read_batches(spark, f"{work}/out").select("ride_id", "predicted_minutes")
 
 
 def ride_topic_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:

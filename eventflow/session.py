@@ -36,8 +36,23 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read one Parquet table ``<folder>/<name>.parquet``, spread over the
+    cluster's cores (see :func:`spread`)."""
+    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the cluster has cores.
+
+    A table stored as a few large unsplittable files (one row group, one gzip
+    log) scans in a few tasks, and everything before the first shuffle -
+    parsing, cell assignment, route walks - would run in those tasks only.
+    Such a scan is dealt round-robin over the cores. A scan that already has
+    enough partitions, as any large table does, is left as it is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def _fs_path(spark: SparkSession, path: str):

@@ -19,6 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventflow.operators import cells, cleansing, prediction
 from eventflow.sources import rides as ride_source
+from eventflow.session import path_exists
 from eventflow.streaming.common import Run, file_stream, finish, start, write_batch
 
 # Event-time disorder the windowed jobs wait for before closing a window.
@@ -71,31 +72,55 @@ def popular_places_stream(
 
 
 PREDICTION_SCHEMA = "ride_id long, predicted_minutes int, file_name string, line_no long"
-MODEL_STATE_SCHEMA = "n long, sxx double, sxy double"
+# One model per dropoff cell with an entry per direction bucket.
+BUCKETS = 8
+MODEL_STATE_SCHEMA = "n array<long>, sxx array<double>, sxy array<double>"
 
 
 def learn_and_predict(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One (cell, bucket) model over one micro-batch, in arrival order.
-
-    END rows add to ``n, sxx, sxy``; START rows are predicted from the sums of
-    everything before them - the stored model plus the batch's earlier rows.
-    The whole update is a few cumulative sums over the sorted batch."""
-    rows = pd.concat(list(chunks), ignore_index=True)
+    """The models of one dropoff cell over one micro-batch, in arrival order.
+
+    END rows add to their bucket's ``n, sxx, sxy``; START rows are predicted
+    from the sums of everything before them in their bucket - the stored
+    model plus the batch's earlier rows: per bucket a few cumulative sums over
+    the sorted batch."""
+    frames = list(chunks)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
     if rows.empty:
         return
-    rows = rows.sort_values(["file_name", "line_no"], kind="stable")
-    n0, sxx0, sxy0 = state.get if state.exists else (0, 0.0, 0.0)
+    if len(rows) > 1:
+        rows = rows.sort_values(["file_name", "line_no"], kind="stable")
+    if state.exists:
+        n_state, sxx_state, sxy_state = state.get
+        n0 = np.array(n_state, dtype=np.int64)
+        sxx0 = np.array(sxx_state, dtype=np.float64)
+        sxy0 = np.array(sxy_state, dtype=np.float64)
+    else:
+        n0 = np.zeros(BUCKETS, dtype=np.int64)
+        sxx0 = np.zeros(BUCKETS)
+        sxy0 = np.zeros(BUCKETS)
+    bucket = rows["bucket"].to_numpy(dtype=np.int64)
+    if bucket.min() < 0 or bucket.max() >= BUCKETS:
+        raise ValueError("direction bucket outside 0..7")
     is_end = ~rows["is_start"].to_numpy(dtype=bool)
     x = rows["distance_km"].to_numpy(dtype=np.float64)
     y = rows["travel_minutes"].to_numpy(dtype=np.float64)
-    n = n0 + np.cumsum(is_end.astype(np.int64))
-    sxx = sxx0 + np.cumsum(np.where(is_end, x * x, 0.0))
-    sxy = sxy0 + np.cumsum(np.where(is_end, x * y, 0.0))
+    n = np.empty(len(rows), dtype=np.int64)
+    sxx = np.empty(len(rows))
+    sxy = np.empty(len(rows))
+    for b in np.unique(bucket):
+        m = bucket == b
+        e = is_end[m]
+        n[m] = n0[b] + np.cumsum(e.astype(np.int64))
+        sxx[m] = sxx0[b] + np.cumsum(np.where(e, x[m] * x[m], 0.0))
+        sxy[m] = sxy0[b] + np.cumsum(np.where(e, x[m] * y[m], 0.0))
+        last = np.flatnonzero(m)[-1]
+        n0[b], sxx0[b], sxy0[b] = n[last], sxx[last], sxy[last]
     with np.errstate(divide="ignore", invalid="ignore"):
         q = np.trunc(sxy / sxx * x)
     q = np.clip(np.nan_to_num(q, nan=0.0), -2147483648.0, 2147483647.0)
     pred = np.where((n < 2) | (sxx == 0), -1, q).astype(np.int32)
-    state.update((int(n[-1]), float(sxx[-1]), float(sxy[-1])))
+    state.update((n0.tolist(), sxx0.tolist(), sxy0.tolist()))
     starts = ~is_end
     yield pd.DataFrame(
         {
@@ -107,20 +132,70 @@ def learn_and_predict(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupSt
     )
 
 
-def prediction_stream(lines: DataFrame, out_dir: str, checkpoint: str, run: Run = Run()) -> StreamingQuery:
-    """Predict travel times as ride files arrive, learning from finished trips.
-
-    Models are keyed state per (dropoff cell, bucket), bounded by the grid,
-    and checkpointed with the read position; a restarted query resumes both,
-    and the file sink commits each prediction exactly once."""
+def prediction_stream_in_state(lines: DataFrame, out_dir: str, checkpoint: str, run: Run = Run()) -> StreamingQuery:
+    """Predict travel times as ride files arrive, with the models held in
+    Spark's state store: keyed state per dropoff cell (8 buckets each),
+    checkpointed with the read position, updated by a pandas function per
+    cell. Every cell costs a Python call per micro-batch, so this suits small
+    volumes; :func:`prediction_stream` keeps the work in the JVM."""
     # Executors run the state function from this module; ship it by value.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     features = prediction.trip_features(cleansing.cleanse_rides(ride_source.ride_events(lines)))
     slim = features.select(
         "dropoff_cell", "bucket", "file_name", "line_no", "ride_id", "is_start", "distance_km", "travel_minutes"
     )
-    predicted = slim.groupBy("dropoff_cell", "bucket").applyInPandasWithState(
+    predicted = slim.groupBy("dropoff_cell").applyInPandasWithState(
         learn_and_predict, PREDICTION_SCHEMA, MODEL_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     writer = predicted.writeStream.format("parquet").option("path", out_dir).outputMode("append")
     return finish(start(writer, checkpoint, run), run)
+
+
+def _latest_snapshot(spark: SparkSession, model_dir: str, before: int) -> int | None:
+    """Id of the newest model snapshot written by a batch before ``before``."""
+    if not path_exists(spark, model_dir):
+        return None
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(model_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch="):
+            try:
+                ids.append(int(name.split("=", 1)[1]))
+            except ValueError:
+                continue
+    earlier = [i for i in ids if i < before]
+    return max(earlier) if earlier else None
+
+
+def prediction_stream(lines: DataFrame, out_dir: str, checkpoint: str, run: Run = Run(), model_dir: str | None = None) -> StreamingQuery:
+    """Predict travel times as ride files arrive, learning from finished trips
+    in arrival order (file_name, line_no).
+
+    Each micro-batch is scored in the JVM like the batch job: running sums
+    per (dropoff cell, bucket) over the batch, seeded with the models learned
+    by earlier batches. Those models are a versioned table: the batch adds its
+    totals to the previous snapshot and stores the result under its own
+    batch id (bounded by the grid, at most 8 rows per cell). The read position
+    is in the checkpoint, predictions and snapshots are stored per batch id,
+    so a batch replayed after a failure or restart rereads the same snapshot
+    and rewrites the same rows: nothing is lost or emitted twice."""
+    models = model_dir or f"{out_dir.rstrip('/')}_models"
+    features = prediction.trip_features(cleansing.cleanse_rides(ride_source.ride_events(lines)))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        events = batch.persist()
+        try:
+            prior_id = _latest_snapshot(spark, models, batch_id)
+            prior = spark.read.parquet(f"{models}/batch={prior_id}") if prior_id is not None else None
+            predicted = prediction.predict_online(events, order="arrival", initial=prior)
+            write_batch(predicted.select("ride_id", "predicted_minutes", "file_name", "line_no"), out_dir, batch_id)
+            updated = prediction.add_models(prior, prediction.model_totals(events))
+            write_batch(updated, models, batch_id)
+        finally:
+            events.unpersist()
+
+    return finish(start(features.writeStream.foreachBatch(write), checkpoint, run), run)

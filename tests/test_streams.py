@@ -54,10 +54,19 @@ def test_prediction_survives_a_restart(spark, scratch):
         shutil.copytree(f"{scratch}/all/part-{i:05d}", f"{arriving}/part-{i:05d}")
     lines = ride_streams.ride_log_stream(spark, f"{arriving}/*", run)
     ride_streams.prediction_stream(lines, f"{scratch}/out", f"{scratch}/ck", run)
-    restarted = spark.read.parquet(f"{scratch}/out").select("ride_id", "predicted_minutes")
+    restarted = read_batches(spark, f"{scratch}/out").select("ride_id", "predicted_minutes")
     same(restarted, rides.travel_time_prediction_arrival(spark, folder))
 
 
+def test_state_store_prediction_equals_batch(spark, scratch):
+    folder = data_dir("sf0.001")
+    run = Run(until_caught_up=True)
+    lines = ride_streams.ride_log_stream(spark, f"{folder}/ride_log.parq[u]et", run)
+    ride_streams.prediction_stream_in_state(lines, f"{scratch}/out", f"{scratch}/ck", run)
+    got = spark.read.parquet(f"{scratch}/out").select("ride_id", "predicted_minutes")
+    same(got, rides.travel_time_prediction_arrival(spark, folder))
+
+
 def test_cleansing_restart_emits_each_line_once(spark, scratch):
     folder = data_dir("sf0.001")
     files = split_log(spark, folder, f"{scratch}/all")
