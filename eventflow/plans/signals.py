@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventflow.operators import signals
 from eventflow.session import read_table, use_utc
-from eventflow.sources.topics import decode_point_messages, point_messages
+from eventflow.sources.topics import decode_point_messages, point_message_quarantine, point_messages
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,6 +54,11 @@ def point_topic_decode(spark: SparkSession, folder: str) -> DataFrame:
     return decode_point_messages(_records(spark, folder))
 
 
+def point_topic_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Point-topic records that do not decode, with partition and offset."""
+    return point_message_quarantine(_records(spark, folder))
+
+
 def wave_sums_from_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Sawtooth and sine 4-second sums from the decoded topic points."""
     return signals.window_sums(signals.sawtooth_and_sine(decode_point_messages(_records(spark, folder))))

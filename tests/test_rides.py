@@ -158,3 +158,22 @@ def test_sliding_counts_total_three_times_the_events(spark):
     events = cells.assign_cells(ride_source.ride_events(lines(spark, values))).withColumn("cell", F.col("event_cell"))
     total = cells.sliding_counts(events, ["cell"]).agg(F.sum("cnt")).first()[0]
     assert total == 3 * 200
+
+
+def test_export_then_ingest_is_the_identity(spark, scratch):
+    from eventflow.functions.ridelines import format_ride_line
+    from eventflow.sources.sinks import write_lines
+
+    values = [
+        GOOD,
+        "1,END,2013-01-01 00:30:00,2013-01-01 00:00:00,-73.9857,40.7484,-73.7781,40.6413,2",
+        "7,START,2013-01-01 00:02:00,2013-01-01 00:50:00,-73.90000152,40.6015625,-73.80,40.70,-3",
+    ]
+    events = ride_source.ride_events(lines(spark, values))
+    exported = events.select("file_name", "line_no", format_ride_line().alias("value"))
+    write_lines(exported, f"{scratch}/lines", compression="gzip")
+    reread = ride_source.read_ride_log_files(spark, f"{scratch}/lines")
+    again = ride_source.ride_events(reread).drop("file_name", "line_no")
+    cols = list(again.columns)
+    assert sorted(again.collect()) == sorted(events.select(*cols).collect())
+    assert "-73.9,40.601562" in exported.orderBy("line_no").collect()[2]["value"]
