@@ -45,9 +45,29 @@ def parse_ride_log(lines: DataFrame) -> DataFrame:
     return parse_ride_text(lines.select("file_name", "line_no", "value"), "value")
 
 
-def ride_events(lines: DataFrame) -> DataFrame:
-    """Typed ride events of the valid lines; repeated lines give repeated rows."""
-    return parse_ride_log(lines).filter(F.col("reason").isNull()).select(*EVENT_COLUMNS)
+def ride_events(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Typed ride events of the valid lines; repeated lines give repeated rows.
+
+    ``on_error="drop"`` sets malformed lines aside (see :func:`ride_quarantine`);
+    ``on_error="fail"`` stops the job at the first malformed line, naming the
+    file, line and rule."""
+    parsed = parse_ride_log(lines)
+    if on_error == "fail":
+        failure = F.raise_error(
+            F.concat(
+                F.lit("malformed ride line "),
+                F.col("file_name"),
+                F.lit(":"),
+                F.col("line_no").cast("string"),
+                F.lit(" ("),
+                F.col("reason"),
+                F.lit(")"),
+            )
+        )
+        parsed = parsed.withColumn("reason", F.when(F.col("reason").isNotNull(), failure.cast("string")))
+    elif on_error != "drop":
+        raise ValueError("on_error must be 'drop' or 'fail'")
+    return parsed.filter(F.col("reason").isNull()).select(*EVENT_COLUMNS)
 
 
 def ride_quarantine(lines: DataFrame) -> DataFrame:

@@ -41,12 +41,15 @@ class Transport:
     path: str | None = None
 
 
-def read_topic(spark: SparkSession, transport: Transport, streaming: bool = False) -> DataFrame:
-    """Read topic records; a stream starts from the earliest offset when no
-    position is stored in its checkpoint."""
+def read_topic(
+    spark: SparkSession, transport: Transport, streaming: bool = False, start_at: str = "earliest"
+) -> DataFrame:
+    """Read topic records. A stream with no position stored in its checkpoint
+    starts at ``start_at``: ``earliest`` (the ride consumer) or ``latest``
+    (the signal consumer, which only follows new points)."""
     options = dict(transport.options)
     if transport.format == "kafka":
-        options.setdefault("startingOffsets", "earliest")
+        options.setdefault("startingOffsets", start_at)
     reader = spark.readStream if streaming else spark.read
     reader = reader.format(transport.format).options(**options)
     if transport.format != "kafka":

@@ -23,6 +23,19 @@ class Run:
     max_files_per_trigger: int | None = None
 
 
+def bounded_watermark(df: DataFrame, time_col: str, delay: str = "60 seconds") -> DataFrame:
+    """Tolerate ``delay`` of disorder: a window closes once the latest event
+    time seen, minus the delay, passes its end; rows behind that are dropped
+    (Spark counts them in ``numRowsDroppedByWatermark``)."""
+    return df.withWatermark(time_col, delay)
+
+
+def ordered_watermark(df: DataFrame, time_col: str) -> DataFrame:
+    """For input that arrives in time order: the watermark follows the latest
+    event time itself, advancing with every micro-batch."""
+    return df.withWatermark(time_col, "0 seconds")
+
+
 def start(writer: DataStreamWriter, checkpoint: str, run: Run, name: str | None = None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if name:

@@ -20,7 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from eventflow.operators import cells, cleansing, prediction
 from eventflow.sources import rides as ride_source
 from eventflow.session import path_exists
-from eventflow.streaming.common import Run, file_stream, finish, start, write_batch
+from eventflow.streaming.common import Run, bounded_watermark, file_stream, finish, start, write_batch
 
 # Event-time disorder the windowed jobs wait for before closing a window.
 DISORDER_BOUND = "60 seconds"
@@ -64,7 +64,7 @@ def popular_places_stream(
     event time minus ``delay``) passes its end. Rows later than that are
     dropped, as the bounded-disorder watermark prescribes."""
     events = cleansing.cleanse_rides(ride_source.ride_events(lines))
-    placed = cells.assign_cells(events).withColumn("cell", F.col("event_cell")).withWatermark("event_time", delay)
+    placed = bounded_watermark(cells.assign_cells(events).withColumn("cell", F.col("event_cell")), "event_time", delay)
     popular = cells.keep_popular(cells.sliding_counts(placed, ["cell"]), threshold)
     result = cells.with_cell_centers(popular).select("lon", "lat", "window_end", "cnt")
     writer = result.writeStream.format("parquet").option("path", out_dir).outputMode("append")

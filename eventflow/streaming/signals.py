@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventflow.operators import signals
 from eventflow.sources.timeseries import write_points
 from eventflow.sources.topics import parse_point_messages
-from eventflow.streaming.common import Run, finish, start
+from eventflow.streaming.common import Run, bounded_watermark, finish, ordered_watermark, start
 
 # The sawtooth arrives in time order, so the watermark follows each point.
 ORDERED = "0 seconds"
@@ -51,7 +51,8 @@ def store_waves(
 
     raw_q = start(keyed.writeStream.foreachBatch(raw), f"{checkpoint_dir}/raw", run)
     finish(raw_q, run)
-    sums = signals.window_sums(keyed.withWatermark("ts", delay))
+    timed = ordered_watermark(keyed, "ts") if delay == ORDERED else bounded_watermark(keyed, "ts", delay)
+    sums = signals.window_sums(timed)
     sums_q = start(sums.writeStream.outputMode("append").foreachBatch(summed), f"{checkpoint_dir}/summed", run)
     finish(sums_q, run)
     return raw_q, sums_q

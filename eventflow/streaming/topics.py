@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.operators import cells
 from eventflow.sources.topics import parse_ride_messages
-from eventflow.streaming.common import Run, finish, start, write_batch
+from eventflow.streaming.common import Run, bounded_watermark, finish, start, write_batch
 from eventflow.streaming.rides import DISORDER_BOUND
 
 EVENT_COLUMNS = (
@@ -51,12 +51,20 @@ def popular_by_type_stream(
     after the watermark passes it. The watermark follows the largest event
     time over all topic partitions."""
     parsed = parse_ride_messages(records).filter(F.col("reason").isNull())
-    placed = (
-        cells.assign_cells(parsed)
-        .withColumn("cell", cells.cell_for(location))
-        .withWatermark("event_time", delay)
-    )
+    placed = bounded_watermark(cells.assign_cells(parsed).withColumn("cell", cells.cell_for(location)), "event_time", delay)
     popular = cells.keep_popular(cells.sliding_counts(placed, ["cell", "is_start"]), threshold)
     result = cells.with_cell_centers(popular).select("lon", "lat", "window_end", "is_start", "cnt")
     writer = result.writeStream.format("parquet").option("path", out_dir).outputMode("append")
     return finish(start(writer, checkpoint, run), run)
+
+
+def publish_stream(
+    messages: DataFrame, transport, checkpoint: str, run: Run = Run()
+) -> StreamingQuery:
+    """Publish a stream of ``(topic, value)`` messages - e.g. cleansed rides
+    from :func:`eventflow.sources.topics.ride_messages` - through a transport:
+    a Kafka sink, or files recording the topic."""
+    writer = messages.writeStream.format(transport.format).options(**transport.options)
+    if transport.path:
+        writer = writer.option("path", transport.path)
+    return finish(start(writer, checkpoint, run), run)

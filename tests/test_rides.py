@@ -177,3 +177,9 @@ def test_export_then_ingest_is_the_identity(spark, scratch):
     cols = list(again.columns)
     assert sorted(again.collect()) == sorted(events.select(*cols).collect())
     assert "-73.9,40.601562" in exported.orderBy("line_no").collect()[2]["value"]
+
+
+def test_strict_mode_fails_on_a_malformed_line(spark):
+    with pytest.raises(Exception, match="malformed ride line f.log:2"):
+        ride_source.ride_events(lines(spark, [GOOD, "junk"]), on_error="fail").collect()
+    assert ride_source.ride_events(lines(spark, [GOOD]), on_error="fail").count() == 1
