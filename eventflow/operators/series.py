@@ -118,16 +118,18 @@ def _to_micros(t) -> int:
     return (delta.days * 86400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
-def range_scan(points: DataFrame, measurement: str, lookback_s: int = 60) -> DataFrame:
+def range_scan(points: DataFrame, measurement: str, lookback_s: int = 60, end_us: int | None = None) -> DataFrame:
     """Raw points of a measurement in ``[latest - lookback, latest]``, ordered
     by key and then time (a range-partitioned sort, so a busy series is split
     across tasks by time). The latest time is fetched first as one scalar, so
     the range becomes a literal filter that reaches the scan."""
     series = points.filter(F.col("measurement") == measurement)
-    latest = series.agg(F.unix_micros(F.max("ts")).alias("hi")).first()
-    if latest is None or latest["hi"] is None:
+    if end_us is None:
+        latest = series.agg(F.unix_micros(F.max("ts")).alias("hi")).first()
+        end_us = latest["hi"] if latest is not None else None
+    if end_us is None:
         return series.select("key", "ts", "value").limit(0)
-    hi = latest["hi"]
+    hi = end_us
     lo = hi - lookback_s * 1_000_000
     in_range = series.filter(
         (F.col("ts") >= F.timestamp_micros(F.lit(lo))) & (F.col("ts") <= F.timestamp_micros(F.lit(hi)))
@@ -135,59 +137,82 @@ def range_scan(points: DataFrame, measurement: str, lookback_s: int = 60) -> Dat
     return in_range.select("key", "ts", "value").orderBy("key", "ts")
 
 
-def dashboard_data(points: DataFrame, panels: DataFrame) -> DataFrame:
-    """Data of every dashboard panel in one refresh.
+def latest_times(writes: DataFrame, by: list[str]) -> DataFrame:
+    """Latest stored time per group of series, straight from the write log: a
+    point is stored iff it has a non-null write, so no resolution is needed
+    and the aggregate combines partially before its shuffle."""
+    return writes.filter(F.col("value").isNotNull()).groupBy(*by).agg(F.max("ts").alias("now"))
+
+
+def dashboard_data(writes: DataFrame, panels: DataFrame) -> DataFrame:
+    """Data of every dashboard panel in one refresh, from the store's write log.
 
     Panels are a handful of definitions (``measurement, tag_key, agg,
     interval_s, lookback_s``); each reads its measurement (one tag or all),
     takes ``now`` = its latest point and shows ``[now - lookback, now]``:
     bucket means for ``agg = 'mean'`` (every bucket, empty ones null), the raw
-    points for ``agg = 'raw'``. The panel table is tiny and broadcast; the
-    points are joined and aggregated in parallel."""
-    p = F.broadcast(
-        panels.select("panel_id", "measurement", "tag_key", "agg", "interval_s", "lookback_s")
-    )
-    matched = points.join(
-        p,
-        on=(points["measurement"] == p["measurement"])
-        & (p["tag_key"].isNull() | (points["key"] == p["tag_key"])),
-    ).select(
-        "panel_id", "tag_key", "agg", "interval_s", "lookback_s", points["key"], points["ts"], points["value"]
-    )
-    now = matched.groupBy("panel_id").agg(F.max("ts").alias("now"))
-    ranged = (
-        matched.join(F.broadcast(now), on="panel_id")
-        .withColumn("start", F.col("now") - F.make_dt_interval(secs=F.col("lookback_s")))
-        .filter((F.col("ts") >= F.col("start")) & (F.col("ts") <= F.col("now")))
+    points for ``agg = 'raw'``.
+
+    The panel definitions and their ``now`` (one row per panel) are fetched
+    first, so each panel's range becomes a literal filter that reaches the
+    scan: only the shown time ranges are read, resolved and aggregated."""
+    spark = writes.sparkSession
+    defs = panels.select("panel_id", "measurement", "tag_key", "agg", "interval_s", "lookback_s")
+    p = F.broadcast(defs)
+    valued = writes.filter(F.col("value").isNotNull())
+    matches = (valued["measurement"] == p["measurement"]) & (p["tag_key"].isNull() | (valued["key"] == p["tag_key"]))
+    nows = {
+        r["panel_id"]: r["now"]
+        for r in valued.join(p, on=matches).groupBy("panel_id").agg(F.unix_micros(F.max("ts")).alias("now")).collect()
+    }
+    rows = [r.asDict() for r in defs.collect() if r["panel_id"] in nows]
+    if not rows:
+        return spark.createDataFrame([], "panel_id int, series_key string, bucket_start timestamp, value double")
+    ranges = []
+    condition = None
+    for r in rows:
+        now = nows[r["panel_id"]]
+        start = now - int(r["lookback_s"]) * 1_000_000
+        ranges.append((r["panel_id"], r["measurement"], r["tag_key"], r["agg"], r["interval_s"], start, now))
+        cond = (
+            (F.col("measurement") == r["measurement"])
+            & (F.col("ts") >= F.timestamp_micros(F.lit(start)))
+            & (F.col("ts") <= F.timestamp_micros(F.lit(now)))
+        )
+        if r["tag_key"] is not None:
+            cond = cond & (F.col("key") == r["tag_key"])
+        condition = cond if condition is None else (condition | cond)
+    shown = current_points(writes.filter(condition))
+    # One row per panel with a point: bounded by the dashboard definition.
+    spans = spark.createDataFrame(
+        ranges,
+        "panel_id int, measurement string, tag_key string, agg string, interval_s int, start_us long, now_us long",
     )
-    raw = ranged.filter(F.col("agg") == "raw").select(
-        "panel_id",
-        F.col("key").alias("series_key"),
-        F.col("ts").alias("bucket_start"),
-        "value",
+    sp = F.broadcast(spans)
+    in_panel = shown.join(
+        sp,
+        on=(shown["measurement"] == sp["measurement"])
+        & (sp["tag_key"].isNull() | (shown["key"] == sp["tag_key"]))
+        & (F.unix_micros(shown["ts"]) >= sp["start_us"])
+        & (F.unix_micros(shown["ts"]) <= sp["now_us"]),
+    ).select("panel_id", "agg", "interval_s", shown["key"], shown["ts"], shown["value"])
+    raw = in_panel.filter(F.col("agg") == "raw").select(
+        "panel_id", F.col("key").alias("series_key"), F.col("ts").alias("bucket_start"), "value"
     )
     step = F.col("interval_s").cast("long") * F.lit(1_000_000)
 
-    def bucket(c: Column) -> Column:
-        us = F.unix_micros(c)
+    def bucket(us: Column) -> Column:
         return us - F.pmod(us, step)
 
     means = (
-        ranged.filter(F.col("agg") == "mean")
-        .groupBy("panel_id", bucket(F.col("ts")).alias("b"))
+        in_panel.filter(F.col("agg") == "mean")
+        .groupBy("panel_id", bucket(F.unix_micros(F.col("ts"))).alias("b"))
         .agg(F.avg("value").alias("value"))
     )
-    # Bucket grid per mean panel: lookback / interval buckets, set by the panel
-    # definition, not by the data volume.
-    grid = (
-        panels.filter(F.col("agg") == "mean")
-        .join(F.broadcast(now), on="panel_id")
-        .withColumn("start", F.col("now") - F.make_dt_interval(secs=F.col("lookback_s")))
-        .select(
-            "panel_id",
-            "tag_key",
-            F.explode(F.sequence(bucket(F.col("start")), bucket(F.col("now")), step)).alias("b"),
-        )
+    # Bucket grid per mean panel: lookback / interval buckets, set by the
+    # panel definition, not by the data volume.
+    grid = spans.filter(F.col("agg") == "mean").select(
+        "panel_id", "tag_key", F.explode(F.sequence(bucket(F.col("start_us")), bucket(F.col("now_us")), step)).alias("b")
     )
     mean_rows = grid.join(means, on=["panel_id", "b"], how="left").select(
         "panel_id",

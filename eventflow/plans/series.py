@@ -40,19 +40,46 @@ def series_tumbling_sums(spark: SparkSession, folder: str) -> DataFrame:
     return series.tumbling_sums(sensors)
 
 
+def _extent(writes: DataFrame, **match) -> tuple[int, int] | None:
+    """First and last stored time (microseconds) of the matching series,
+    from the write log's non-null writes."""
+    cond = F.col("value").isNotNull()
+    for col, val in match.items():
+        cond = cond & (F.col(col) == val)
+    row = writes.filter(cond).agg(F.unix_micros(F.min("ts")).alias("lo"), F.unix_micros(F.max("ts")).alias("hi")).first()
+    if row is None or row["hi"] is None:
+        return None
+    return row["lo"], row["hi"]
+
+
 def series_downsample(
     spark: SparkSession, folder: str, measurement: str = "sensors", key: str = "sawtooth", interval_s: int = 1
 ) -> DataFrame:
-    """1-second means of the sawtooth series over its whole extent."""
-    return series.downsample_mean(_current(spark, folder), measurement, key, interval_s)
+    """1-second means of the sawtooth series over its whole extent. The
+    extent is read first, so the range filter reaches the scan."""
+    writes = _writes(spark, folder)
+    extent = _extent(writes, measurement=measurement, key=key)
+    if extent is None:
+        return spark.createDataFrame([], "bucket_start timestamp, mean double")
+    lo, hi = extent
+    in_range = writes.filter(
+        (F.col("measurement") == measurement)
+        & (F.col("key") == key)
+        & (F.col("ts") >= F.timestamp_micros(F.lit(lo)))
+        & (F.col("ts") <= F.timestamp_micros(F.lit(hi)))
+    )
+    return series.bucket_means(spark, series.current_points(in_range), interval_s, lo, hi)
 
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Data of every dashboard panel."""
     panels = read_table(spark, folder, "panels")
-    return series.dashboard_data(_current(spark, folder), panels)
+    return series.dashboard_data(_writes(spark, folder), panels)
 
 
 def series_range_scan(spark: SparkSession, folder: str, measurement: str = "sensors", lookback_s: int = 60) -> DataFrame:
     """The last minute of every ``sensors`` series, by key and time."""
-    return series.range_scan(_current(spark, folder), measurement, lookback_s)
+    writes = _writes(spark, folder)
+    extent = _extent(writes, measurement=measurement)
+    end_us = extent[1] if extent else None
+    return series.range_scan(series.current_points(writes), measurement, lookback_s, end_us)
