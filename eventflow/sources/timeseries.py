@@ -50,30 +50,33 @@ def write_points(
     those partitions. Repeating a write - a retried micro-batch - changes
     nothing."""
     spark = points.sparkSession
-    rows = points
-    if measurement is not None:
-        rows = rows.withColumn("measurement", F.lit(measurement))
-    if "written_at" not in rows.columns:
-        rows = rows.withColumn("written_at", F.current_timestamp())
-    rows = current_points(rows.select("measurement", "key", "ts", "value", "written_at"))
-    rows = rows.withColumn("date", F.to_date("ts"))
-    touched = rows.select("measurement", "date").distinct()
-    stored = spark.read.parquet(path) if path_exists(spark, path) else None
-    if stored is not None:
-        # The touched (measurement, date) pairs are at most a few per series
-        # and day of the batch, so joining them prunes the stored table.
-        old = stored.join(F.broadcast(touched), on=["measurement", "date"], how="left_semi")
-        merged = current_points(
-            old.select("measurement", "key", "ts", "value", "written_at").unionByName(
-                rows.select("measurement", "key", "ts", "value", "written_at")
-            )
-        ).withColumn("date", F.to_date("ts"))
-    else:
-        merged = rows
     # Each writer (tag) and batch stages into its own folder, so concurrent
     # writers of different measurements never share one.
     staging = f"{path.rstrip('/')}_staging/{tag}-{batch_id if batch_id is not None else 0}"
-    merged.write.mode("overwrite").parquet(staging)
+    # A complete staging folder means an earlier attempt of this batch merged
+    # already and may have failed while replacing partitions: replay that
+    # merge instead of merging again with a half-replaced table.
+    if not path_exists(spark, f"{staging}/_SUCCESS"):
+        rows = points
+        if measurement is not None:
+            rows = rows.withColumn("measurement", F.lit(measurement))
+        if "written_at" not in rows.columns:
+            rows = rows.withColumn("written_at", F.current_timestamp())
+        rows = current_points(rows.select("measurement", "key", "ts", "value", "written_at"))
+        rows = rows.withColumn("date", F.to_date("ts"))
+        if path_exists(spark, path):
+            # The touched (measurement, date) pairs - a few per series and day
+            # of the batch - select the stored partitions to merge with.
+            touched = rows.select("measurement", "date").distinct()
+            old = spark.read.parquet(path).join(F.broadcast(touched), on=["measurement", "date"], how="left_semi")
+            merged = current_points(
+                old.select("measurement", "key", "ts", "value", "written_at").unionByName(
+                    rows.select("measurement", "key", "ts", "value", "written_at")
+                )
+            ).withColumn("date", F.to_date("ts"))
+        else:
+            merged = rows
+        merged.write.mode("overwrite").parquet(staging)
     (
         spark.read.parquet(staging)
         .write.mode("overwrite")

@@ -83,3 +83,39 @@ def test_cleansing_restart_emits_each_line_once(spark, scratch):
     same(got, rides.ride_cleansing(spark, folder))
     quarantined = read_batches(spark, f"{scratch}/out/quarantine").drop("batch")
     same(quarantined, ride_source.ride_quarantine(spark.read.parquet(f"{folder}/ride_log.parquet")))
+
+
+def split_by(spark, df, column_expr, out):
+    """Lay a table out as one Parquet file per value of an expression, in order."""
+    keyed = df.withColumn("_part", column_expr)
+    parts = sorted(r[0] for r in keyed.select("_part").distinct().collect())
+    for i, part in enumerate(parts):
+        keyed.filter(F.col("_part") == part).drop("_part").coalesce(1).write.parquet(f"{out}/part-{i:05d}")
+    return len(parts)
+
+
+def test_series_store_over_many_batches(spark, scratch):
+    from eventflow.plans.streams import SERIES_SCHEMA
+    from eventflow.sources.timeseries import read_points
+    from eventflow.streaming.common import file_stream
+    from eventflow.streaming.series import upsert_stream
+
+    folder = data_dir("odd")
+    writes = spark.read.parquet(f"{folder}/series_points.parquet")
+    split_by(spark, writes, F.date_trunc("hour", "written_at"), f"{scratch}/in")
+    run = Run(until_caught_up=True, max_files_per_trigger=4)
+    upsert_stream(file_stream(spark, f"{scratch}/in/*", SERIES_SCHEMA, run), f"{scratch}/store", f"{scratch}/ck", run)
+    same(read_points(spark, f"{scratch}/store"), series.series_current(spark, folder))
+
+
+def test_word_counts_over_many_batches(spark, scratch):
+    from eventflow.plans.streams import TEXT_SCHEMA
+    from eventflow.streaming.common import file_stream
+    from eventflow.streaming.text import read_word_counts, word_count_stream
+
+    folder = data_dir("sf0.001")
+    lines = spark.read.parquet(f"{folder}/text_lines.parquet")
+    split_by(spark, lines, F.date_trunc("hour", "arrival_time"), f"{scratch}/in")
+    run = Run(until_caught_up=True, max_files_per_trigger=1)
+    word_count_stream(file_stream(spark, f"{scratch}/in/*", TEXT_SCHEMA, run), f"{scratch}/out", f"{scratch}/ck", run)
+    same(read_word_counts(spark, f"{scratch}/out"), text.word_count(spark, folder))
