@@ -3,7 +3,7 @@
 The walk runs west to east: from the start point if its column is not east of
 the end's, else from the end. With ``slope = dy / (dx + 1e-8)`` in grid units
 it emits its first cell, then one cell per move until it reaches the target's
-column and row. For a falling line the reference rule may take a diagonal and
+column and row. For a falling line the default rule may take a diagonal and
 a second step in one move (it can skip a cell or overshoot the target column);
 ``symmetric=True`` makes every move a single step.
 

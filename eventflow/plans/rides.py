@@ -182,7 +182,7 @@ def _route_source(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trip_route_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Cells crossed by every cleansed trip, by the reference stepping rule."""
+    """Cells crossed by every cleansed trip, by the default stepping rule."""
     return routes.route_cells(_route_source(spark, folder))
 
 

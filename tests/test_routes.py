@@ -46,7 +46,7 @@ def walk_one(sx, sy, ex, ey, symmetric):
 
 
 @pytest.mark.parametrize(
-    "start, end, reference, symmetric",
+    "start, end, default, symmetric",
     [
         ((0, 0), (0, 0), [0], [0]),
         ((0, 0), (3, 0), [0, 1, 2, 3], [0, 1, 2, 3]),
@@ -58,11 +58,11 @@ def walk_one(sx, sy, ex, ey, symmetric):
         ((0, 2), (2, 0), [500, 252, 2], [500, 251, 2]),
     ],
 )
-def test_hand_traced_routes(start, end, reference, symmetric):
+def test_hand_traced_routes(start, end, default, symmetric):
     args = [np.array([v]) for v in (*start, *end)]
-    assert walk_cells(*args, 250, False)[0].tolist() == reference
+    assert walk_cells(*args, 250, False)[0].tolist() == default
     assert walk_cells(*args, 250, True)[0].tolist() == symmetric
-    assert walk_one(*start, *end, False) == reference
+    assert walk_one(*start, *end, False) == default
 
 
 @pytest.mark.parametrize("symmetric", [False, True])
