@@ -21,6 +21,8 @@ from eventflow.functions.trips import (
 )
 from eventflow.operators.scans import running_sums
 
+# Rows one block of the ordered scan should hold at most.
+BLOCK_TARGET_ROWS = 1 << 20
 # Prediction for a start whose model has too little data.
 NO_PREDICTION = -1
 # Time block (seconds) that splits a busy cell's ordered scan across tasks.
@@ -129,6 +131,30 @@ def predict_online(
 MODEL_BROADCAST_MAX_ROWS = 1_000_000
 
 
+def choose_block_seconds(
+    sample: DataFrame, fraction: float, target_rows: int = BLOCK_TARGET_ROWS, base_seconds: int = SCAN_BLOCK_SECONDS
+) -> int:
+    """Length of the time blocks of the event-time scan, from a sample of the
+    features: the busiest (cell, bucket) hour, scaled up by the sampling
+    fraction, is cut into blocks of about ``target_rows``.
+
+    Like the sample Spark takes to set range-partition bounds, it only shapes
+    the work: every row is still scanned and every start predicted."""
+    hour = F.floor(F.unix_seconds(F.col("event_time")) / F.lit(base_seconds))
+    busiest = (
+        sample.groupBy("dropoff_cell", "bucket", hour.alias("h"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .agg(F.max("rows").alias("rows"))
+        .first()
+    )
+    if busiest is None or busiest["rows"] is None:
+        return base_seconds
+    estimate = busiest["rows"] / fraction
+    if estimate <= target_rows:
+        return base_seconds
+    return max(1, int(base_seconds * target_rows / estimate))
+
+
 def _bounded_model(model: DataFrame, grid: Grid = NYC) -> DataFrame:
     """Broadcast a per-(cell, bucket) table when the grid bounds it below
     ``MODEL_BROADCAST_MAX_ROWS``; otherwise leave the join to the planner."""

@@ -149,7 +149,23 @@ def travel_time_model(spark: SparkSession, folder: str) -> DataFrame:
     return prediction.fit_travel_time(_features(spark, folder))
 
 
+# Share of log lines sampled to size the blocks of the event-time scan.
+BLOCK_SAMPLE_FRACTION = 0.01
+
+
+def _block_seconds(spark: SparkSession, folder: str) -> int:
+    """Block length for the event-time scan, sized on a sample of the lines
+    (parsed on the sample only, so the estimate costs a fraction of the job)."""
+    lines = _lines(spark, folder).sample(fraction=BLOCK_SAMPLE_FRACTION, seed=17)
+    sample = prediction.trip_features(cleansing.cleanse_rides(ride_source.ride_events(lines)))
+    return prediction.choose_block_seconds(sample, BLOCK_SAMPLE_FRACTION)
+
+
 def _online(spark: SparkSession, folder: str, order: str) -> DataFrame:
+    if order == "event_time":
+        return prediction.predict_online(
+            _features(spark, folder), order=order, block_seconds=_block_seconds(spark, folder)
+        )
     return prediction.predict_online(_features(spark, folder), order=order)
 
 

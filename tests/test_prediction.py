@@ -70,3 +70,12 @@ def test_offline_prediction_uses_the_full_model(spark):
     model = prediction.fit_travel_time(df)
     out = prediction.predict_offline(df.filter(F.col("is_start")), model).orderBy("ride_id")
     assert [r["predicted_minutes"] for r in out.collect()] == [11, 11, 11]
+
+
+def test_block_length_shrinks_for_a_busy_cell(spark):
+    rows = [(i, False, i % 3600, 1.0, 2.0) for i in range(1, 3001)]
+    df = events(spark, rows)
+    assert prediction.choose_block_seconds(df, 1.0, target_rows=10_000) == 3600
+    assert prediction.choose_block_seconds(df, 1.0, target_rows=1000) == 1200
+    small = prediction.predict_online(df.union(events(spark, [(9999, True, 3599, 2.0, None)])), block_seconds=60)
+    assert small.first()["predicted_minutes"] == 4
