@@ -156,7 +156,9 @@ BLOCK_SAMPLE_FRACTION = 0.01
 def _block_seconds(spark: SparkSession, folder: str) -> int:
     """Block length for the event-time scan, sized on a sample of the lines
     (parsed on the sample only, so the estimate costs a fraction of the job)."""
-    lines = _lines(spark, folder).sample(fraction=BLOCK_SAMPLE_FRACTION, seed=17)
+    use_utc(spark)
+    raw = spark.read.parquet(f"{folder.rstrip('/')}/ride_log.parquet")
+    lines = raw.sample(fraction=BLOCK_SAMPLE_FRACTION, seed=17)
     sample = prediction.trip_features(cleansing.cleanse_rides(ride_source.ride_events(lines)))
     return prediction.choose_block_seconds(sample, BLOCK_SAMPLE_FRACTION)
 
