@@ -17,6 +17,17 @@ LOG_LINE_SCHEMA = "file_name string, line_no bigint, value string"
 EVENT_COLUMNS = ("file_name", "line_no") + RIDE_EVENT_COLUMNS
 
 
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``(file_name, value)`` in scan order -> ``(file_name, line_no, value)``.
+
+    Each unsplittable (gzipped) file is read by one task in line order, so a
+    line's number is its rank within its file by the scan's monotonically
+    increasing id."""
+    ordered = lines.select("file_name", F.monotonically_increasing_id().alias("_pos"), "value")
+    order = Window.partitionBy("file_name").orderBy("_pos")
+    return ordered.select("file_name", F.row_number().over(order).cast("bigint").alias("line_no"), "value")
+
+
 def read_ride_log_files(spark: SparkSession, path: str) -> DataFrame:
     """Read raw ride log text files into ``(file_name, line_no, value)``.
 
@@ -25,18 +36,7 @@ def read_ride_log_files(spark: SparkSession, path: str) -> DataFrame:
     monotonically increasing id. Keep files in an unsplittable codec (gzip)
     or small enough for one split, so that this order is the file's order.
     """
-    lines = (
-        spark.read.text(path)
-        .select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.monotonically_increasing_id().alias("_pos"),
-            "value",
-        )
-    )
-    order = Window.partitionBy("file_name").orderBy("_pos")
-    return lines.select(
-        "file_name", F.row_number().over(order).cast("bigint").alias("line_no"), "value"
-    )
+    return number_lines(spark.read.text(path).select(F.col("_metadata.file_name").alias("file_name"), "value"))
 
 
 def parse_ride_log(lines: DataFrame) -> DataFrame:

@@ -31,6 +31,23 @@ def ride_log_stream(spark: SparkSession, path: str, run: Run = Run()) -> DataFra
     return file_stream(spark, path, ride_source.LOG_LINE_SCHEMA, run)
 
 
+def land_ride_logs(
+    spark: SparkSession, text_path: str, table_path: str, checkpoint: str, run: Run = Run()
+) -> StreamingQuery:
+    """Turn arriving raw (gzipped) log files into the line table the other
+    stream jobs read: each micro-batch's files are numbered line by line and
+    stored under the batch id, so a replay rewrites the same rows."""
+    reader = spark.readStream.format("text")
+    if run.max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", run.max_files_per_trigger)
+    raw = reader.load(text_path).select(F.col("_metadata.file_name").alias("file_name"), "value")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(ride_source.number_lines(batch), table_path, batch_id)
+
+    return finish(start(raw.writeStream.foreachBatch(write), checkpoint, run), run)
+
+
 def cleanse_stream(lines: DataFrame, out_dir: str, checkpoint: str, run: Run = Run()) -> StreamingQuery:
     """Cleanse arriving lines: cleansed events go to ``out_dir/events``, rejected
     lines to ``out_dir/quarantine``, one folder per micro-batch (idempotent on

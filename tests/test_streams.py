@@ -119,3 +119,24 @@ def test_word_counts_over_many_batches(spark, scratch):
     run = Run(until_caught_up=True, max_files_per_trigger=1)
     word_count_stream(file_stream(spark, f"{scratch}/in/*", TEXT_SCHEMA, run), f"{scratch}/out", f"{scratch}/ck", run)
     same(read_word_counts(spark, f"{scratch}/out"), text.word_count(spark, folder))
+
+
+def test_landing_raw_logs_keeps_line_numbers(spark, scratch):
+    import gzip
+
+    folder = data_dir("sf0.001")
+    log = spark.read.parquet(f"{folder}/ride_log.parquet").orderBy("file_name", "line_no").collect()
+    os.makedirs(f"{scratch}/raw")
+    files = {}
+    for r in log:
+        files.setdefault(r["file_name"], []).append(r["value"])
+    for name, values in files.items():
+        with gzip.open(f"{scratch}/raw/{os.path.basename(name)}", "wt", encoding="utf-8") as out:
+            out.write("\n".join(values) + "\n")
+    run = Run(until_caught_up=True, max_files_per_trigger=5)
+    ride_streams.land_ride_logs(spark, f"{scratch}/raw", f"{scratch}/lines", f"{scratch}/ck", run)
+    landed = read_batches(spark, f"{scratch}/lines").drop("batch")
+    expected = spark.createDataFrame(
+        [(os.path.basename(r["file_name"]), r["line_no"], r["value"]) for r in log], ride_source.LOG_LINE_SCHEMA
+    )
+    same(landed, expected)
