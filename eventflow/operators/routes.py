@@ -8,9 +8,9 @@ a second step in one move (it can skip a cell or overshoot the target column);
 ``symmetric=True`` makes every move a single step.
 
 The walk is a loop whose next step depends on the last, which SQL
-expressions can only express by rebuilding arrays at every step. It runs as
-a vectorised pandas UDF instead: a batch of trips advances one move per
-numpy step, and Spark explodes the resulting cell arrays.
+expressions can only express by rebuilding arrays at every step. It runs in
+``mapInPandas`` instead: a batch of trips advances one move per numpy step,
+and the crossed cells come back as flat rows.
 """
 
 from __future__ import annotations
@@ -22,17 +22,19 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventflow.functions.grid import NYC, Grid, grid_x, grid_y
 
 NEAR = 0.05
 
 
-def walk_cells(
+def walk_table(
     sx: np.ndarray, sy: np.ndarray, ex: np.ndarray, ey: np.ndarray, columns: int, symmetric: bool
-) -> list[np.ndarray]:
-    """Walk every trip of a batch; returns one int array of cells per trip."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """Walk every trip of a batch together, one move per numpy step.
+
+    Returns ``(table, lengths)``: row ``i`` of ``table`` holds trip ``i``'s
+    cells in its first ``lengths[i]`` entries."""
     swap = sx > ex
     x0 = np.where(swap, ex, sx).astype(np.int64)
     y0 = np.where(swap, ey, sy).astype(np.int64)
@@ -79,41 +81,62 @@ def walk_cells(
         done_now = active & ~((x < x1) | (y != y1))
         lengths = np.where(done_now, moves + 1, lengths)
         active = active & ~done_now
-    table = np.stack(steps, axis=1)
+    return np.stack(steps, axis=1), lengths
+
+
+def walk_cells(
+    sx: np.ndarray, sy: np.ndarray, ex: np.ndarray, ey: np.ndarray, columns: int, symmetric: bool
+) -> list[np.ndarray]:
+    """Walk every trip of a batch; returns one int array of cells per trip."""
+    table, lengths = walk_table(sx, sy, ex, ey, columns, symmetric)
     return [table[i, : lengths[i]].astype(np.int32) for i in range(len(sx))]
 
 
-def _route_udf(columns: int, symmetric: bool):
-    # Ship the walk with the task, so executors need no installed copy of
-    # this package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ROUTE_SCHEMA = "file_name string, line_no long, ride_id long, step int, cell int"
 
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def route(sx: pd.Series, sy: pd.Series, ex: pd.Series, ey: pd.Series) -> pd.Series:
-        cells = walk_cells(sx.to_numpy(), sy.to_numpy(), ex.to_numpy(), ey.to_numpy(), columns, symmetric)
-        return pd.Series(cells)
 
-    return route
+def _walk_batches(columns: int, symmetric: bool):
+    def walk(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            table, lengths = walk_table(
+                pdf["sx"].to_numpy(), pdf["sy"].to_numpy(), pdf["ex"].to_numpy(), pdf["ey"].to_numpy(), columns, symmetric
+            )
+            # Flatten the walk table row by row: trip i's first lengths[i] cells.
+            valid = np.arange(table.shape[1])[None, :] < lengths[:, None]
+            trip, step = np.nonzero(valid)
+            yield pd.DataFrame(
+                {
+                    "file_name": pdf["file_name"].to_numpy()[trip],
+                    "line_no": pdf["line_no"].to_numpy()[trip],
+                    "ride_id": pdf["ride_id"].to_numpy()[trip],
+                    "step": step.astype(np.int32),
+                    "cell": table[valid].astype(np.int32),
+                }
+            )
+
+    return walk
 
 
 def route_cells(rides: DataFrame, grid: Grid = NYC, symmetric: bool = False) -> DataFrame:
     """One row per crossed cell of every ride row: ``file_name, line_no,
-    ride_id, step, cell`` (step 0 is the walk's first cell)."""
-    route = _route_udf(grid.columns, symmetric)
-    walked = rides.select(
+    ride_id, step, cell`` (step 0 is the walk's first cell). Grid coordinates
+    are computed in the JVM; only four ints per trip cross into Python, and
+    the cells come back as flat rows."""
+    # Ship the walk with the task, so executors need no installed copy of
+    # this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    ends = rides.select(
         "file_name",
         "line_no",
         "ride_id",
-        route(
-            grid_x("start_lon", grid),
-            grid_y("start_lat", grid),
-            grid_x("end_lon", grid),
-            grid_y("end_lat", grid),
-        ).alias("cells"),
+        grid_x("start_lon", grid).alias("sx"),
+        grid_y("start_lat", grid).alias("sy"),
+        grid_x("end_lon", grid).alias("ex"),
+        grid_y("end_lat", grid).alias("ey"),
     )
-    return walked.select(
-        "file_name", "line_no", "ride_id", F.posexplode("cells").alias("step", "cell")
-    ).withColumn("step", F.col("step").cast("int"))
+    return ends.mapInPandas(_walk_batches(grid.columns, symmetric), ROUTE_SCHEMA)
 
 
 def route_cell_traffic(routes: DataFrame) -> DataFrame:
