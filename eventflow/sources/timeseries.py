@@ -38,17 +38,25 @@ def line_protocol(points: DataFrame) -> DataFrame:
     return finite.select("measurement", "key", "ts", line.alias("line"))
 
 
+# Partition columns of the stored table.
+PARTITIONS = ("measurement", "date", "hour")
+
+
+def _with_partitions(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("date", F.to_date("ts")).withColumn("hour", F.hour("ts"))
+
+
 def write_points(
     points: DataFrame, measurement: str | None, path: str, batch_id: int | None = None, tag: str = "batch"
 ) -> None:
     """Store keyed points ``(key, ts, value)`` under a measurement, replacing
     points already stored at the same (measurement, key, ts).
 
-    The table is partitioned by measurement and date. Only the partitions the
-    new points touch are rewritten: their stored rows and the new rows are
-    resolved (newest write wins) into a staging folder, which then replaces
-    those partitions. Repeating a write - a retried micro-batch - changes
-    nothing."""
+    The table is partitioned by measurement and date, and by hour within a
+    date. Only the hours the new points touch are rewritten: their stored
+    rows and the new rows are resolved (newest write wins) into a staging
+    folder, which then replaces those partitions. Repeating a write - a
+    retried micro-batch - changes nothing."""
     spark = points.sparkSession
     # Each writer (tag) and batch stages into its own folder, so concurrent
     # writers of different measurements never share one.
@@ -63,17 +71,20 @@ def write_points(
         if "written_at" not in rows.columns:
             rows = rows.withColumn("written_at", F.current_timestamp())
         rows = current_points(rows.select("measurement", "key", "ts", "value", "written_at"))
-        rows = rows.withColumn("date", F.to_date("ts"))
+        rows = _with_partitions(rows)
         if path_exists(spark, path):
-            # The touched (measurement, date) pairs - a few per series and day
-            # of the batch - select the stored partitions to merge with.
-            touched = rows.select("measurement", "date").distinct()
-            old = spark.read.parquet(path).join(F.broadcast(touched), on=["measurement", "date"], how="left_semi")
-            merged = current_points(
-                old.select("measurement", "key", "ts", "value", "written_at").unionByName(
-                    rows.select("measurement", "key", "ts", "value", "written_at")
+            # The touched (measurement, date, hour) partitions - a few per
+            # measurement and hour of the batch - select the stored rows to
+            # merge with; the semi join prunes the other partitions.
+            touched = rows.select(*PARTITIONS).distinct()
+            old = spark.read.parquet(path).join(F.broadcast(touched), on=list(PARTITIONS), how="left_semi")
+            merged = _with_partitions(
+                current_points(
+                    old.select("measurement", "key", "ts", "value", "written_at").unionByName(
+                        rows.select("measurement", "key", "ts", "value", "written_at")
+                    )
                 )
-            ).withColumn("date", F.to_date("ts"))
+            )
         else:
             merged = rows
         merged.write.mode("overwrite").parquet(staging)
@@ -81,7 +92,7 @@ def write_points(
         spark.read.parquet(staging)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("measurement", "date")
+        .partitionBy(*PARTITIONS)
         .parquet(path)
     )
     remove_own_folder(spark, staging)
