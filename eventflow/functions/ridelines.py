@@ -46,10 +46,6 @@ RIDE_EVENT_COLUMNS = (
 )
 
 
-def _time_ok(text: Column, parsed: Column) -> Column:
-    return text.rlike(TIME_PATTERN) & parsed.isNotNull()
-
-
 def _coord_ok(text: Column) -> Column:
     trimmed = F.regexp_replace(text, EDGE_BLANKS, "")
     return (text == "") | (trimmed == "NaN") | trimmed.rlike(DECIMAL_PATTERN)

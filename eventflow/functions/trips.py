@@ -13,8 +13,6 @@ The formulas follow the ride model's conventions exactly, quirks included:
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -74,5 +72,3 @@ def truncate_to_int(value: Column) -> Column:
         .otherwise(value.cast("int"))
     )
 
-
-TWO_PI = 2 * math.pi
