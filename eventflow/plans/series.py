@@ -73,7 +73,8 @@ def series_downsample(
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Data of every dashboard panel."""
-    panels = read_table(spark, folder, "panels")
+    # A handful of panel definitions: read as they are, not spread.
+    panels = spark.read.parquet(f"{folder.rstrip('/')}/panels.parquet")
     return series.dashboard_data(_writes(spark, folder), panels)
 
 
