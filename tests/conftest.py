@@ -11,6 +11,7 @@ import sys
 from pathlib import Path
 
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 REPO = Path(__file__).resolve().parent.parent
@@ -23,18 +24,20 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    checkpoints = tmp_path_factory.mktemp("checkpoints")
     os.environ.setdefault("PYTHONPATH", str(REPO))
-    session = (
+    builder = (
         SparkSession.builder.master("local[8]")
         .appName("eventflow-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", str(checkpoints))
-        .config("spark.executorEnv.PYTHONPATH", str(REPO))
-        .getOrCreate()
     )
+    # Streaming tests keep checkpoints under the configured shared folder;
+    # a test folder stands in only where none is configured.
+    if not SparkConf().contains("spark.checkpoint.dir"):
+        builder = builder.config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+    session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
