@@ -24,6 +24,16 @@ from eventflow.streaming import topics as topic_streams
 from eventflow.streaming.common import Run, file_stream, read_batches
 
 SERIES_SCHEMA = "measurement string, key string, ts timestamp, value double, written_at timestamp"
+RIDE_EVENT_SCHEMA = (
+    "file_name string, line_no long, ride_id long, is_start boolean, start_time timestamp, end_time timestamp, "
+    "start_lon float, start_lat float, end_lon float, end_lat float, passenger_cnt smallint, event_time timestamp"
+)
+TOPIC_EVENT_SCHEMA = (
+    "partition int, offset long, timestamp timestamp, ride_id long, is_start boolean, start_time timestamp, "
+    "end_time timestamp, start_lon float, start_lat float, end_lon float, end_lat float, passenger_cnt smallint, "
+    "event_time timestamp"
+)
+PREDICTION_OUT_SCHEMA = "ride_id long, predicted_minutes int, file_name string, line_no long"
 TEXT_SCHEMA = "arrival_time timestamp, value string"
 
 
@@ -46,7 +56,7 @@ def ride_cleansing_stream(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "ride-cleansing")
     run = _run()
     ride_streams.cleanse_stream(_lines(spark, folder, run), f"{work}/out", f"{work}/checkpoint", run)
-    return read_batches(spark, f"{work}/out/events").drop("batch")
+    return read_batches(spark, f"{work}/out/events", RIDE_EVENT_SCHEMA).drop("batch")
 
 
 def popular_places_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +72,7 @@ def travel_time_prediction_stream(spark: SparkSession, folder: str) -> DataFrame
     work = new_work_dir(spark, "travel-time")
     run = _run()
     ride_streams.prediction_stream(_lines(spark, folder, run), f"{work}/out", f"{work}/checkpoint", run)
-    return read_batches(spark, f"{work}/out").select("ride_id", "predicted_minutes")
+    return read_batches(spark, f"{work}/out", PREDICTION_OUT_SCHEMA).select("ride_id", "predicted_minutes")
 
 
 def ride_topic_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +80,7 @@ def ride_topic_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "ride-topic")
     run = _run()
     topic_streams.ingest_topic_stream(_topic(spark, folder, "ride_topic", run), f"{work}/out", f"{work}/checkpoint", run)
-    return read_batches(spark, f"{work}/out/events").drop("batch")
+    return read_batches(spark, f"{work}/out/events", TOPIC_EVENT_SCHEMA).drop("batch")
 
 
 def popular_places_by_type_stream(spark: SparkSession, folder: str) -> DataFrame:

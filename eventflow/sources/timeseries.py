@@ -99,5 +99,8 @@ def write_points(
 
 
 def read_points(spark, path: str) -> DataFrame:
-    """The stored points ``(measurement, key, ts, value, written_at)``."""
+    """The stored points ``(measurement, key, ts, value, written_at)``; empty
+    when nothing has been stored yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "measurement string, key string, ts timestamp, value double, written_at timestamp")
     return spark.read.parquet(path).select("measurement", "key", "ts", "value", "written_at")

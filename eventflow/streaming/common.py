@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from eventflow.session import path_exists
+
 # How often the continuous jobs commit a micro-batch (and checkpoint).
 DEFAULT_TRIGGER = "5 seconds"
 
@@ -71,8 +73,12 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All micro-batches written by :func:`write_batch`, with their ``batch`` id."""
+def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """All micro-batches written by :func:`write_batch`, with their ``batch``
+    id. When no batch has run yet, an empty table of ``schema`` (plus
+    ``batch``) is returned if a schema is given."""
+    if schema is not None and not path_exists(spark, path):
+        return spark.createDataFrame([], f"{schema}, batch int")
     return spark.read.option("basePath", path).parquet(f"{path.rstrip('/')}/batch=*")
 
 

@@ -33,4 +33,5 @@ def word_count_stream(
 
 def read_word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest count per (word, window_end)."""
-    return latest_per_key(read_batches(spark, out_dir), ["word", "window_end"], ["cnt"])
+    batches = read_batches(spark, out_dir, "word string, window_end timestamp, cnt long")
+    return latest_per_key(batches, ["word", "window_end"], ["cnt"])
