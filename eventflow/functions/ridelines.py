@@ -27,7 +27,8 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
-EDGE_BLANKS = r"^\s+|\s+\z"
+# White space a coordinate may carry around it (the characters of Java's \s).
+BLANKS = " \t\n\x0b\f\r"
 
 # Rejection reasons, in the order the rules are checked.
 REASONS = ("field_count", "ride_id", "event_type", "time", "coordinate", "passenger_cnt")
@@ -46,13 +47,17 @@ RIDE_EVENT_COLUMNS = (
 )
 
 
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(BLANKS))
+
+
 def _coord_ok(text: Column) -> Column:
-    trimmed = F.regexp_replace(text, EDGE_BLANKS, "")
+    trimmed = _trimmed(text)
     return (text == "") | (trimmed == "NaN") | trimmed.rlike(DECIMAL_PATTERN)
 
 
 def _coord_value(text: Column) -> Column:
-    trimmed = F.regexp_replace(text, EDGE_BLANKS, "")
+    trimmed = _trimmed(text)
     return F.when(text == "", F.lit(0.0).cast("float")).otherwise(trimmed.try_cast("float"))
 
 
@@ -64,7 +69,7 @@ def parse_ride_text(df: DataFrame, text_col: str) -> DataFrame:
     run in successive projections so that each field is split, cast and
     tested once per row."""
     keep = list(df.columns)
-    fields = F.split(F.regexp_replace(F.col(text_col), ",+\\z", ""), ",", -1)
+    fields = F.split(F.rtrim(F.col(text_col), F.lit(",")), ",", -1)
     split = df.select(*keep, fields.alias("_f"))
     f = [F.get(F.col("_f"), i) for i in range(9)]
     typed = split.select(

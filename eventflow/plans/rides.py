@@ -158,6 +158,10 @@ def _block_seconds(spark: SparkSession, folder: str) -> int:
     (parsed on the sample only, so the estimate costs a fraction of the job)."""
     use_utc(spark)
     raw = spark.read.parquet(f"{folder.rstrip('/')}/ride_log.parquet")
+    # A log with fewer lines than a block holds cannot overfill one; counting
+    # Parquet rows reads no column data.
+    if raw.count() <= prediction.BLOCK_TARGET_ROWS:
+        return prediction.SCAN_BLOCK_SECONDS
     lines = raw.sample(fraction=BLOCK_SAMPLE_FRACTION, seed=17)
     sample = prediction.trip_features(cleansing.cleanse_rides(ride_source.ride_events(lines)))
     return prediction.choose_block_seconds(sample, BLOCK_SAMPLE_FRACTION)
