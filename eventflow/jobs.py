@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,12 @@ def all_jobs() -> dict[str, Job]:
         for name, value in vars(module).items():
             if name.startswith("_") or not callable(value) or getattr(value, "__module__", "") != module.__name__:
                 continue
-            if name in ("topic_extent",):
+            required = [
+                p
+                for p in inspect.signature(value).parameters.values()
+                if p.default is inspect.Parameter.empty and p.kind is p.POSITIONAL_OR_KEYWORD
+            ]
+            if [p.name for p in required] != ["spark", "folder"]:
                 continue
             jobs[name] = value
     return dict(sorted(jobs.items()))

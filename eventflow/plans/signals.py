@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventflow.operators import signals
 from eventflow.session import read_table, use_utc
+from eventflow.sources.timeseries import write_points
 from eventflow.sources.topics import decode_point_messages, point_message_quarantine, point_messages
 
 
@@ -72,3 +73,15 @@ def point_disorder_audit(spark: SparkSession, folder: str) -> DataFrame:
 def point_window_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Missing and repeated points per producer and 4-second window."""
     return signals.window_completeness(decode_point_messages(_records(spark, folder)))
+
+
+def store_wave_sums(spark: SparkSession, folder: str, store: str, from_topic: bool = False) -> None:
+    """Run the wave job and store its results: the keyed points as measurement
+    ``sensors`` and their 4-second sums as ``sensors-summed``. The points come
+    from the generator, or from the decoded topic with ``from_topic``."""
+    if from_topic:
+        points = signals.sawtooth_and_sine(decode_point_messages(_records(spark, folder)))
+    else:
+        points = wave_points(spark, folder)
+    write_points(points, "sensors", store, tag="sensors")
+    write_points(signals.window_sums(points), "sensors-summed", store, tag="sensors-summed")

@@ -131,3 +131,16 @@ def test_word_totals_count_lines_once(spark):
     lines = spark.createDataFrame([(t, "a a b"), (t, "a"), (t, "a a b")], "arrival_time timestamp, value string")
     got = {r["word"]: (r["cnt"], r["lines"]) for r in words.word_totals(lines).collect()}
     assert got == {"a": (5, 3), "b": (2, 2)}
+
+
+def test_wave_job_stores_both_measurements(spark, scratch):
+    from eventflow.plans.signals import store_wave_sums, wave_points, wave_sums
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    store_wave_sums(spark, folder, f"{scratch}/store")
+    stored = read_points(spark, f"{scratch}/store")
+    raw = stored.filter(F.col("measurement") == "sensors").select("key", "ts", "value")
+    summed = stored.filter(F.col("measurement") == "sensors-summed").select("key", "ts", "value")
+    assert sorted(raw.collect()) == sorted(wave_points(spark, folder).collect())
+    assert sorted(summed.collect()) == sorted(wave_sums(spark, folder).collect())
