@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
@@ -140,3 +141,25 @@ def test_landing_raw_logs_keeps_line_numbers(spark, scratch):
         [(os.path.basename(r["file_name"]), r["line_no"], r["value"]) for r in log], ride_source.LOG_LINE_SCHEMA
     )
     same(landed, expected)
+
+
+def test_popular_places_stream_emits_the_closed_batch_windows(spark):
+    folder = data_dir("sf0.001")
+    got = streams.popular_places_stream(spark, folder)
+    latest = rides.ride_cleansing(spark, folder).agg(F.max("event_time")).first()[0]
+    cutoff = latest - dt.timedelta(seconds=60)
+    expected = rides.popular_places(spark, folder).filter(F.col("window_end") <= F.lit(cutoff))
+    assert got.count() > 0
+    same(got, expected)
+
+
+def test_topic_wave_sums_stream_equals_closed_batch_windows(spark):
+    from eventflow.plans import signals
+
+    folder = data_dir("sf0.01")
+    got = streams.wave_sums_from_topic_stream(spark, folder)
+    latest = signals.point_topic_decode(spark, folder).agg(F.max("ts")).first()[0]
+    batch = signals.wave_sums_from_topic(spark, folder)
+    window_end = F.timestamp_micros(F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(4_000_000)) + 4_000_000)
+    expected = batch.filter(window_end <= F.lit(latest))
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()], rel=1e-9, abs_=1e-9)
