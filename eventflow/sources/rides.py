@@ -8,7 +8,7 @@ an existing table of that shape with ``spark.read.parquet``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.ridelines import RIDE_EVENT_COLUMNS, parse_ride_text
@@ -20,12 +20,17 @@ EVENT_COLUMNS = ("file_name", "line_no") + RIDE_EVENT_COLUMNS
 def number_lines(lines: DataFrame) -> DataFrame:
     """``(file_name, value)`` in scan order -> ``(file_name, line_no, value)``.
 
-    Each unsplittable (gzipped) file is read by one task in line order, so a
-    line's number is its rank within its file by the scan's monotonically
-    increasing id."""
+    An unsplittable (gzipped) file is read by one task, line after line, so
+    its lines get consecutive scan ids; a line's number is its id minus the
+    file's first id, plus one. The first ids are a per-file aggregate joined
+    back, so no task has to hold or sort a whole file - adaptive execution
+    broadcasts the small per-file table or splits a skewed file in the join."""
     ordered = lines.select("file_name", F.monotonically_increasing_id().alias("_pos"), "value")
-    order = Window.partitionBy("file_name").orderBy("_pos")
-    return ordered.select("file_name", F.row_number().over(order).cast("bigint").alias("line_no"), "value")
+    firsts = ordered.groupBy("file_name").agg(F.min("_pos").alias("_first"))
+    numbered = ordered.join(firsts, on="file_name")
+    return numbered.select(
+        "file_name", (F.col("_pos") - F.col("_first") + F.lit(1)).cast("bigint").alias("line_no"), "value"
+    )
 
 
 def read_ride_log_files(spark: SparkSession, path: str) -> DataFrame:
