@@ -144,3 +144,34 @@ def test_wave_job_stores_both_measurements(spark, scratch):
     summed = stored.filter(F.col("measurement") == "sensors-summed").select("key", "ts", "value")
     assert sorted(raw.collect()) == sorted(wave_points(spark, folder).collect())
     assert sorted(summed.collect()) == sorted(wave_sums(spark, folder).collect())
+
+
+def test_dashboard_panels(spark):
+    base = 1_000_000  # seconds; the newest sensors point is at base + 20
+    log = [
+        ("sensors", "a", base + 0, 1.0, base + 100),     # before the 10 s range of panel 1
+        ("sensors", "a", base + 11, 2.0, base + 100),
+        ("sensors", "a", base + 12, 4.0, base + 100),
+        ("sensors", "a", base + 20, 6.0, base + 100),
+        ("sensors", "b", base + 19, 8.0, base + 100),
+        ("sensors", "a", base + 12, None, base + 200),  # a write without a value changes nothing
+    ]
+    panels = spark.createDataFrame(
+        [(1, "a means", "sensors", "a", "mean", 5, 10), (2, "all raw", "sensors", None, "raw", None, 1),
+         (3, "nothing", "other", None, "mean", 5, 10)],
+        "panel_id int, title string, measurement string, tag_key string, agg string, interval_s int, lookback_s int",
+    )
+    got = {
+        (r["panel_id"], r["series_key"], int(r["bucket_start"].timestamp())): r["value"]
+        for r in series.dashboard_data(writes(spark, log), panels).collect()
+    }
+    # Panel 1: range [base+10, base+20] for key a; buckets of 5 s from base+10.
+    assert got[(1, "a", base + 10)] == 3.0
+    assert got[(1, "a", base + 15)] is None
+    assert got[(1, "a", base + 20)] == 6.0
+    # Panel 2: the newest point over all keys is base+20; the range reaches
+    # one second back, both ends included.
+    assert {k: v for k, v in got.items() if k[0] == 2} == {(2, "a", base + 20): 6.0, (2, "b", base + 19): 8.0}
+    # Panel 3 has no points and gives no rows.
+    assert not [k for k in got if k[0] == 3]
+    assert len([k for k in got if k[0] == 1]) == 3
