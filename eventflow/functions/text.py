@@ -16,6 +16,8 @@ def tokens(line: Column) -> Column:
 
     Lowering happens before splitting, so letters that lower-case to ASCII
     (the Kelvin sign, dotted capital I) join words while other non-ASCII
-    letters break them: ``café`` gives ``caf``."""
+    letters break them: ``café`` gives ``caf``. Spark lower-cases with ICU's
+    root-locale mappings (``spark.sql.icu.caseMappings.enabled``, on by
+    default), so the result does not depend on the JVM's locale."""
     pieces = F.split(F.lower(line), WORD_SEPARATORS, -1)
     return F.filter(pieces, lambda w: w != "")
