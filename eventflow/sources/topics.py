@@ -131,9 +131,26 @@ def point_messages(points: DataFrame, topic: str = POINTS_TOPIC) -> DataFrame:
     return points.select(F.lit(topic).alias("topic"), format_point().alias("value"))
 
 
+def as_topic_records(messages: DataFrame) -> DataFrame:
+    """``(topic, value)`` messages as topic records with the Kafka source's
+    columns, for transports that record a topic in files: the writing task is
+    the partition and offsets increase in write order within it."""
+    return messages.select(
+        F.lit(None).cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        "topic",
+        F.spark_partition_id().alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+
+
 def publish(messages: DataFrame, transport: Transport, mode: str = "append") -> None:
-    """Write ``(topic, value)`` messages through a transport (batch)."""
-    writer = messages.write.format(transport.format).options(**transport.options)
-    if transport.format != "kafka":
-        writer = writer.mode(mode)
+    """Write ``(topic, value)`` messages through a transport (batch): to Kafka,
+    or as topic records in files that :func:`read_topic` reads back."""
+    if transport.format == "kafka":
+        writer = messages.write.format("kafka").options(**transport.options)
+    else:
+        writer = as_topic_records(messages).write.format(transport.format).options(**transport.options).mode(mode)
     writer.save(transport.path) if transport.path else writer.save()

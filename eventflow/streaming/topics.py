@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.operators import cells
-from eventflow.sources.topics import parse_ride_messages
+from eventflow.sources.topics import as_topic_records, parse_ride_messages
 from eventflow.streaming.common import Run, bounded_watermark, finish, start, write_batch
 from eventflow.streaming.rides import DISORDER_BOUND
 
@@ -64,6 +64,8 @@ def publish_stream(
     """Publish a stream of ``(topic, value)`` messages - e.g. cleansed rides
     from :func:`eventflow.sources.topics.ride_messages` - through a transport:
     a Kafka sink, or files recording the topic."""
+    if transport.format != "kafka":
+        messages = as_topic_records(messages)
     writer = messages.writeStream.format(transport.format).options(**transport.options)
     if transport.path:
         writer = writer.option("path", transport.path)

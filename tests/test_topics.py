@@ -54,3 +54,25 @@ def test_pickup_placement_counts_ends_at_the_start_point(spark):
     assert by_event.select("cell").distinct().count() == 2
     popular = cells.keep_popular(cells.sliding_counts(by_pickup, ["cell", "is_start"]))
     assert popular.groupBy("is_start").agg(F.count(F.lit(1))).count() == 2
+
+
+def test_publish_then_consume_counts_the_cleansed_rides(spark, scratch):
+    from eventflow.operators import cleansing
+    from eventflow.plans import rides
+    from eventflow.sources.topics import Transport, publish, read_topic
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.01")
+    cleansed = rides.ride_cleansing(spark, folder)
+    topic = Transport("parquet", path=f"{scratch}/cleansedRides")
+    publish(ride_messages(cleansed), topic)
+    consumed = decode_ride_messages(read_topic(spark, topic))
+    assert consumed.count() == cleansed.count()
+
+    def popular(events, threshold):
+        placed = cells.assign_cells(events).withColumn("cell", cells.cell_for("pickup"))
+        return cells.keep_popular(cells.sliding_counts(placed, ["cell", "is_start"]), threshold)
+
+    got = popular(consumed, 10).collect()
+    expected = popular(cleansing.cleanse_rides(cleansed), 10).collect()
+    assert len(got) > 0 and sorted(got) == sorted(expected)
