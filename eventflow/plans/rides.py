@@ -60,8 +60,11 @@ def ride_event_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ride_event_late_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Events arriving more than 60 s behind an event already received."""
-    return audits.late_events(_events(spark, folder))
+    """Events arriving more than 60 s behind an event already received. The
+    parsed event columns are checkpointed so both passes of the blocked scan
+    read them instead of parsing the log twice."""
+    events = _events(spark, folder).select("file_name", "line_no", "ride_id", "is_start", "event_time").checkpoint()
+    return audits.late_events(events)
 
 
 def ride_cleansing(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,12 +170,22 @@ def _block_seconds(spark: SparkSession, folder: str) -> int:
     return prediction.choose_block_seconds(sample, BLOCK_SAMPLE_FRACTION)
 
 
+# Columns the ordered scans read; checkpointed once, read by both passes.
+ONLINE_COLUMNS = (
+    "file_name", "line_no", "ride_id", "is_start", "event_time",
+    "dropoff_cell", "bucket", "distance_km", "travel_minutes",
+)
+
+
 def _online(spark: SparkSession, folder: str, order: str) -> DataFrame:
+    """Online predictions. The blocked scan passes over its input twice (rows,
+    then block totals); the parsed feature columns are checkpointed to the
+    shared checkpoint folder first, so the log is parsed once and the
+    lineage is cut before the scan."""
+    features = _features(spark, folder).select(*ONLINE_COLUMNS).checkpoint()
     if order == "event_time":
-        return prediction.predict_online(
-            _features(spark, folder), order=order, block_seconds=_block_seconds(spark, folder)
-        )
-    return prediction.predict_online(_features(spark, folder), order=order)
+        return prediction.predict_online(features, order=order, block_seconds=_block_seconds(spark, folder))
+    return prediction.predict_online(features, order=order)
 
 
 def travel_time_prediction(spark: SparkSession, folder: str) -> DataFrame:
