@@ -15,12 +15,18 @@ RIDE_FACTS = ("start_time", "end_time", "start_lon", "start_lat", "end_lon", "en
 
 def event_repeats(events_with_lines: DataFrame) -> DataFrame:
     """Events ``(ride_id, is_start)`` carried by more than one line, with the
-    number of lines and of distinct line texts. Needs the ``value`` column."""
-    return (
-        events_with_lines.groupBy("ride_id", "is_start")
-        .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("value").alias("variants"))
-        .filter(F.col("copies") > 1)
+    number of lines and of distinct line texts. Needs the ``value`` column.
+
+    Copies are counted on the identities alone (partially aggregated, no
+    text shuffled); only the lines of repeated identities - a small share of
+    a log - are then joined back and their texts de-duplicated."""
+    ids = ["ride_id", "is_start"]
+    copies = (
+        events_with_lines.groupBy(*ids).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
     )
+    repeated = events_with_lines.select(*ids, "value").join(copies.select(*ids), on=ids, how="left_semi")
+    variants = repeated.groupBy(*ids).agg(F.count_distinct("value").alias("variants"))
+    return copies.join(variants, on=ids).select(*ids, "copies", "variants")
 
 
 def ride_pairs(events: DataFrame) -> DataFrame:

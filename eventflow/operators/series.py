@@ -29,18 +29,27 @@ def current_points(writes: DataFrame) -> DataFrame:
 
 
 def overwrite_audit(writes: DataFrame) -> DataFrame:
-    """Points written more than once: writes, distinct values, first and last write."""
-    return (
-        writes.filter(F.col("value").isNotNull())
-        .groupBy(*POINT_KEY)
+    """Points written more than once: writes, distinct values, first and last write.
+
+    Writes are counted per point first (partially aggregated); only the
+    writes of points written more than once are joined back to count their
+    distinct values."""
+    valued = writes.filter(F.col("value").isNotNull())
+    keys = list(POINT_KEY)
+    counted = (
+        valued.groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("writes"),
-            F.count_distinct("value").alias("distinct_values"),
             F.min("written_at").alias("first_written"),
             F.max("written_at").alias("last_written"),
         )
         .filter(F.col("writes") > 1)
     )
+    rewritten = valued.select(*keys, "value").join(counted.select(*keys), on=keys, how="left_semi")
+    distinct = rewritten.groupBy(*keys).agg(F.count_distinct("value").alias("distinct_values"))
+    return counted.join(distinct, on=keys).select(
+        *keys, "writes", "distinct_values", "first_written", "last_written"
+    )
 
 
 def tumbling_sums(points: DataFrame, size: str = "4 seconds", time_col: str = "ts") -> DataFrame:
