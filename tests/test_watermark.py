@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from eventflow.operators import cells
 from eventflow.streaming.common import Run, file_stream, finish, start
