@@ -183,3 +183,18 @@ def test_strict_mode_fails_on_a_malformed_line(spark):
     with pytest.raises(Exception, match="malformed ride line f.log:2"):
         ride_source.ride_events(lines(spark, [GOOD, "junk"]), on_error="fail").collect()
     assert ride_source.ride_events(lines(spark, [GOOD]), on_error="fail").count() == 1
+
+
+def test_one_pass_ingest_writes_events_and_quarantine(spark, scratch):
+    from tests.compare import assert_same_rows
+    from tests.conftest import data_dir
+
+    log = spark.read.parquet(f"{data_dir('odd')}/ride_log.parquet")
+    ride_source.ingest_ride_log(log, f"{scratch}/ingested")
+    events = ride_source.read_ingested_events(spark, f"{scratch}/ingested")
+    rejected = ride_source.read_quarantine(spark, f"{scratch}/ingested")
+    assert_same_rows([tuple(r) for r in events.collect()], [tuple(r) for r in ride_source.ride_events(log).collect()], rel=0, abs_=0)
+    assert_same_rows(
+        [tuple(r) for r in rejected.collect()], [tuple(r) for r in ride_source.ride_quarantine(log).collect()], rel=0, abs_=0
+    )
+    assert events.count() + rejected.count() == log.count()
