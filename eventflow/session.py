@@ -41,16 +41,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
+# Scans with at most this many partitions count as "a few files".
+FEW_PARTITIONS = 64
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least as many partitions as the cluster has cores.
+    """Deal a scan of a few large files round-robin over the cluster's cores.
 
     A table stored as a few large unsplittable files (one row group, one gzip
     log) scans in a few tasks, and everything before the first shuffle -
     parsing, cell assignment, route walks - would run in those tasks only.
-    Such a scan is dealt round-robin over the cores. A scan that already has
-    enough partitions, as any large table does, is left as it is."""
+    A scan with more partitions than that is already parallel and is left
+    as it is, so large tables never pay for an extra shuffle."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    partitions = df.rdd.getNumPartitions()
+    if partitions >= cores or partitions > FEW_PARTITIONS:
         return df
     return df.repartition(cores)
 
