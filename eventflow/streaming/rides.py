@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventflow.operators import cells, cleansing, prediction
 from eventflow.sources import rides as ride_source
-from eventflow.session import path_exists
+from eventflow.session import path_exists, remove_own_folder
 from eventflow.streaming.common import Run, bounded_watermark, file_stream, finish, start, write_batch
 
 # Event-time disorder the windowed jobs wait for before closing a window.
@@ -198,9 +198,13 @@ def prediction_stream(lines: DataFrame, out_dir: str, checkpoint: str, run: Run
     batch id (bounded by the grid, at most 8 rows per cell). The read position
     is in the checkpoint, predictions and snapshots are stored per batch id,
     so a batch replayed after a failure or restart rereads the same snapshot
-    and rewrites the same rows: nothing is lost or emitted twice."""
+    and rewrites the same rows: nothing is lost or emitted twice.
+
+    A replay of batch N needs only snapshot N - 1, so once snapshot N is
+    written, the older snapshots this run wrote are removed."""
     models = model_dir or f"{out_dir.rstrip('/')}_models"
     features = prediction.trip_features(cleansing.cleanse_rides(ride_source.ride_events(lines)))
+    written: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -212,6 +216,10 @@ def prediction_stream(lines: DataFrame, out_dir: str, checkpoint: str, run: Run
             write_batch(predicted.select("ride_id", "predicted_minutes", "file_name", "line_no"), out_dir, batch_id)
             updated = prediction.add_models(prior, prediction.model_totals(events))
             write_batch(updated, models, batch_id)
+            written.append(batch_id)
+            for old in [b for b in written if b < batch_id - 1]:
+                remove_own_folder(spark, f"{models}/batch={old}")
+                written.remove(old)
         finally:
             events.unpersist()
 
