@@ -20,6 +20,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", nargs="?", help="write the result here as Parquet")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     parser.add_argument("--mode", default="errorifexists", help="write mode for the output")
+    parser.add_argument("--ui", action="store_true", help="serve the Spark web UI while the job runs")
     args = parser.parse_args(argv)
     jobs = all_jobs()
     if args.list or not args.job:
@@ -28,7 +29,11 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in jobs or not args.folder:
         parser.error(f"unknown job {args.job!r} or missing folder; see --list")
-    spark = SparkSession.builder.appName(f"eventflow-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"eventflow-{args.job}")
+        .config("spark.ui.enabled", "true" if args.ui else "false")
+        .getOrCreate()
+    )
     result = jobs[args.job](spark, args.folder)
     if args.output:
         result.write.mode(args.mode).parquet(args.output)

@@ -11,6 +11,7 @@ from eventflow.functions.grid import cell_center_lat, cell_center_lon, cell_of
 from eventflow.operators import cells, cleansing, prediction
 from eventflow.sources import rides as ride_source
 
+# Ride lines below are made up for the tests; the rejected ones are corrupted on purpose.
 GOOD = "1,START,2013-01-01 00:00:00,2013-01-01 00:30:00,-73.9857,40.7484,-73.7781,40.6413,2"
 
 

@@ -46,6 +46,7 @@ def records(spark, values):
 
 
 def test_point_decoding(spark):
+    # Made-up payloads, most of them malformed on purpose.
     values = ["(1100,0.025)", "(1200,NaN)", "", None, "(abc,0.5)", "1100,0.5", "(1300,)", b"\xff(1,2)", "x1400,0.5)"]
     got = decode_point_messages(records(spark, values)).orderBy("offset").collect()
     assert [r["offset"] for r in got] == [0, 1, 8]

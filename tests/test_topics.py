@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from eventflow.operators import cells
 from eventflow.sources.topics import decode_ride_messages, ride_message_quarantine, ride_messages
 
+# A made-up ride message; the tests corrupt copies of it on purpose.
 LINE = "6000000008,START,2026-03-02 00:01:06,2026-03-02 00:33:53,-73.88406,40.74305,-73.8101,40.67488,1"
 
 
