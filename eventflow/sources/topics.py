@@ -21,6 +21,7 @@ TOPIC_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, "
     "timestamp timestamp, timestampType int"
 )
+TOPIC_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
 # Topic names of the ride and signal jobs.
 RIDES_TOPIC = "cleansedRides"
@@ -54,7 +55,9 @@ def read_topic(
     reader = reader.format(transport.format).options(**options)
     if transport.format != "kafka":
         reader = reader.schema(TOPIC_SCHEMA)
-    return reader.load(transport.path) if transport.path else reader.load()
+    records = reader.load(transport.path) if transport.path else reader.load()
+    # A recorded topic may sit in per-batch folders; keep the record columns.
+    return records.select(*TOPIC_COLUMNS)
 
 
 def _decoded_text() -> F.Column:
@@ -131,16 +134,17 @@ def point_messages(points: DataFrame, topic: str = POINTS_TOPIC) -> DataFrame:
     return points.select(F.lit(topic).alias("topic"), format_point().alias("value"))
 
 
-def as_topic_records(messages: DataFrame) -> DataFrame:
+def as_topic_records(messages: DataFrame, first_offset: int = 0) -> DataFrame:
     """``(topic, value)`` messages as topic records with the Kafka source's
     columns, for transports that record a topic in files: the writing task is
-    the partition and offsets increase in write order within it."""
+    the partition and offsets increase in write order within it, starting at
+    ``first_offset``."""
     return messages.select(
         F.lit(None).cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         "topic",
         F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.lit(first_offset) + F.monotonically_increasing_id()).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )

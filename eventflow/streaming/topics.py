@@ -58,15 +58,26 @@ def popular_by_type_stream(
     return finish(start(writer, checkpoint, run), run)
 
 
-def publish_stream(
-    messages: DataFrame, transport, checkpoint: str, run: Run = Run()
-) -> StreamingQuery:
+# Offsets of a recorded topic: the batch id in the high bits keeps them
+# increasing from one micro-batch to the next.
+BATCH_OFFSET_SHIFT = 42
+
+
+def publish_stream(messages: DataFrame, transport, checkpoint: str, run: Run = Run()) -> StreamingQuery:
     """Publish a stream of ``(topic, value)`` messages - e.g. cleansed rides
-    from :func:`eventflow.sources.topics.ride_messages` - through a transport:
-    a Kafka sink, or files recording the topic."""
-    if transport.format != "kafka":
-        messages = as_topic_records(messages)
-    writer = messages.writeStream.format(transport.format).options(**transport.options)
-    if transport.path:
-        writer = writer.option("path", transport.path)
-    return finish(start(writer, checkpoint, run), run)
+    from :func:`eventflow.sources.topics.ride_messages` - through a transport.
+
+    Kafka gets the messages through its sink. A topic recorded in files gets
+    one folder of topic records per micro-batch, replaced if the batch is
+    replayed, with offsets that keep increasing across batches."""
+    if transport.format == "kafka":
+        writer = messages.writeStream.format("kafka").options(**transport.options)
+        return finish(start(writer, checkpoint, run), run)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        records = as_topic_records(batch, first_offset=batch_id << BATCH_OFFSET_SHIFT)
+        records.write.format(transport.format).options(**transport.options).mode("overwrite").save(
+            f"{transport.path.rstrip('/')}/batch={batch_id}"
+        )
+
+    return finish(start(messages.writeStream.foreachBatch(write), checkpoint, run), run)
