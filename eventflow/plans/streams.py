@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventflow.plans.signals import topic_extent
 from eventflow.session import new_work_dir, read_table, table_stream_path, use_utc
 from eventflow.sources.timeseries import read_points
-from eventflow.sources.topics import TOPIC_SCHEMA
+from eventflow.sources.topics import Transport, read_topic
 from eventflow.streaming import rides as ride_streams
 from eventflow.streaming import series as series_streams
 from eventflow.streaming import signals as signal_streams
@@ -48,7 +48,9 @@ def _lines(spark: SparkSession, folder: str, run: Run) -> DataFrame:
 
 def _topic(spark: SparkSession, folder: str, name: str, run: Run) -> DataFrame:
     use_utc(spark)
-    return file_stream(spark, table_stream_path(spark, folder, name), TOPIC_SCHEMA, run)
+    options = {"maxFilesPerTrigger": str(run.max_files_per_trigger)} if run.max_files_per_trigger else {}
+    transport = Transport("parquet", options, table_stream_path(spark, folder, name))
+    return read_topic(spark, transport, streaming=True)
 
 
 def ride_cleansing_stream(spark: SparkSession, folder: str) -> DataFrame:
