@@ -29,7 +29,12 @@ def running_max_before(
 
     ``seq_col`` must be integral; blocks are ``(major_cols, seq_col div
     block_rows)``. Equal positions can repeat (copies of one line), so the
-    scan within a block uses a range frame ending one position back."""
+    scan within a block uses a range frame ending one position back.
+
+    Without group columns the order is global, and the block table - one row
+    per major key and ``block_rows`` rows, e.g. one per log file of under a
+    million lines - is ordered in a single task; the rows themselves are
+    scanned in parallel."""
     blk = "_blk"
     keyed = df.withColumn(blk, F.floor(F.col(seq_col) / F.lit(block_rows)))
     block_keys = [*group_cols, *major_cols, blk]
