@@ -176,3 +176,36 @@ def test_dashboard_panels(spark):
     # Panel 3 has no points and gives no rows.
     assert not [k for k in got if k[0] == 3]
     assert len([k for k in got if k[0] == 1]) == 3
+
+
+def test_line_protocol_round_trips_the_stored_points(spark):
+    from eventflow.plans import series as series_jobs
+    from tests.compare import assert_same_rows
+    from tests.conftest import data_dir
+
+    folder = data_dir("odd")
+    lines = series_jobs.series_line_protocol(spark, folder)
+    pattern = r"^((?:[^,\\ ]|\\.)+),key=((?:[^,= \\]|\\.)+) value=(\S+) (-?[0-9]+)$"
+    parsed = lines.select(
+        F.regexp_replace(F.regexp_extract("line", pattern, 1), r"\\(.)", "$1").alias("measurement"),
+        F.regexp_replace(F.regexp_extract("line", pattern, 2), r"\\(.)", "$1").alias("key"),
+        F.timestamp_millis(F.regexp_extract("line", pattern, 4).cast("long")).alias("ts"),
+        F.regexp_extract("line", pattern, 3).cast("double").alias("value"),
+    )
+    stored = series_jobs.series_current(spark, folder).filter(~F.isnan("value")).select("measurement", "key", "ts", "value")
+    assert_same_rows([tuple(r) for r in parsed.collect()], [tuple(r) for r in stored.collect()], rel=0, abs_=0)
+
+
+def test_generated_wave_stream_stores_the_closed_batch_sums(spark):
+    from eventflow.plans import signals as signal_jobs
+    from eventflow.plans import streams
+    from tests.compare import assert_same_rows
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    got = streams.wave_sums_stream(spark, folder)
+    latest = signal_jobs.sawtooth_series(spark, folder).agg(F.max("ts")).first()[0]
+    window_end = F.timestamp_micros(F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(4_000_000)) + 4_000_000)
+    expected = signal_jobs.wave_sums(spark, folder).filter(window_end <= F.lit(latest))
+    assert got.count() > 0
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()], rel=1e-9, abs_=1e-9)
