@@ -19,7 +19,12 @@ sys.path.insert(0, str(REPO))
 
 
 def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    """Folder of one table set (sf0.001, sf0.01, sf0.1, odd); a test whose
+    set is not there is skipped."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables under TEST_DATA_DIR")
+    return folder
 
 
 @pytest.fixture(scope="session")
