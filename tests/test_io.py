@@ -48,3 +48,14 @@ def test_publish_stream_records_a_topic_that_reads_back(spark, scratch):
         rel=0,
         abs_=0,
     )
+
+
+def test_command_line_writes_a_job(spark, scratch):
+    from eventflow.__main__ import main
+    from eventflow.jobs import all_jobs
+
+    assert "popular_places" in all_jobs() and "store_wave_sums" not in all_jobs()
+    folder = data_dir("sf0.001")
+    main(["popular_places", folder, f"{scratch}/out"])
+    written = spark.read.parquet(f"{scratch}/out")
+    assert sorted(written.collect()) == sorted(rides.popular_places(spark, folder).collect())
