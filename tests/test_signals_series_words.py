@@ -209,3 +209,22 @@ def test_generated_wave_stream_stores_the_closed_batch_sums(spark):
     expected = signal_jobs.wave_sums(spark, folder).filter(window_end <= F.lit(latest))
     assert got.count() > 0
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()], rel=1e-9, abs_=1e-9)
+
+
+def test_word_windows_are_half_open(spark):
+    base = dt.datetime(2026, 1, 1, tzinfo=UTC)
+    lines = spark.createDataFrame(
+        [(base, "Word"), (base + dt.timedelta(seconds=9.999), "word WORD"), (base + dt.timedelta(seconds=10), "word")],
+        "arrival_time timestamp, value string",
+    )
+    got = {(r["word"], int(r["window_end"].timestamp() - base.timestamp())): r["cnt"]
+           for r in words.count_words(words.line_tokens(lines)).collect()}
+    assert got == {("word", 10): 3, ("word", 20): 1}
+
+
+def test_window_completeness_counts_gaps_and_repeats(spark):
+    # Made-up points: one producer, a 100 ms slot missing and one point sent twice.
+    values = [f"({ms},0.5)" for ms in range(0, 4000, 100) if ms != 300] + ["(500,0.5)"]
+    pts = decode_point_messages(records(spark, values))
+    row = signals.window_completeness(pts).first()
+    assert (row["points"], row["distinct_ts"], row["missing"], row["repeats"]) == (40, 39, 1, 1)
