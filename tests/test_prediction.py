@@ -79,3 +79,18 @@ def test_block_length_shrinks_for_a_busy_cell(spark):
     assert prediction.choose_block_seconds(df, 1.0, target_rows=1000) == 1200
     small = prediction.predict_online(df.union(events(spark, [(9999, True, 3599, 2.0, None)])), block_seconds=60)
     assert small.first()["predicted_minutes"] == 4
+
+
+def test_a_hot_cell_is_cut_into_bounded_blocks(spark):
+    # Made-up trips: cell 7 holds a third of all rows, all within one hour.
+    hot = [(i, i % 4 == 0, i % 3600, 1.0 + i % 3, (None if i % 4 == 0 else 5.0)) for i in range(1, 6001)]
+    df = events(spark, hot)
+    cold = df.withColumn("dropoff_cell", F.col("ride_id") % 1000 + 100).withColumn("ride_id", F.col("ride_id") + 10**6)
+    both = df.unionByName(cold).unionByName(cold.withColumn("ride_id", F.col("ride_id") + 10**6))
+    target = 1000
+    seconds = prediction.choose_block_seconds(both, 1.0, target_rows=target)
+    blocks = both.groupBy("dropoff_cell", "bucket", F.floor(F.unix_seconds("event_time") / seconds)).count()
+    assert blocks.agg(F.max("count")).first()[0] <= 2 * target
+    whole = prediction.predict_online(both, block_seconds=10**9).select("ride_id", "predicted_minutes")
+    split = prediction.predict_online(both, block_seconds=seconds).select("ride_id", "predicted_minutes")
+    assert sorted(whole.collect()) == sorted(split.collect())
