@@ -199,3 +199,12 @@ def test_one_pass_ingest_writes_events_and_quarantine(spark, scratch):
         [tuple(r) for r in rejected.collect()], [tuple(r) for r in ride_source.ride_quarantine(log).collect()], rel=0, abs_=0
     )
     assert events.count() + rejected.count() == log.count()
+
+
+def test_late_audit_does_not_depend_on_the_block_size(spark):
+    from eventflow.operators import audits
+    from tests.conftest import data_dir
+
+    events = ride_source.ride_events(spark.read.parquet(f"{data_dir('odd')}/ride_log.parquet"))
+    results = [sorted(audits.late_events(events, block_rows=b).collect()) for b in (1, 7, 1 << 20)]
+    assert results[0] and results[0] == results[1] == results[2]
