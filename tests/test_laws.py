@@ -34,3 +34,18 @@ def test_word_counts_total_the_tokens(spark):
     tokens = text.line_tokens(spark, folder).count()
     assert total(text.word_count(spark, folder), "cnt") == tokens
     assert total(text.word_totals(spark, folder), "cnt") == tokens
+
+
+def test_one_prediction_per_start(spark):
+    folder = data_dir("odd")
+    starts = rides.ride_cleansing(spark, folder).filter(F.col("is_start")).count()
+    assert rides.travel_time_prediction(spark, folder).count() == starts
+    assert rides.travel_time_offline_predict(spark, folder).count() == starts
+    assert total(rides.travel_time_prediction_error(spark, folder), "starts") == starts
+
+
+def test_every_start_has_a_route_beginning_at_step_zero(spark):
+    folder = data_dir("sf0.001")
+    starts = rides.ride_cleansing(spark, folder).filter(F.col("is_start")).count()
+    routes = rides.trip_route_cells(spark, folder)
+    assert routes.filter(F.col("step") == 0).count() == starts
