@@ -15,6 +15,7 @@ from eventflow.llm.packing import pack
 from eventflow.llm.repeats import remove_repeats
 from eventflow.llm.token_counts import count_tokens
 from eventflow.llm.url_rules import judge_urls
+from eventflow.llm.vectors import near_vectors
 from eventflow.session import new_work_dir
 
 
@@ -81,3 +82,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of each document, and whether it exceeds a window of 2048."""
     counts = count_tokens(_table(spark, folder, "documents"), f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
     return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more."""
+    return near_vectors(_table(spark, folder, "embeddings"))
