@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from eventflow.llm.archives import read_archives, write_archives
 from eventflow.llm.contamination import find_contamination
+from eventflow.llm.labelled import held_out
 from eventflow.llm.near_duplicates import near_duplicates
 from eventflow.llm.packing import pack
+from eventflow.llm.quality import fit_quality, score_quality
 from eventflow.llm.repeats import remove_repeats
 from eventflow.llm.token_counts import count_tokens
+from eventflow.llm.toxicity import score_toxicity
 from eventflow.llm.url_rules import judge_urls
 from eventflow.llm.vectors import near_vectors
 from eventflow.session import new_work_dir
@@ -87,3 +90,18 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.9 or more."""
     return near_vectors(_table(spark, folder, "embeddings"))
+
+
+def _scored(scores: DataFrame, least: float) -> DataFrame:
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document; from 0.3 on it counts as good."""
+    docs = _table(spark, folder, "documents")
+    return _scored(score_quality(docs, fit_quality(docs, _table(spark, folder, "labels"))), 0.3)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document; from 0.5 on it counts as toxic."""
+    return _scored(score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels")), 0.5)
