@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +18,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     It is taken from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint
-    directory). Jobs never fall back to a machine-local folder: on a cluster
-    such a folder would vanish with the executor that wrote it.
+    directory). Where neither is set, a session that runs on this machine alone
+    gets a fresh temporary folder; on a cluster such a folder would vanish with
+    the machine, so jobs refuse to run.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        folder = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(folder)
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
