@@ -22,7 +22,7 @@ from eventflow.llm.components import components, stored
 MOST_CELLS, SAMPLED = 1024, 16
 
 #: Vectors in a cell to aim at, and on either side of a matrix product.
-CELL, BLOCK = 1024, 2048
+CELL, BLOCK = 4096, 4096
 
 
 def _matrix(column: pa.Array, size: int) -> np.ndarray:
