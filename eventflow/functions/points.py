@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventflow.functions.ridelines import DECIMAL_PATTERN, INTEGER_PATTERN
+from eventflow.functions.ridelines import INTEGER_PATTERN
 
 # Largest epoch-millisecond value a Spark timestamp (microseconds) can hold.
 MAX_TIMESTAMP_MILLIS = 9223372036854775
 
+# A decimal number, with or without an exponent.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
 
 def parse_point(text: Column) -> Column:
     """Decode ``(millis,value)`` into a struct ``(ts, value)``, null when it
@@ -32,8 +35,8 @@ def parse_point(text: Column) -> Column:
         & (comma >= 3)
         & ms_text.rlike(INTEGER_PATTERN)
         & ms.isNotNull()
-        & (F.abs(ms) <= F.lit(MAX_TIMESTAMP_MILLIS))
-        & (value_text.rlike(DECIMAL_PATTERN) | (value_text == "NaN"))
+        & ms.between(-MAX_TIMESTAMP_MILLIS, MAX_TIMESTAMP_MILLIS)
+        & (value_text.rlike(NUMBER_PATTERN) | (value_text == "NaN"))
     )
     return F.when(
         F.coalesce(ok, F.lit(False)),

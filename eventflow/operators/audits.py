@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.operators.scans import running_max_before
@@ -17,36 +19,34 @@ def event_repeats(events_with_lines: DataFrame) -> DataFrame:
     """Events ``(ride_id, is_start)`` carried by more than one line, with the
     number of lines and of distinct line texts. Needs the ``value`` column.
 
-    Copies are counted on the identities alone (partially aggregated, no
-    text shuffled); only the lines of repeated identities - a small share of
-    a log - are then joined back and their texts de-duplicated."""
+    One scan: lines are counted by identity and checksum, then by identity."""
     ids = ["ride_id", "is_start"]
-    copies = (
-        events_with_lines.groupBy(*ids).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
-    )
-    repeated = events_with_lines.select(*ids, "value").join(copies.select(*ids), on=ids, how="left_semi")
-    variants = repeated.groupBy(*ids).agg(F.count_distinct("value").alias("variants"))
-    return copies.join(variants, on=ids).select(*ids, "copies", "variants")
+    texts = events_with_lines.groupBy(*ids, F.sha2("value", 256).alias("text")).agg(F.count("*").alias("n"))
+    return texts.groupBy(*ids).agg(F.sum("n").alias("copies"), F.count("*").alias("variants")).filter("copies > 1")
 
 
 def ride_pairs(events: DataFrame) -> DataFrame:
     """Per ride: START and END counts, whether all events agree on the ride
     facts (NaN equal to NaN), and whether both events are present.
 
-    Agreement is ``min(facts) = max(facts)`` over a struct, which Spark
-    aggregates partially before the shuffle (no per-ride collect)."""
-    facts = F.struct(*[F.col(c) for c in RIDE_FACTS])
+    Each fact's smallest and largest value are kept as columns of their own, so
+    that Spark can hash instead of sorting all events."""
+    ends = [f(c).alias(f"{f.__name__}_{c}") for c in RIDE_FACTS for f in (F.min, F.max)]
+    # A fact that only some of a ride's events have is a disagreement too.
+    known = [F.count(c).alias(f"known_{c}") for c in RIDE_FACTS]
     pairs = events.groupBy("ride_id").agg(
         F.count(F.when(F.col("is_start"), F.lit(1))).alias("start_events"),
         F.count(F.when(~F.col("is_start"), F.lit(1))).alias("end_events"),
-        F.min(facts).alias("_lo"),
-        F.max(facts).alias("_hi"),
+        *ends,
+        *known,
     )
+    total = F.col("start_events") + F.col("end_events")
+    same = [F.col(f"min_{c}").eqNullSafe(F.col(f"max_{c}")) & F.col(f"known_{c}").isin(F.lit(0), total) for c in RIDE_FACTS]
     return pairs.select(
         "ride_id",
         "start_events",
         "end_events",
-        (F.col("_lo") == F.col("_hi")).alias("agree"),
+        reduce(Column.__and__, same).alias("agree"),
         ((F.col("start_events") >= 1) & (F.col("end_events") >= 1)).alias("complete"),
     )
 

@@ -31,25 +31,17 @@ def current_points(writes: DataFrame) -> DataFrame:
 def overwrite_audit(writes: DataFrame) -> DataFrame:
     """Points written more than once: writes, distinct values, first and last write.
 
-    Writes are counted per point first (partially aggregated); only the
-    writes of points written more than once are joined back to count their
-    distinct values."""
-    valued = writes.filter(F.col("value").isNotNull())
+    One scan: writes are counted by point and value, then by point."""
     keys = list(POINT_KEY)
-    counted = (
-        valued.groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("writes"),
-            F.min("written_at").alias("first_written"),
-            F.max("written_at").alias("last_written"),
-        )
-        .filter(F.col("writes") > 1)
-    )
-    rewritten = valued.select(*keys, "value").join(counted.select(*keys), on=keys, how="left_semi")
-    distinct = rewritten.groupBy(*keys).agg(F.count_distinct("value").alias("distinct_values"))
-    return counted.join(distinct, on=keys).select(
-        *keys, "writes", "distinct_values", "first_written", "last_written"
+    values = writes.filter(F.col("value").isNotNull()).groupBy(*keys, "value").agg(
+        F.count("*").alias("n"), F.min("written_at").alias("first"), F.max("written_at").alias("last")
     )
+    return values.groupBy(*keys).agg(
+        F.sum("n").alias("writes"),
+        F.count("*").alias("distinct_values"),
+        F.min("first").alias("first_written"),
+        F.max("last").alias("last_written"),
+    ).filter("writes > 1")
 
 
 def tumbling_sums(points: DataFrame, size: str = "4 seconds", time_col: str = "ts") -> DataFrame:
@@ -168,11 +160,11 @@ def dashboard_data(writes: DataFrame, panels: DataFrame) -> DataFrame:
     spark = writes.sparkSession
     defs = panels.select("panel_id", "measurement", "tag_key", "agg", "interval_s", "lookback_s")
     p = F.broadcast(defs)
-    valued = writes.filter(F.col("value").isNotNull())
-    matches = (valued["measurement"] == p["measurement"]) & (p["tag_key"].isNull() | (valued["key"] == p["tag_key"]))
+    latest = latest_times(writes, ["measurement", "key"])
+    matches = (latest["measurement"] == p["measurement"]) & (p["tag_key"].isNull() | (latest["key"] == p["tag_key"]))
     nows = {
         r["panel_id"]: r["now"]
-        for r in valued.join(p, on=matches).groupBy("panel_id").agg(F.unix_micros(F.max("ts")).alias("now")).collect()
+        for r in latest.join(p, on=matches).groupBy("panel_id").agg(F.unix_micros(F.max("now")).alias("now")).collect()
     }
     rows = [r.asDict() for r in defs.collect() if r["panel_id"] in nows]
     if not rows:

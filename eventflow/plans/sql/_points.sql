@@ -17,5 +17,5 @@ points AS (
   FROM point_parts
   WHERE regexp_full_match(ms_text, '[+-]?[0-9]+') AND try_cast(ms_text AS BIGINT) IS NOT NULL
     AND abs(try_cast(ms_text AS BIGINT)) <= 9223372036854775
-    AND regexp_full_match(v_text, 'NaN|[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+    AND regexp_full_match(v_text, 'NaN|[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
 )

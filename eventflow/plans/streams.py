@@ -38,7 +38,7 @@ TEXT_SCHEMA = "arrival_time timestamp, value string"
 
 
 def _run() -> Run:
-    return Run(until_caught_up=True, max_files_per_trigger=1)
+    return Run(until_caught_up=True)
 
 
 def _lines(spark: SparkSession, folder: str, run: Run) -> DataFrame:
@@ -130,7 +130,7 @@ def wave_sums_stream(spark: SparkSession, folder: str) -> DataFrame:
     if n == 0:
         return spark.createDataFrame([], "key string, ts timestamp, value double")
     points = signal_streams.sawtooth_stream(spark, t0_ms, n)
-    signal_streams.store_waves(points, f"{work}/store", f"{work}/checkpoint", Run(until_caught_up=True))
+    signal_streams.store_waves(points, f"{work}/store", f"{work}/checkpoint", Run(until_caught_up=True), signal_streams.ORDERED)
     return _summed(spark, f"{work}/store")
 
 
@@ -139,5 +139,6 @@ def wave_sums_from_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "wave-sums-topic")
     run = _run()
     points = signal_streams.decoded_point_stream(_topic(spark, folder, "point_topic", run))
-    signal_streams.store_waves(points, f"{work}/store", f"{work}/checkpoint", run)
+    # All recorded messages are one micro-batch, so no producer lags behind.
+    signal_streams.store_waves(points, f"{work}/store", f"{work}/checkpoint", run, signal_streams.ORDERED)
     return _summed(spark, f"{work}/store")

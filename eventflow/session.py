@@ -42,28 +42,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<folder>/<name>.parquet``, spread over the
-    cluster's cores (see :func:`spread`)."""
-    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+    """Read one Parquet table ``<folder>/<name>.parquet``.
 
-
-# Scans with at most this many partitions count as "a few files".
-FEW_PARTITIONS = 64
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Deal a scan of a few large files round-robin over the cluster's cores.
-
-    A table stored as a few large unsplittable files (one row group, one gzip
-    log) scans in a few tasks, and everything before the first shuffle -
-    parsing, cell assignment, route walks - would run in those tasks only.
-    A scan with more partitions than that is already parallel and is left
-    as it is, so large tables never pay for an extra shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    partitions = df.rdd.getNumPartitions()
-    if partitions >= cores or partitions > FEW_PARTITIONS:
-        return df
-    return df.repartition(cores)
+    A table stored as a few files that can't be split is scanned by as few tasks.
+    Set ``spark.eventflow.readPartitions`` to deal the rows of every table read
+    over that many partitions first."""
+    table = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    partitions = spark.conf.get("spark.eventflow.readPartitions", None)
+    return table.repartition(int(partitions)) if partitions else table
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -79,6 +65,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly under a folder, if it exists."""
+    fs, hpath = _fs_path(spark, path)
+    return [str(s.getPath()) for s in fs.listStatus(hpath) if s.isDirectory()] if fs.exists(hpath) else []
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, hpath = _fs_path(spark, path)
+    fs.create(hpath, True).close()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())

@@ -8,7 +8,7 @@ an existing table of that shape with ``spark.read.parquet``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow.functions.ridelines import RIDE_EVENT_COLUMNS, parse_ride_text
@@ -17,31 +17,38 @@ LOG_LINE_SCHEMA = "file_name string, line_no bigint, value string"
 EVENT_COLUMNS = ("file_name", "line_no") + RIDE_EVENT_COLUMNS
 
 
+def scanned_lines(texts: DataFrame) -> DataFrame:
+    """The lines of a text source with the file and split that each was read from."""
+    return texts.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        "value",
+    )
+
+
 def number_lines(lines: DataFrame) -> DataFrame:
-    """``(file_name, value)`` in scan order -> ``(file_name, line_no, value)``.
-
-    An unsplittable (gzipped) file is read by one task, line after line, so
-    its lines get consecutive scan ids; a line's number is its id minus the
-    file's first id, plus one. The first ids are a per-file aggregate joined
-    back, so no task has to hold or sort a whole file - adaptive execution
-    broadcasts the small per-file table or splits a skewed file in the join."""
-    ordered = lines.select("file_name", F.monotonically_increasing_id().alias("_pos"), "value")
-    firsts = ordered.groupBy("file_name").agg(F.min("_pos").alias("_first"))
-    numbered = ordered.join(firsts, on="file_name")
+    """:func:`scanned_lines` in scan order -> ``(file_name, line_no, value)``.
+
+    A split is read by one task, line after line, so its lines get consecutive
+    scan ids. A line's number is its place in its split, plus the lines of the
+    file's earlier splits. Only one row per split is joined back, so no task has
+    to hold or sort a whole file."""
+    split = ["file_path", "block_start"]
+    ordered = lines.select(*split, "file_name", F.monotonically_increasing_id().alias("_pos"), "value")
+    sizes = ordered.groupBy(*split).agg(F.min("_pos").alias("_first"), F.count("*").alias("_n"))
+    earlier = F.sum("_n").over(Window.partitionBy("file_path").orderBy("block_start")) - F.col("_n")
+    numbered = ordered.join(sizes.withColumn("_earlier", earlier), on=split)
     return numbered.select(
-        "file_name", (F.col("_pos") - F.col("_first") + F.lit(1)).cast("bigint").alias("line_no"), "value"
+        "file_name", (F.col("_pos") - F.col("_first") + F.col("_earlier") + 1).cast("bigint").alias("line_no"), "value"
     )
 
 
 def read_ride_log_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw ride log text files into ``(file_name, line_no, value)``.
-
-    Gzipped logs cannot be split, so each file is read by one task in line
-    order; the line number is the row's rank within its file by the scan's
-    monotonically increasing id. Keep files in an unsplittable codec (gzip)
-    or small enough for one split, so that this order is the file's order.
-    """
-    return number_lines(spark.read.text(path).select(F.col("_metadata.file_name").alias("file_name"), "value"))
+    """Read raw ride log text files, gzipped or plain, into ``(file_name,
+    line_no, value)``. Files of the same name in different folders are numbered
+    apart."""
+    return number_lines(scanned_lines(spark.read.text(path)))
 
 
 def parse_ride_log(lines: DataFrame) -> DataFrame:

@@ -7,11 +7,13 @@ replaces it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.operators.series import current_points
-from eventflow.session import path_exists, remove_own_folder
+from eventflow.session import child_folders, path_exists, remove_own_folder, touch
 
 
 def _escape(c: F.Column, chars: str) -> F.Column:
@@ -40,10 +42,7 @@ def line_protocol(points: DataFrame) -> DataFrame:
 
 # Partition columns of the stored table.
 PARTITIONS = ("measurement", "date", "hour")
-
-
-def _with_partitions(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("date", F.to_date("ts")).withColumn("hour", F.hour("ts"))
+STORED = "measurement string, key string, ts timestamp, value double, written_at timestamp"
 
 
 def write_points(
@@ -54,47 +53,43 @@ def write_points(
 
     The table is partitioned by measurement and date, and by hour within a
     date. Only the hours the new points touch are rewritten: their stored
-    rows and the new rows are resolved (newest write wins) into a staging
+    rows and the new rows are resolved (newest write wins) into a fresh staging
     folder, which then replaces those partitions. Repeating a write - a
-    retried micro-batch - changes nothing."""
+    retried micro-batch - changes nothing. Staged rows of a write that stopped
+    while it replaced partitions are merged in by the next one."""
     spark = points.sparkSession
-    # Each writer (tag) and batch stages into its own folder, so concurrent
-    # writers of different measurements never share one.
-    staging = f"{path.rstrip('/')}_staging/{tag}-{batch_id if batch_id is not None else 0}"
-    # A complete staging folder means an earlier attempt of this batch merged
-    # already and may have failed while replacing partitions: replay that
-    # merge instead of merging again with a half-replaced table.
-    if not path_exists(spark, f"{staging}/_SUCCESS"):
-        rows = points
-        if measurement is not None:
-            rows = rows.withColumn("measurement", F.lit(measurement))
-        if "written_at" not in rows.columns:
-            rows = rows.withColumn("written_at", F.current_timestamp())
-        rows = current_points(rows.select("measurement", "key", "ts", "value", "written_at"))
-        rows = _with_partitions(rows)
-        if path_exists(spark, path):
-            # The touched (measurement, date, hour) partitions - a few per
-            # measurement and hour of the batch - select the stored rows to
-            # merge with; the semi join prunes the other partitions.
-            touched = rows.select(*PARTITIONS).distinct()
-            old = spark.read.parquet(path).join(F.broadcast(touched), on=list(PARTITIONS), how="left_semi")
-            merged = _with_partitions(
-                current_points(
-                    old.select("measurement", "key", "ts", "value", "written_at").unionByName(
-                        rows.select("measurement", "key", "ts", "value", "written_at")
-                    )
-                )
-            )
-        else:
-            merged = rows
-        merged.write.mode("overwrite").parquet(staging)
+    columns = ["measurement", "key", "ts", "value", "written_at"]
+    rows = points
+    if measurement is not None:
+        rows = rows.withColumn("measurement", F.lit(measurement))
+    if "written_at" not in rows.columns:
+        rows = rows.withColumn("written_at", F.current_timestamp())
+    rows = rows.select(columns)
+    parent = f"{path.rstrip('/')}_staging"
+    unfinished = [f for f in child_folders(spark, parent) if path_exists(spark, f"{f}/_SUCCESS") and not path_exists(spark, f"{f}/_MERGED")]
+    for folder in unfinished:
+        rows = rows.unionByName(spark.read.schema(STORED).parquet(folder).select(columns))
+    rows = current_points(rows).withColumn("date", F.to_date("ts")).withColumn("hour", F.hour("ts"))
+    if path_exists(spark, path):
+        # The days that the rows span reach the scan as literals; the join then
+        # picks the hours.
+        first, last = rows.agg(F.min("date"), F.max("date")).first()
+        old = spark.read.schema(f"{STORED}, date date, hour int").parquet(path).filter(F.col("date").between(F.lit(first), F.lit(last)))
+        if measurement is not None and not unfinished:
+            old = old.filter(F.col("measurement") == measurement)
+        old = old.join(rows.select(*PARTITIONS).distinct(), on=list(PARTITIONS), how="left_semi")
+        rows = current_points(old.select(columns).unionByName(rows.select(columns))).withColumn("date", F.to_date("ts")).withColumn("hour", F.hour("ts"))
+    staging = f"{parent}/{tag}-{batch_id if batch_id is not None else 0}-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(staging)
     (
-        spark.read.parquet(staging)
+        spark.read.schema(f"{STORED}, date date, hour int").parquet(staging)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS)
         .parquet(path)
     )
+    for folder in unfinished:
+        touch(spark, f"{folder}/_MERGED")
     remove_own_folder(spark, staging)
 
 
@@ -102,5 +97,5 @@ def read_points(spark, path: str) -> DataFrame:
     """The stored points ``(measurement, key, ts, value, written_at)``; empty
     when nothing has been stored yet."""
     if not path_exists(spark, path):
-        return spark.createDataFrame([], "measurement string, key string, ts timestamp, value double, written_at timestamp")
-    return spark.read.parquet(path).select("measurement", "key", "ts", "value", "written_at")
+        return spark.createDataFrame([], STORED)
+    return spark.read.schema(f"{STORED}, date date, hour int").parquet(path).select("measurement", "key", "ts", "value", "written_at")

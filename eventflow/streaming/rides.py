@@ -40,7 +40,7 @@ def land_ride_logs(
     reader = spark.readStream.format("text")
     if run.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", run.max_files_per_trigger)
-    raw = reader.load(text_path).select(F.col("_metadata.file_name").alias("file_name"), "value")
+    raw = ride_source.scanned_lines(reader.load(text_path))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(ride_source.number_lines(batch), table_path, batch_id)

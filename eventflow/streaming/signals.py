@@ -11,8 +11,9 @@ from eventflow.sources.timeseries import write_points
 from eventflow.sources.topics import parse_point_messages
 from eventflow.streaming.common import Run, bounded_watermark, finish, ordered_watermark, start
 
-# The sawtooth arrives in time order, so the watermark follows each point.
-ORDERED = "0 seconds"
+# How long sums wait for points of producers that lag behind the others. With
+# ORDERED the watermark follows each point, for a single producer in time order.
+DISORDER, ORDERED = "60 seconds", "0 seconds"
 RAW_MEASUREMENT = "sensors"
 SUMMED_MEASUREMENT = "sensors-summed"
 
@@ -36,7 +37,7 @@ def store_waves(
     store: str,
     checkpoint_dir: str,
     run: Run = Run(),
-    delay: str = ORDERED,
+    delay: str = DISORDER,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Store the keyed sawtooth and sine as ``sensors`` and their 4-second
     sums, as each window closes, as ``sensors-summed``: two queries over the

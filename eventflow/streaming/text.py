@@ -3,35 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.operators import words
-from eventflow.streaming.common import Run, finish, latest_per_key, read_batches, start, write_batch
+from eventflow.streaming.common import Run, finish, read_batches, start, write_batch
 
-# Arrival times are processing times and so arrive in order; one window of
-# slack covers lines that reach the job slightly out of order.
-ARRIVAL_SLACK = "10 seconds"
 
-
-def word_count_stream(
-    lines: DataFrame, out_dir: str, checkpoint: str, run: Run = Run(), slack: str = ARRIVAL_SLACK
-) -> StreamingQuery:
+def word_count_stream(lines: DataFrame, out_dir: str, checkpoint: str, run: Run = Run()) -> StreamingQuery:
     """Per-window word counts, updated as lines arrive.
 
-    Each micro-batch emits the current count of every (word, window) it
-    changed (update mode) and stores it under its batch id; the newest stored
-    count per (word, window) is the answer (:func:`read_word_counts`). Window
-    state is dropped once the watermark passes the window's end."""
-    counted = words.count_words(words.line_tokens(lines.withWatermark("arrival_time", slack)))
+    Each micro-batch stores the counts of its own lines under its batch id, so
+    that a replay writes the same rows again; their sum is the answer
+    (:func:`read_word_counts`). No state is kept and no window is ever closed, so
+    lines count whenever and in whatever files they arrive."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_dir, batch_id)
+        write_batch(words.count_words(words.line_tokens(batch)), out_dir, batch_id)
 
-    writer = counted.writeStream.outputMode("update").foreachBatch(write)
-    return finish(start(writer, checkpoint, run), run)
+    return finish(start(lines.writeStream.foreachBatch(write), checkpoint, run), run)
 
 
 def read_word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest count per (word, window_end)."""
     batches = read_batches(spark, out_dir, "word string, window_end timestamp, cnt long")
-    return latest_per_key(batches, ["word", "window_end"], ["cnt"])
+    return batches.groupBy("word", "window_end").agg(F.sum("cnt").alias("cnt"))

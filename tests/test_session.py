@@ -1,21 +1,19 @@
-"""Session helpers: spreading small scans, stream paths and the shared folder."""
+"""Session helpers: reading tables, stream paths and the shared folder."""
 
 from __future__ import annotations
 
-from eventflow.session import FEW_PARTITIONS, read_table, shared_dir, spread, table_stream_path
+from eventflow.session import read_table, shared_dir, table_stream_path
 from tests.conftest import data_dir
 
 
-def test_a_single_split_scan_is_spread_over_the_cores(spark):
-    cores = spark.sparkContext.defaultParallelism
+def test_tables_are_dealt_over_partitions_only_if_asked(spark):
     scan = spark.read.parquet(f"{data_dir('sf0.001')}/ride_log.parquet")
-    assert scan.rdd.getNumPartitions() < cores
-    assert read_table(spark, data_dir("sf0.001"), "ride_log").rdd.getNumPartitions() == cores
-
-
-def test_a_parallel_scan_is_left_alone(spark):
-    many = spark.range(0, 1000, numPartitions=FEW_PARTITIONS + 1)
-    assert spread(many).rdd.getNumPartitions() == FEW_PARTITIONS + 1
+    assert read_table(spark, data_dir("sf0.001"), "ride_log").rdd.getNumPartitions() == scan.rdd.getNumPartitions()
+    spark.conf.set("spark.eventflow.readPartitions", "5")
+    try:
+        assert read_table(spark, data_dir("sf0.001"), "ride_log").rdd.getNumPartitions() == 5
+    finally:
+        spark.conf.unset("spark.eventflow.readPartitions")
 
 
 def test_stream_path_of_a_single_file_table_is_a_glob(spark, scratch):
