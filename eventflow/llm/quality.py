@@ -22,11 +22,12 @@ from eventflow.llm.packed import ASCII_SPACE, Stretches, packed, slices, words
 #: Labelled documents to compare with, latent dimensions, and voters.
 LABELLED, DIMENSIONS, VOTERS = 4000, 48, 15
 
-# Kinds of characters: lower case, upper case, digits, each other ASCII
-# character, and bytes beyond ASCII, which count as lower case.
+# Kinds of characters: lower case, upper case, digits, line ends, other control
+# characters, and each other ASCII character. Bytes beyond ASCII count as lower case.
 _KINDS = np.zeros(256, np.int64)
-_KINDS[[b for b in range(128) if not chr(b).isalpha()]] = [2 if chr(b).isdigit() else 3 + b for b in range(128) if not chr(b).isalpha()]
-_KINDS[65:91] = 1
+for _b in range(128):
+    _c = chr(_b)
+    _KINDS[_b] = 0 if _c.islower() else 1 if _c.isupper() else 2 if _c.isdigit() else 3 if _c == "\n" else 4 if not _c.isprintable() else 5 + _b
 _KINDS = np.unique(_KINDS, return_inverse=True)[1]
 _N = int(_KINDS.max()) + 1
 
@@ -69,9 +70,9 @@ class Neighbours:
 
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray) -> Neighbours:
-        weights = np.log((1 + len(features)) / (1 + (features > 0).sum(0))) + 1
+        weights = (np.log((1 + len(features)) / (1 + np.count_nonzero(features, 0))) + 1).astype(np.float32)
         scaled = _unit(features * weights)
-        axes = np.linalg.eigh(scaled.T @ scaled)[1][:, -DIMENSIONS:]  # the right singular vectors
+        axes = np.linalg.eigh(scaled.T @ scaled)[1][:, -DIMENSIONS:].copy()  # the right singular vectors
         return cls(weights, axes, _unit(scaled @ axes), labels.astype(float))
 
     def score(self, features: np.ndarray) -> np.ndarray:
@@ -83,7 +84,7 @@ class Neighbours:
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
-    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
+    return x / np.sqrt(np.maximum(np.einsum("ij,ij->i", x, x), 1e-24))[:, None]
 
 
 def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,8 +99,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
     there are no labels."""
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     sample = labelled_sample(docs, labels, "quality", labelled).select("text", F.col("label").cast("int").alias("label"))
-    rows = sample.mapInArrow(_vectors, "features binary, label int").collect()  # 2 * labelled rows at most
-    return Neighbours.fit(np.array([np.frombuffer(r["features"], np.float32) for r in rows], float), np.array([r["label"] for r in rows])) if rows else None
+    rows = sample.mapInArrow(_vectors, "features binary, label int").toArrow()  # 2 * labelled rows at most
+    if not len(rows):
+        return None
+    features = np.frombuffer(packed(rows.column("features"))[0], np.float32).reshape(len(rows), FEATURES)
+    return Neighbours.fit(features, rows.column("label").to_numpy())
 
 
 def score_quality(docs: DataFrame, model: Neighbours | None, keep: Sequence[str] = ("doc_id",), text_column: str = "text") -> DataFrame:
