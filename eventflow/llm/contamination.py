@@ -82,4 +82,4 @@ def find_contamination(
     n_hit = F.aggregate("hits", F.lit(0), lambda n, r: n + r["last"] - r["first"])
     out = by_row.withColumn("hits", hits).withColumn("n_hit", n_hit)
     dirty = (F.col("n_hit") > 0) & (100 * F.col("n_hit").cast("long") >= percent * F.col("n_words").cast("long"))
-    return out.select(F.col("id").alias(id_column), "n_words", "hits", "n_hit", "items", dirty.alias("contaminated"), "row")
+    return out.select(F.col("id").alias(id_column), "n_words", "hits", "n_hit", "items", dirty.alias("contaminated"))
