@@ -80,9 +80,3 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     if schema is not None and not path_exists(spark, path):
         return spark.createDataFrame([], f"{schema}, batch int")
     return spark.read.option("basePath", path).parquet(f"{path.rstrip('/')}/batch=*")
-
-
-def latest_per_key(batches: DataFrame, keys: list[str], value_cols: list[str]) -> DataFrame:
-    """For update-mode outputs: the row of the latest batch per key."""
-    latest = F.max_by(F.struct(*[F.col(c) for c in value_cols]), F.col("batch"))
-    return batches.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
