@@ -59,13 +59,17 @@ def _anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarra
     return text[new], at[new], at[last], anchor[new]
 
 
-COLUMNS = "name long, letter long, text_key long, n_bytes int, first int, last int, anchor int"
+COLUMNS = "name long, letter long, text_key long, n_bytes int, first int, last int, anchor int, through int, n long"
 
 
 def _blocks(batch: pa.RecordBatch, data: np.ndarray, ends: np.ndarray, length: int, width: int, text, first, last, anchor, name) -> pa.RecordBatch:
     """Split runs of passages into blocks of ``width`` starts, counted back from
     the anchor. ``name`` hashes what a block's passages have in common, and
-    ``letter`` all that they cover."""
+    ``letter`` all that they cover.
+
+    A text that says the same over and over has equal blocks side by side. They
+    make one row: the first of them, their number ``n``, and the last start of
+    the last one, ``through``."""
     low, high = (anchor - last) // width, (anchor - first) // width
     n = high - low + 1
     row = np.repeat(np.arange(len(n)), n)
@@ -76,11 +80,16 @@ def _blocks(batch: pa.RecordBatch, data: np.ndarray, ends: np.ndarray, length: i
     before, after = np.maximum(ends[text], begin), np.minimum(ends[text + 1], end + length)
     name = mixed(name + Stretches(data).hashes(end, begin + length) + block.astype(np.uint64))
     letter = mixed(Stretches(data, 1).hashes(before, after) + (end - before).astype(np.uint64))
-    zero, rows = ends[text], pa.array(text)
-    places = [(x - zero).astype(np.int32) for x in (np.maximum(first, begin), np.minimum(last, end), anchor)]
+    first, last = np.maximum(first, begin), np.minimum(last, end)
+    new = np.ones(len(row), bool)
+    new[1:] = (name[1:] != name[:-1]) | (letter[1:] != letter[:-1]) | (text[1:] != text[:-1]) | (first[1:] != last[:-1] + 1)
+    at = np.flatnonzero(new)
+    n = np.diff(np.append(at, len(row)))
+    zero, rows = ends[text[at]], pa.array(text[at])
+    places = [(x - zero).astype(np.int32) for x in (first[at], last[at], anchor[at], last[at + n - 1])]
     return pa.RecordBatch.from_arrays(
-        [pa.array(name.view(np.int64)), pa.array(letter.view(np.int64)), batch.column("text_key").take(rows), batch.column("n_bytes").take(rows), *map(pa.array, places)],
-        ["name", "letter", "text_key", "n_bytes", "first", "last", "anchor"],
+        [pa.array(name[at].view(np.int64)), pa.array(letter[at].view(np.int64)), batch.column("text_key").take(rows), batch.column("n_bytes").take(rows), *map(pa.array, places), pa.array(n)],
+        ["name", "letter", "text_key", "n_bytes", "first", "last", "anchor", "through", "n"],
     )
 
 
@@ -101,13 +110,13 @@ def _transform(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _suffixes(length)(batches):
-            name, letter = shard.column("name").to_numpy(), shard.column("letter").to_numpy()
+            name, letter, n = (shard.column(c).to_numpy() for c in ("name", "letter", "n"))
             order = np.lexsort((letter, name))
-            name, letter = name[order], letter[order]
+            name, letter, n = name[order], letter[order], n[order]
             new = np.ones(len(name), bool)
             new[1:] = (name[1:] != name[:-1]) | (letter[1:] != letter[:-1])
             at = np.flatnonzero(new)
-            yield pa.RecordBatch.from_arrays([pa.array(name[at]), pa.array(letter[at]), pa.array(np.diff(np.append(at, len(name))))], ["name", "letter", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(name[at]), pa.array(letter[at]), pa.array(np.add.reduceat(n, at))], ["name", "letter", "n"])
 
     return run
 
@@ -150,7 +159,7 @@ def _cut(length: int):
 
 
 KEY = ["text_key", "n_bytes"]
-RUN = [*KEY, "first", "last"]
+RUN = [*KEY, "first", "through"]
 
 
 def _merge(shards: DataFrame, suffixes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -159,13 +168,13 @@ def _merge(shards: DataFrame, suffixes: DataFrame) -> tuple[DataFrame, DataFrame
     shared = shards.groupBy("name").agg(F.sum("n").alias("n"), (F.min("letter") != F.max("letter")).alias("splits")).filter("n > 1")
     met = stored(suffixes.join(stored(shared.select("name", "splits"), "shared-prefixes"), "name"), "interleave")
     split = met.filter("splits")
-    kinds = stored(split.groupBy("name", "letter").agg(F.count("*").alias("n"), F.min(F.struct(*RUN, "anchor")).alias("one")), "kinds")
+    kinds = stored(split.groupBy("name", "letter").agg(F.sum("n").alias("n"), F.min(F.struct(*KEY, "first", "last", "anchor")).alias("one")), "kinds")
     whole = split.join(kinds.filter("n > 1").select("name", "letter"), ["name", "letter"])
     return met.filter("not splits").select(RUN).unionByName(whole.select(RUN)), kinds.select("name", "one.*")
 
 
 def _repeated_starts(texts: DataFrame, length: int) -> DataFrame:
-    """``(text_key, n_bytes, first, last)``: runs of starts of the passages that
+    """``(text_key, n_bytes, first, through)``: runs of starts of the passages that
     occur elsewhere too."""
     suffixes = texts.mapInArrow(_suffixes(length), COLUMNS)
     repeated, still_open = _merge(texts.mapInArrow(_transform(length), "name long, letter long, n long"), suffixes)
@@ -173,7 +182,7 @@ def _repeated_starts(texts: DataFrame, length: int) -> DataFrame:
         runs = still_open.groupBy(KEY).agg(F.collect_list(F.struct("name", "first", "last", "anchor")).alias("open"))
         texts = stored(texts.drop("open").join(runs, KEY), "open-texts")
         blocks = stored(texts.mapInArrow(_narrower(length, width), COLUMNS), "blocks")
-        more, still_open = _merge(blocks.withColumn("n", F.lit(1)), blocks)
+        more, still_open = _merge(blocks, blocks)
         repeated = repeated.unionByName(more)
     return repeated
 
@@ -190,7 +199,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_column: str = "doc_id"
         F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text")
     ).select("id", "text", F.xxhash64("text").alias("text_key"), F.octet_length("text").alias("n_bytes"))
     starts = _repeated_starts(docs.filter(F.col("n_bytes") >= length).drop("id"), length).distinct()
-    by_text = stored(starts.groupBy(KEY).agg(F.collect_list(F.struct("first", "last")).alias("starts")), "starts")
+    by_text = stored(starts.groupBy(KEY).agg(F.collect_list(F.struct("first", F.col("through").alias("last"))).alias("starts")), "starts")
     kind = docs.schema["id"].dataType.simpleString()
     out = docs.join(by_text, KEY, "left").mapInArrow(_cut(length), f"id {kind}, n_bytes int, spans array<struct<first: int, last: int>>, kept binary")
     return out.withColumnRenamed("id", id_column)

@@ -19,7 +19,8 @@ from tests.llm.rows import documents, odd_texts, prose
 
 
 def test_repeated_passages_are_cut_byte_for_byte(spark):
-    length, texts = 100, odd_texts()
+    length, again = 100, "so it is. "
+    texts = [*odd_texts(), (15, again * 40), (16, prose(7, 20) + " " + again * 90 + prose(8, 20)), (17, again[3:] * 30), (18, again * 9), (19, "xy" * 80 + prose(9, 9))]
     data = [(t or "").encode() for _, t in texts]
     seen = Counter(b[i : i + length] for b in data for i in range(len(b) - length + 1))
     expected = []
@@ -29,7 +30,7 @@ def test_repeated_passages_are_cut_byte_for_byte(spark):
             if seen[b[k : k + length]] > 1:
                 cut[k : k + length] = True
         expected.append((i, len(b), bytes(np.frombuffer(b, np.uint8)[~cut])))
-    got = remove_repeats(documents(spark), length).collect()
+    got = remove_repeats(documents(spark, texts), length).collect()
     assert Counter((r["doc_id"], r["n_bytes"], bytes(r["kept"])) for r in got) == Counter(expected)
     assert all(sum(s["last"] - s["first"] for s in r["spans"]) == r["n_bytes"] - len(r["kept"]) for r in got)
 
