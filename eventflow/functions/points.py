@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventflow.functions.ridelines import INTEGER_PATTERN
+from eventflow.functions.ridelines import INTEGER_PATTERN, NUMBER
 
 # Largest epoch-millisecond value a Spark timestamp (microseconds) can hold.
 MAX_TIMESTAMP_MILLIS = 9223372036854775
 
-# A decimal number, with or without an exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# A number, NaN or Infinity, each with an optional sign.
+VALUE_PATTERN = rf"^({NUMBER}|[+-]?(NaN|Infinity))\z"
 
 
 def parse_point(text: Column) -> Column:
@@ -21,7 +21,8 @@ def parse_point(text: Column) -> Column:
     With ``c`` the first comma and ``p`` the first ``)``, both must exist with
     ``c < p``. The characters from the second one up to ``c`` must be a
     decimal 64-bit integer (the first character is skipped, whatever it is);
-    the characters between ``c`` and ``p`` a decimal number or ``NaN``.
+    the characters between ``c`` and ``p`` a decimal number, ``NaN`` or
+    ``Infinity``, each with an optional sign.
     """
     comma = F.instr(text, ",")
     paren = F.instr(text, ")")
@@ -36,7 +37,7 @@ def parse_point(text: Column) -> Column:
         & ms_text.rlike(INTEGER_PATTERN)
         & ms.isNotNull()
         & ms.between(-MAX_TIMESTAMP_MILLIS, MAX_TIMESTAMP_MILLIS)
-        & (value_text.rlike(NUMBER_PATTERN) | (value_text == "NaN"))
+        & value_text.rlike(VALUE_PATTERN)
     )
     return F.when(
         F.coalesce(ok, F.lit(False)),

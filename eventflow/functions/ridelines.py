@@ -7,8 +7,8 @@ A line holds nine comma-separated fields, without header or quoting::
 
 Trailing commas are ignored. Times are ``yyyy-MM-dd HH:mm:ss`` UTC; on END
 lines the two times come in the order end, start. Coordinates are 32-bit
-floats in decimal form; an empty coordinate means 0.0, ``NaN`` is NaN, and
-only coordinates may carry surrounding white space.
+floats in decimal form, with or without exponent; an empty coordinate means
+0.0, ``NaN`` is NaN, and only coordinates may carry surrounding white space.
 
 Validation is strict and ordered: a rejected line gets the first rule it
 breaks as its ``reason``. Spark's own casts are lenient (they trim blanks and
@@ -26,9 +26,10 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Field patterns of a ride line (Java regex, \z = true end of input).
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
-# White space a coordinate may carry around it (the characters of Java's \s).
-BLANKS = " \t\n\x0b\f\r"
+# A decimal number, with or without an exponent.
+NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+# An empty field, or a number or NaN between white space.
+COORDINATE_PATTERN = rf"^(\s*(NaN|{NUMBER})\s*)?\z"
 
 # Rejection reasons, in the order the rules are checked.
 REASONS = ("field_count", "ride_id", "event_type", "time", "coordinate", "passenger_cnt")
@@ -47,18 +48,9 @@ RIDE_EVENT_COLUMNS = (
 )
 
 
-def _trimmed(text: Column) -> Column:
-    return F.btrim(text, F.lit(BLANKS))
-
-
-def _coord_ok(text: Column) -> Column:
-    trimmed = _trimmed(text)
-    return (text == "") | (trimmed == "NaN") | trimmed.rlike(DECIMAL_PATTERN)
-
-
 def _coord_value(text: Column) -> Column:
-    trimmed = _trimmed(text)
-    return F.when(text == "", F.lit(0.0).cast("float")).otherwise(trimmed.try_cast("float"))
+    # The cast itself ignores white space around a number.
+    return F.when(text == "", F.lit(0.0).cast("float")).otherwise(text.try_cast("float"))
 
 
 def parse_ride_text(df: DataFrame, text_col: str) -> DataFrame:
@@ -86,9 +78,12 @@ def parse_ride_text(df: DataFrame, text_col: str) -> DataFrame:
         F.try_to_timestamp(F.col("_f2"), F.lit(TIME_FORMAT)).alias("_t_this"),
         F.try_to_timestamp(F.col("_f3"), F.lit(TIME_FORMAT)).alias("_t_other"),
         (F.col("_f2").rlike(TIME_PATTERN) & F.col("_f3").rlike(TIME_PATTERN)).alias("_t_text_ok"),
-        (_coord_ok(F.col("_f4")) & _coord_ok(F.col("_f5")) & _coord_ok(F.col("_f6")) & _coord_ok(F.col("_f7"))).alias(
-            "_coords_ok"
-        ),
+        (
+            F.col("_f4").rlike(COORDINATE_PATTERN)
+            & F.col("_f5").rlike(COORDINATE_PATTERN)
+            & F.col("_f6").rlike(COORDINATE_PATTERN)
+            & F.col("_f7").rlike(COORDINATE_PATTERN)
+        ).alias("_coords_ok"),
         _coord_value(F.col("_f4")).alias("_slon"),
         _coord_value(F.col("_f5")).alias("_slat"),
         _coord_value(F.col("_f6")).alias("_elon"),

@@ -14,13 +14,6 @@ WINDOW_SLIDE = "5 minutes"
 POPULAR_THRESHOLD = 20
 
 
-def ride_event_time(rides: DataFrame) -> DataFrame:
-    """Add ``event_time``: start time for START events, end time for END."""
-    return rides.withColumn(
-        "event_time", F.when(F.col("is_start"), F.col("start_time")).otherwise(F.col("end_time"))
-    )
-
-
 def assign_cells(rides: DataFrame, grid: Grid = NYC) -> DataFrame:
     """Add ``pickup_cell`` (start point), ``dropoff_cell`` (end point) and
     ``event_cell`` (pickup for START, dropoff for END)."""
@@ -80,3 +73,18 @@ def sliding_counts(
 def keep_popular(counts: DataFrame, threshold: int = POPULAR_THRESHOLD) -> DataFrame:
     """Window counts at or above the threshold."""
     return counts.filter(F.col("cnt") >= F.lit(threshold))
+
+
+def late_changes(events: DataFrame, bound_s: int, threshold: int = POPULAR_THRESHOLD) -> DataFrame:
+    """Popular cells per sliding window that had events arriving too late for a
+    continuous job: ``cell, window_end, on_time, cnt``.
+
+    ``latest_before`` holds the latest event time on any earlier line. An event is
+    late for a window if that is ``bound_s`` seconds or more past the window's end,
+    so it can be late for one of its windows and on time for another."""
+    placed = events.select("cell", "latest_before", F.window("event_time", WINDOW_SIZE, WINDOW_SLIDE).alias("w"))
+    closed = F.unix_micros("latest_before") >= F.unix_micros("w.end") + bound_s * 1_000_000
+    counts = placed.groupBy("cell", F.col("w.end").alias("window_end")).agg(
+        F.count_if(~F.coalesce(closed, F.lit(False))).alias("on_time"), F.count("*").alias("cnt")
+    )
+    return keep_popular(counts, threshold).filter("on_time < cnt")

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.functions.grid import in_box
 from eventflow.functions.ridelines import format_ride_line
-from eventflow.operators import audits, cells, cleansing, prediction, routes
+from eventflow.operators import audits, cells, cleansing, fleet, prediction, routes
+from eventflow.operators.scans import running_max_before
 from eventflow.session import read_table, use_utc
 from eventflow.sources import rides as ride_source
 from eventflow.sources.topics import ride_messages
@@ -35,6 +37,23 @@ def ride_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return _events(spark, folder)
 
 
+def load_ride_logs(spark: SparkSession, logs: str, table: str) -> DataFrame:
+    """Load a folder of raw log files, gzipped or plain, into a new ``table``.
+
+    The lines are parsed once and stored by ``outcome``: ``stored`` holds the events
+    inside the city box, ``outside`` those that the box leaves out, and ``rejected``
+    the malformed lines with the rule that each breaks. Returns, for the path of
+    each file with lines, ``file_name, lines, rejected, outside, stored``."""
+    use_utc(spark)
+    inside = in_box("start_lon", "start_lat") & in_box("end_lon", "end_lat")
+    outcome = F.when(F.col("reason").isNotNull(), "rejected").when(inside, "stored").otherwise("outside")
+    parsed = ride_source.parse_ride_log(ride_source.read_ride_log_files(spark, logs, full_names=True))
+    parsed.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(table)
+    loaded = spark.read.schema(ride_source.INGESTED_SCHEMA).parquet(table)
+    counts = [F.count_if(F.col("outcome") == o).alias(o) for o in ("rejected", "outside", "stored")]
+    return loaded.groupBy("file_name").agg(F.count("*").alias("lines"), *counts)
+
+
 def ride_log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected log lines with the first rule each breaks."""
     return ride_source.ride_quarantine(_lines(spark, folder))
@@ -118,6 +137,22 @@ def popular_places(spark: SparkSession, folder: str, threshold: int = cells.POPU
     return cells.with_cell_centers(popular).select("lon", "lat", "window_end", "cnt")
 
 
+def popular_places_late_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Popular places that a continuous job may undercount or miss, as some of
+    their events arrive after it has closed the window."""
+    columns = ("file_name", "line_no", "is_start", "event_time", "start_lon", "start_lat", "end_lon", "end_lat")
+    events = _events(spark, folder).select(*columns).checkpoint()
+    seen = running_max_before(events, [], ["file_name"], "line_no", "event_time", "latest_before")
+    placed = cells.assign_cells(cleansing.cleanse_rides(seen)).withColumn("cell", F.col("event_cell"))
+    late = cells.late_changes(placed, audits.DISORDER_BOUND_S)
+    return cells.with_cell_centers(late).select("lon", "lat", "window_end", "on_time", "cnt")
+
+
+def rides_under_way(spark: SparkSession, folder: str) -> DataFrame:
+    """Rides started, and the most under way at once, in each hour."""
+    return fleet.rides_under_way(_cleansed(spark, folder))
+
+
 def cell_type_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Cleansed starts and ends per pickup cell per sliding window."""
     placed = cells.assign_cells(_cleansed(spark, folder)).withColumn("cell", F.col("pickup_cell"))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.operators import series
-from eventflow.session import read_table, use_utc
-from eventflow.sources.timeseries import line_protocol
+from eventflow.session import new_work_dir, read_table, use_utc
+from eventflow.sources.sinks import write_lines
+from eventflow.sources.timeseries import line_protocol, read_points, write_points
 
 
 def _writes(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,8 +31,21 @@ def series_overwrite_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def series_line_protocol(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored points as line-protocol text, one line per point."""
-    return line_protocol(_current(spark, folder))
+    """Stored points as line-protocol text, one line per point, also written as
+    text files."""
+    lines = line_protocol(_current(spark, folder))
+    write_lines(lines, new_work_dir(spark, "line-protocol"), column="line")
+    return lines
+
+
+def store_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Points and last write per measurement and date of a store that took the
+    whole write log twice."""
+    store = f"{new_work_dir(spark, 'replayed-store')}/store"
+    for _ in range(2):
+        write_points(_writes(spark, folder), None, store)
+    days = read_points(spark, store).groupBy("measurement", F.to_date("ts").alias("date"))
+    return days.agg(F.count("*").alias("points"), F.max("written_at").alias("last_written"))
 
 
 def series_tumbling_sums(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.operators import signals
-from eventflow.session import read_table, use_utc
-from eventflow.sources.timeseries import write_points
+from eventflow.operators.series import dashboard_data
+from eventflow.session import new_work_dir, read_table, use_utc
+from eventflow.sources.timeseries import read_points, write_points
 from eventflow.sources.topics import decode_point_messages, point_message_quarantine, point_messages
 
 
@@ -85,3 +86,11 @@ def store_wave_sums(spark: SparkSession, folder: str, store: str, from_topic: bo
         points = wave_points(spark, folder)
     write_points(points, "sensors", store, tag="sensors")
     write_points(signals.window_sums(points), "sensors-summed", store, tag="sensors-summed")
+
+
+def wave_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """The wave job from signal to dashboard: raw and summed waves go to a new
+    store, and every panel is computed from what the store holds."""
+    store = f"{new_work_dir(spark, 'wave-dashboard')}/store"
+    store_wave_sums(spark, folder, store)
+    return dashboard_data(read_points(spark, store), spark.read.parquet(f"{folder.rstrip('/')}/panels.parquet"))

@@ -13,9 +13,9 @@ point_parts AS (
 points AS (
   SELECT "partition", "offset", "timestamp",
          make_timestamp(CAST(ms_text AS BIGINT) * 1000) AS ts,
-         CAST(v_text AS DOUBLE) AS value
+         CASE WHEN v_text LIKE '%NaN' THEN CAST('NaN' AS DOUBLE) ELSE CAST(ltrim(v_text, '+') AS DOUBLE) END AS value
   FROM point_parts
   WHERE regexp_full_match(ms_text, '[+-]?[0-9]+') AND try_cast(ms_text AS BIGINT) IS NOT NULL
     AND abs(try_cast(ms_text AS BIGINT)) <= 9223372036854775
-    AND regexp_full_match(v_text, 'NaN|[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+    AND regexp_full_match(v_text, '[+-]?(NaN|Infinity|([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?)')
 )

@@ -12,10 +12,10 @@ ${p}_parsed AS (
                 AND regexp_full_match(f[4], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
                 AND try_strptime(f[3], '%Y-%m-%d %H:%M:%S') IS NOT NULL
                 AND try_strptime(f[4], '%Y-%m-%d %H:%M:%S') IS NOT NULL) THEN 'time'
-      WHEN NOT ((f[5] = '' OR regexp_full_match(regexp_replace(f[5], '^\s+|\s+$$', '', 'g'), 'NaN|[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'))
-            AND (f[6] = '' OR regexp_full_match(regexp_replace(f[6], '^\s+|\s+$$', '', 'g'), 'NaN|[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'))
-            AND (f[7] = '' OR regexp_full_match(regexp_replace(f[7], '^\s+|\s+$$', '', 'g'), 'NaN|[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'))
-            AND (f[8] = '' OR regexp_full_match(regexp_replace(f[8], '^\s+|\s+$$', '', 'g'), 'NaN|[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'))) THEN 'coordinate'
+      WHEN NOT ((f[5] = '' OR regexp_full_match(regexp_replace(f[5], '^\s+|\s+$$', '', 'g'), 'NaN|[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?'))
+            AND (f[6] = '' OR regexp_full_match(regexp_replace(f[6], '^\s+|\s+$$', '', 'g'), 'NaN|[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?'))
+            AND (f[7] = '' OR regexp_full_match(regexp_replace(f[7], '^\s+|\s+$$', '', 'g'), 'NaN|[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?'))
+            AND (f[8] = '' OR regexp_full_match(regexp_replace(f[8], '^\s+|\s+$$', '', 'g'), 'NaN|[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?'))) THEN 'coordinate'
       WHEN NOT (regexp_full_match(f[9], '[+-]?[0-9]+') AND try_cast(f[9] AS SMALLINT) IS NOT NULL) THEN 'passenger_cnt'
     END AS reason
   FROM ${p}_split

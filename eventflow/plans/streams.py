@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from eventflow.plans.signals import topic_extent
 from eventflow.session import new_work_dir, read_table, table_stream_path, use_utc
+from eventflow.sources.rides import ride_quarantine
 from eventflow.sources.timeseries import read_points
-from eventflow.sources.topics import Transport, read_topic
+from eventflow.sources.topics import Transport, point_message_quarantine, read_topic
 from eventflow.streaming import rides as ride_streams
 from eventflow.streaming import series as series_streams
 from eventflow.streaming import signals as signal_streams
 from eventflow.streaming import text as text_streams
 from eventflow.streaming import topics as topic_streams
-from eventflow.streaming.common import Run, file_stream, read_batches
+from eventflow.streaming.common import Run, append_stream, file_stream, read_batches
 
 SERIES_SCHEMA = "measurement string, key string, ts timestamp, value double, written_at timestamp"
 RIDE_EVENT_SCHEMA = (
@@ -62,10 +63,13 @@ def ride_cleansing_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def popular_places_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Popular places emitted by the continuous job (windows the watermark closed)."""
+    """Popular places emitted by the continuous job (windows the watermark closed);
+    malformed lines are stored apart."""
     work = new_work_dir(spark, "popular-places")
     run = _run()
-    ride_streams.popular_places_stream(_lines(spark, folder, run), f"{work}/out", f"{work}/checkpoint", run)
+    lines = _lines(spark, folder, run)
+    append_stream(ride_quarantine(lines), f"{work}/quarantine", f"{work}/checkpoint-quarantine", run)
+    ride_streams.popular_places_stream(lines, f"{work}/out", f"{work}/checkpoint", run)
     return spark.read.parquet(f"{work}/out")
 
 
@@ -135,10 +139,13 @@ def wave_sums_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wave_sums_from_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """4-second sums stored by the continuous topic consumer."""
+    """4-second sums stored by the continuous topic consumer; messages that don't
+    decode are stored apart."""
     work = new_work_dir(spark, "wave-sums-topic")
     run = _run()
-    points = signal_streams.decoded_point_stream(_topic(spark, folder, "point_topic", run))
+    records = _topic(spark, folder, "point_topic", run)
+    append_stream(point_message_quarantine(records), f"{work}/quarantine", f"{work}/checkpoint-quarantine", run)
+    points = signal_streams.decoded_point_stream(records)
     # All recorded messages are one micro-batch, so no producer lags behind.
     signal_streams.store_waves(points, f"{work}/store", f"{work}/checkpoint", run, signal_streams.ORDERED)
     return _summed(spark, f"{work}/store")

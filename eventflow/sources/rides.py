@@ -15,6 +15,12 @@ from eventflow.functions.ridelines import RIDE_EVENT_COLUMNS, parse_ride_text
 
 LOG_LINE_SCHEMA = "file_name string, line_no bigint, value string"
 EVENT_COLUMNS = ("file_name", "line_no") + RIDE_EVENT_COLUMNS
+# A log written with the outcome of each line.
+INGESTED_SCHEMA = (
+    "file_name string, line_no bigint, value string, reason string, ride_id bigint, is_start boolean, "
+    "start_time timestamp, end_time timestamp, start_lon float, start_lat float, end_lon float, end_lat float, "
+    "passenger_cnt smallint, event_time timestamp, outcome string"
+)
 
 
 def scanned_lines(texts: DataFrame) -> DataFrame:
@@ -44,11 +50,12 @@ def number_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_ride_log_files(spark: SparkSession, path: str) -> DataFrame:
+def read_ride_log_files(spark: SparkSession, path: str, full_names: bool = False) -> DataFrame:
     """Read raw ride log text files, gzipped or plain, into ``(file_name,
     line_no, value)``. Files of the same name in different folders are numbered
-    apart."""
-    return number_lines(scanned_lines(spark.read.text(path)))
+    apart; ``full_names`` gives their paths as names."""
+    lines = scanned_lines(spark.read.text(path))
+    return number_lines(lines.withColumn("file_name", F.col("file_path")) if full_names else lines)
 
 
 def parse_ride_log(lines: DataFrame) -> DataFrame:
@@ -103,13 +110,14 @@ def ingest_ride_log(lines: DataFrame, path: str, mode: str = "errorifexists") ->
 
 def read_ingested_events(spark: SparkSession, path: str) -> DataFrame:
     """Typed events written by :func:`ingest_ride_log` (partition-pruned)."""
-    return spark.read.parquet(path).filter(F.col("outcome") == "ok").select(*EVENT_COLUMNS)
+    return spark.read.schema(INGESTED_SCHEMA).parquet(path).filter(F.col("outcome") == "ok").select(*EVENT_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Rejected lines written by :func:`ingest_ride_log` (partition-pruned)."""
     return (
-        spark.read.parquet(path)
+        spark.read.schema(INGESTED_SCHEMA)
+        .parquet(path)
         .filter(F.col("outcome") == "rejected")
         .select("file_name", "line_no", "value", "reason")
     )

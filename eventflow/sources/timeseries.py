@@ -9,8 +9,11 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from eventflow.operators.series import current_points
 from eventflow.session import child_folders, path_exists, remove_own_folder, touch
@@ -21,23 +24,33 @@ def _escape(c: F.Column, chars: str) -> F.Column:
     return F.regexp_replace(c, "([" + chars + "])", r"\\$1")
 
 
+@F.pandas_udf(StringType())
+def _plain(values: pd.Series) -> pd.Series:
+    """The fewest digits that read back as the same double, without exponent. (The
+    cast to string prints exponents, and on older JVMs more digits than needed.)"""
+    return pd.Series([np.format_float_positional(v, trim="0") for v in values], dtype=object)
+
+
 def line_protocol(points: DataFrame) -> DataFrame:
     """``measurement,key=<tag> value=<field> <epoch ms>`` per point.
 
     Commas and blanks are escaped in measurement names, and commas, equals
-    signs and blanks in tag values. Non-finite values cannot be stored in
-    line protocol and are skipped."""
-    finite = points.filter(~F.isnan("value") & (F.abs("value") != F.lit(float("inf"))))
+    signs and blanks in tag values. Points that line protocol can't carry are left
+    out: values that are not finite, and names that are empty, end in a backslash or
+    hold a line break, or make the line a comment."""
+    names = [F.col(c).rlike(r"^[^\r\n]*[^\r\n\\]\z") for c in ("measurement", "key")]
+    finite = ~F.isnan("value") & (F.abs("value") != F.lit(float("inf")))
     line = F.concat(
         _escape(F.col("measurement"), ", "),
         F.lit(",key="),
         _escape(F.col("key"), ",= "),
         F.lit(" value="),
-        F.col("value").cast("string"),
+        _plain("value"),
         F.lit(" "),
         F.unix_millis("ts").cast("string"),
     )
-    return finite.select("measurement", "key", "ts", line.alias("line"))
+    kept = points.filter(finite & names[0] & names[1] & ~F.startswith("measurement", F.lit("#")))
+    return kept.select("measurement", "key", "ts", line.alias("line"))
 
 
 # Partition columns of the stored table.
@@ -45,6 +58,13 @@ PARTITIONS = ("measurement", "date", "hour")
 STORED = "measurement string, key string, ts timestamp, value double, written_at timestamp"
 
 
+def _stored(spark, path: str) -> DataFrame:
+    """The stored table. A partition folder can't tell an empty name from none;
+    points always have a name, so none is an empty one."""
+    table = spark.read.schema(f"{STORED}, date date, hour int").parquet(path)
+    return table.withColumn("measurement", F.coalesce("measurement", F.lit("")))
+
+
 def write_points(
     points: DataFrame, measurement: str | None, path: str, batch_id: int | None = None, tag: str = "batch"
 ) -> None:
@@ -74,7 +94,7 @@ def write_points(
         # The days that the rows span reach the scan as literals; the join then
         # picks the hours.
         first, last = rows.agg(F.min("date"), F.max("date")).first()
-        old = spark.read.schema(f"{STORED}, date date, hour int").parquet(path).filter(F.col("date").between(F.lit(first), F.lit(last)))
+        old = _stored(spark, path).filter(F.col("date").between(F.lit(first), F.lit(last)))
         if measurement is not None and not unfinished:
             old = old.filter(F.col("measurement") == measurement)
         old = old.join(rows.select(*PARTITIONS).distinct(), on=list(PARTITIONS), how="left_semi")
@@ -98,4 +118,4 @@ def read_points(spark, path: str) -> DataFrame:
     when nothing has been stored yet."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], STORED)
-    return spark.read.schema(f"{STORED}, date date, hour int").parquet(path).select("measurement", "key", "ts", "value", "written_at")
+    return _stored(spark, path).select("measurement", "key", "ts", "value", "written_at")

@@ -67,6 +67,12 @@ def file_stream(spark: SparkSession, path: str, schema: str, run: Run, fmt: str
     return reader.load(path)
 
 
+def append_stream(rows: DataFrame, path: str, checkpoint: str, run: Run) -> StreamingQuery:
+    """Store arriving rows once each, such as those set aside by another job."""
+    writer = rows.writeStream.format("parquet").option("path", path).outputMode("append")
+    return finish(start(writer, checkpoint, run), run)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Store one micro-batch under ``batch=<id>``, replacing an earlier
     attempt of the same batch: the write is idempotent."""

@@ -79,9 +79,14 @@ def popular_places_stream(
 ) -> StreamingQuery:
     """Popular places, each window emitted once when the watermark (latest
     event time minus ``delay``) passes its end. Rows later than that are
-    dropped, as the bounded-disorder watermark prescribes."""
-    events = cleansing.cleanse_rides(ride_source.ride_events(lines))
-    placed = bounded_watermark(cells.assign_cells(events).withColumn("cell", F.col("event_cell")), "event_time", delay)
+    dropped, as the bounded-disorder watermark prescribes.
+
+    All events move the watermark, also those outside the city: ``inline`` keeps
+    Spark from moving the box filter below it."""
+    timed = bounded_watermark(ride_source.ride_events(lines), "event_time", delay)
+    points = F.struct("is_start", "start_lon", "start_lat", "end_lon", "end_lat")
+    events = cleansing.cleanse_rides(timed.select("event_time", F.inline(F.array(points))))
+    placed = cells.assign_cells(events).withColumn("cell", F.col("event_cell"))
     popular = cells.keep_popular(cells.sliding_counts(placed, ["cell"]), threshold)
     result = cells.with_cell_centers(popular).select("lon", "lat", "window_end", "cnt")
     writer = result.writeStream.format("parquet").option("path", out_dir).outputMode("append")

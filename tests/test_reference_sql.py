@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from eventflow.plans import rides, series, signals, text, topics
+from eventflow.plans import rides, series, signals, streams, text, topics
 from eventflow.plans.sql import names, reference_sql
 from tests.compare import duck, spark_vs_sql
 from tests.conftest import data_dir
 
 JOBS = {}
-for module in (rides, topics, signals, series, text):
+for module in (rides, topics, signals, series, text, streams):
     for name in dir(module):
         if not name.startswith("_"):
             JOBS.setdefault(name, getattr(module, name))
