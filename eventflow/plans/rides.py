@@ -187,24 +187,6 @@ def travel_time_model(spark: SparkSession, folder: str) -> DataFrame:
     return prediction.fit_travel_time(_features(spark, folder))
 
 
-# Share of log lines sampled to size the blocks of the event-time scan.
-BLOCK_SAMPLE_FRACTION = 0.01
-
-
-def _block_seconds(spark: SparkSession, folder: str) -> int:
-    """Block length for the event-time scan, sized on a sample of the lines
-    (parsed on the sample only, so the estimate costs a fraction of the job)."""
-    use_utc(spark)
-    raw = spark.read.parquet(f"{folder.rstrip('/')}/ride_log.parquet")
-    # A log with fewer lines than a block holds cannot overfill one; counting
-    # Parquet rows reads no column data.
-    if raw.count() <= prediction.BLOCK_TARGET_ROWS:
-        return prediction.SCAN_BLOCK_SECONDS
-    lines = raw.sample(fraction=BLOCK_SAMPLE_FRACTION, seed=17)
-    sample = prediction.trip_features(cleansing.cleanse_rides(ride_source.ride_events(lines)))
-    return prediction.choose_block_seconds(sample, BLOCK_SAMPLE_FRACTION)
-
-
 # Columns the ordered scans read; checkpointed once, read by both passes.
 ONLINE_COLUMNS = (
     "file_name", "line_no", "ride_id", "is_start", "event_time",
@@ -219,7 +201,7 @@ def _online(spark: SparkSession, folder: str, order: str) -> DataFrame:
     lineage is cut before the scan."""
     features = _features(spark, folder).select(*ONLINE_COLUMNS).checkpoint()
     if order == "event_time":
-        return prediction.predict_online(features, order=order, block_seconds=_block_seconds(spark, folder))
+        return prediction.predict_online(features, order=order, block_seconds=prediction.choose_block_seconds(features, 1.0))
     return prediction.predict_online(features, order=order)
 
 

@@ -61,7 +61,8 @@ def test_valid_lines_load_with_swapped_end_times(spark):
         (GOOD.replace("2013-01-01 00:00:00", "2013-13-01 00:00:00"), "time"),
         (GOOD.replace("2013-01-01 00:00:00", "2013-01-01T00:00:00"), "time"),
         (GOOD.replace("-73.9857", "abc"), "coordinate"),
-        (GOOD.replace("-73.9857", "1e5"), "coordinate"),
+        (GOOD.replace("-73.9857", "1e"), "coordinate"),
+        (GOOD.replace("-73.9857", "Infinity"), "coordinate"),
         (GOOD.replace("-73.9857", "1.5f"), "coordinate"),
         (GOOD.replace("-73.9857", " "), "coordinate"),
         (GOOD[:-1] + "40000", "passenger_cnt"),
@@ -73,6 +74,11 @@ def test_rejected_lines_name_the_first_rule_broken(spark, line, reason):
     assert reasons(spark, [line]) == [reason]
 
 
+def test_coordinates_may_have_an_exponent(spark):
+    values = [GOOD.replace("-73.9857", c) for c in ("-7.4e1", "\t-740E-1 ")]
+    assert [r["start_lon"] for r in ride_source.ride_events(lines(spark, values)).collect()] == [-74.0, -74.0]
+
+
 def test_ingest_and_quarantine_partition_the_lines(spark):
     values = [GOOD, "", "junk", GOOD.replace("START", "start"), GOOD]
     df = lines(spark, values)

@@ -57,7 +57,7 @@ def test_a_stopped_write_is_finished_by_the_next(spark, scratch):
 
 
 def test_points_read_back_what_was_printed(spark):
-    values = [0.00025, 1e300, -5e-324, 0.1, 12345678.9, 0.0]
+    values = [0.00025, 1e300, -5e-324, 0.1, 12345678.9, 0.0, float("inf"), float("-inf")]
     df = spark.createDataFrame([(dt.datetime(2024, 1, 1), v) for v in values], "ts timestamp, value double")
     assert [r[0] for r in df.select(parse_point(format_point())["value"]).collect()] == values
     odd = spark.createDataFrame([("(-9223372036854775808,0.5)",)], "t string")
