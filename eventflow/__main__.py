@@ -1,7 +1,8 @@
 """Run a named job: ``python -m eventflow <job> <input folder> [<output>]``.
 
 Without an output the first rows are printed; with one the result is written
-as Parquet. ``python -m eventflow --list`` lists the jobs.
+as Parquet. ``python -m eventflow --list`` lists the jobs. With ``--raw-logs`` the
+input folder holds ride logs as text files, gzipped or plain.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ import argparse
 from pyspark.sql import SparkSession
 
 from eventflow.jobs import all_jobs
+from eventflow.session import new_work_dir
+from eventflow.sources.rides import read_ride_log_files
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -19,6 +22,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("folder", nargs="?", help="folder holding the input tables as <name>.parquet")
     parser.add_argument("output", nargs="?", help="write the result here as Parquet")
     parser.add_argument("--list", action="store_true", help="list the jobs")
+    parser.add_argument("--raw-logs", action="store_true", help="the folder holds raw ride log files")
     parser.add_argument("--mode", default="errorifexists", help="write mode for the output")
     parser.add_argument("--ui", action="store_true", help="serve the Spark web UI while the job runs")
     args = parser.parse_args(argv)
@@ -34,7 +38,11 @@ def main(argv: list[str] | None = None) -> None:
         .config("spark.ui.enabled", "true" if args.ui else "false")
         .getOrCreate()
     )
-    result = jobs[args.job](spark, args.folder)
+    folder = args.folder
+    if args.raw_logs:
+        folder = new_work_dir(spark, "raw-logs")
+        read_ride_log_files(spark, args.folder, full_names=True).write.parquet(f"{folder}/ride_log.parquet")
+    result = jobs[args.job](spark, folder)
     if args.output:
         result.write.mode(args.mode).parquet(args.output)
     else:

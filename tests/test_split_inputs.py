@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from eventflow.__main__ import main
 from eventflow.functions.points import format_point, parse_point
 from eventflow.plans import rides, streams, text
 from eventflow.sources.rides import read_ride_log_files
@@ -82,3 +83,16 @@ def test_lines_of_a_split_file_are_numbered_through(spark, scratch):
         assert all(str(r["line_no"]) == r["value"] for r in lines.collect())
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_the_command_line_takes_raw_logs(spark, scratch):
+    folder = data_dir("sf0.01")
+    lines = spark.read.parquet(f"{folder}/ride_log.parquet").select("value")
+    # Two folders with a file of the same name each.
+    for day, half in enumerate(lines.randomSplit([0.5, 0.5], seed=1)):
+        os.makedirs(f"{scratch}/logs/day={day}")
+        with gzip.open(f"{scratch}/logs/day={day}/00.gz", "wt") as out:
+            out.writelines(r["value"] + "\n" for r in half.collect())
+    main(["popular_places", f"{scratch}/logs", f"{scratch}/out", "--raw-logs"])
+    expected = rows(rides.popular_places(spark, folder))
+    assert expected and rows(spark.read.parquet(f"{scratch}/out")) == expected
