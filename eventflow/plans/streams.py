@@ -16,7 +16,7 @@ from eventflow.plans.signals import topic_extent
 from eventflow.session import new_work_dir, read_table, table_stream_path, use_utc
 from eventflow.sources.rides import ride_quarantine
 from eventflow.sources.timeseries import read_points
-from eventflow.sources.topics import Transport, point_message_quarantine, read_topic
+from eventflow.sources.topics import Transport, point_message_quarantine, read_topic, ride_message_quarantine
 from eventflow.streaming import rides as ride_streams
 from eventflow.streaming import series as series_streams
 from eventflow.streaming import signals as signal_streams
@@ -74,10 +74,13 @@ def popular_places_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def travel_time_prediction_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Predictions of the continuous, stateful prediction job."""
+    """Predictions of the continuous, stateful prediction job; malformed lines are
+    stored apart."""
     work = new_work_dir(spark, "travel-time")
     run = _run()
-    ride_streams.prediction_stream(_lines(spark, folder, run), f"{work}/out", f"{work}/checkpoint", run)
+    lines = _lines(spark, folder, run)
+    append_stream(ride_quarantine(lines), f"{work}/quarantine", f"{work}/checkpoint-quarantine", run)
+    ride_streams.prediction_stream(lines, f"{work}/out", f"{work}/checkpoint", run)
     return read_batches(spark, f"{work}/out", PREDICTION_OUT_SCHEMA).select("ride_id", "predicted_minutes")
 
 
@@ -90,10 +93,13 @@ def ride_topic_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def popular_places_by_type_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Popular pickup cells per type emitted by the continuous topic job."""
+    """Popular pickup cells per type emitted by the continuous topic job; messages
+    that don't decode are stored apart."""
     work = new_work_dir(spark, "popular-by-type")
     run = _run()
-    topic_streams.popular_by_type_stream(_topic(spark, folder, "ride_topic", run), f"{work}/out", f"{work}/checkpoint", run)
+    records = _topic(spark, folder, "ride_topic", run)
+    append_stream(ride_message_quarantine(records), f"{work}/quarantine", f"{work}/checkpoint-quarantine", run)
+    topic_streams.popular_by_type_stream(records, f"{work}/out", f"{work}/checkpoint", run)
     return spark.read.parquet(f"{work}/out")
 
 

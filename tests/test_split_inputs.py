@@ -33,6 +33,17 @@ def test_streams_over_four_files_equal_the_batch_jobs(spark, scratch, dealt):
     assert rows(streams.travel_time_prediction_stream(spark, scratch)) == rows(expected)
 
 
+def test_streams_keep_malformed_lines(spark, scratch, monkeypatch):
+    monkeypatch.setattr(streams, "new_work_dir", lambda _, name: f"{scratch}/{name}")
+    folder = data_dir("sf0.001")
+    for job in (streams.popular_places_stream, streams.travel_time_prediction_stream):
+        job(spark, folder)
+    kept = [f"{scratch}/{work}/quarantine" for work in os.listdir(scratch)]
+    expected = rows(rides.ride_log_quarantine(spark, folder))
+    assert len(kept) == 2 and expected
+    assert all(rows(spark.read.parquet(path)) == expected for path in kept)
+
+
 def point(spark, value, written):
     at = dt.datetime(2024, 1, 1, 5)
     return spark.createDataFrame([("m", "k", at, value, at + dt.timedelta(seconds=written))], STORED)
