@@ -19,6 +19,8 @@ from eventflow.session import new_work_dir
 
 #: Documents that score less are left out.
 LEAST_QUALITY = 0.3
+#: Words of the shortest passage that is cut when it occurs again.
+LEAST_REPEATED = 51
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -41,10 +43,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes that occur more than once, and the characters
+    """Cut passages of over 50 words that occur more than once, and the characters
     that a cut divides."""
     others = F.struct(*(c for c in docs.columns if c != "text")).alias("others")
-    cut = remove_repeats(docs.select(others, "text"), id_column="others")
+    cut = remove_repeats(docs.select(others, "text"), LEAST_REPEATED, id_column="others", in_words=True)
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
     return cut.select("others.*", text.alias("text")).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 

@@ -67,7 +67,8 @@ class Stretches:
 
     With random odd ``base`` b and a random value t per byte, the sums
     ``t[x0] + t[x1] b + t[x2] b^2 ...`` of all prefixes give the hash of a
-    stretch as a difference. ``fold_case`` treats A-Z as a-z."""
+    stretch as a difference. ``fold_case`` treats A-Z as a-z. ``data`` may also
+    hold a 64-bit hash for each word instead of bytes."""
 
     def __init__(self, data: np.ndarray, seed: int = 0, fold_case: bool = False):
         values = np.random.default_rng(seed + 1).integers(0, 1 << 64, 256, np.uint64)
@@ -76,7 +77,8 @@ class Stretches:
         base = (_BASE + 16 * seed) % (1 << 64)
         up, self.down = _powers(base, 1 << max(20, int(len(data)).bit_length()))
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(values[data] * up[: len(data)], out=self.sums[1:])
+        terms = values[data] if data.dtype == np.uint8 else mixed(data ^ values[0])
+        np.cumsum(terms * up[: len(data)], out=self.sums[1:])
 
     def hashes(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         """Hashes of ``data[first:last]``, element by element."""
@@ -99,6 +101,27 @@ def words(data: np.ndarray, ends: np.ndarray, between: np.ndarray) -> tuple[np.n
     return first, np.flatnonzero(closes) + 1, np.searchsorted(first, ends)
 
 
+def counted_words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``words`` as a word count has them: between ASCII white space, and each
+    Chinese or Japanese character by itself, as these stand without spaces."""
+    first, last, begins = words(data, ends, ASCII_SPACE)
+    alone = np.flatnonzero((data >= 0xE3) & (data <= 0xE9))  # U+3000 to U+9FFF, three bytes each
+    if len(alone):
+        edges = np.union1d(alone, alone + 3)
+        word = np.searchsorted(first, edges, "right") - 1
+        edges = edges[(edges > first[word]) & (edges < last[word])]
+        first, last = np.sort(np.concatenate([first, edges])), np.sort(np.concatenate([last, edges]))
+        begins = np.searchsorted(first, ends)
+    return first, last, begins
+
+
+def hashed_words(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``packed``, with a hash for each word in place of the bytes."""
+    data, ends = packed(column)
+    first, last, begins = counted_words(data, ends)
+    return Stretches(data).hashes(first, last), begins
+
+
 def shingles(word_hashes: np.ndarray, texts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's runs of ``size`` words, and where each text's begin.
 

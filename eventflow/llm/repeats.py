@@ -19,7 +19,7 @@ alone; two differing passages have to agree in 128 bits to be taken as equal."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +28,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.llm.components import stored
-from eventflow.llm.packed import Stretches, mixed, packed, slices
+from eventflow.llm.packed import Stretches, counted_words, hashed_words, mixed, packed, slices
 
 
 def _anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """The anchors of all passages of ``length`` bytes: for each run of passages
-    with the same anchor the text, first and last start, and the anchor."""
+    """The anchors of all passages of ``length`` bytes or words: for each run of
+    passages with the same anchor the text, first and last start, and the anchor."""
     window, n = length // 2, len(data)
     starts = np.zeros(n + 1, np.int32)
     long = np.diff(ends) >= length
@@ -42,10 +42,12 @@ def _anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarra
     at = np.flatnonzero(np.cumsum(starts[:-1]))
     if not len(at):
         return (np.zeros(0, np.int64),) * 4
-    # Eight bytes from each position on, hashed, with the position as low bits.
-    eight = data.astype(np.uint64)
+    # Eight bytes from each position on, or one of each of eight words, hashed, with
+    # the position as low bits; fewer if they would reach beyond a short passage.
+    eight = data.astype(np.uint8).astype(np.uint64)
     for k in (1, 2, 4):
-        eight[:-k] |= eight[k:] << np.uint64(8 * k)
+        if window + 2 * k <= length + 1:
+            eight[:-k] |= eight[k:] << np.uint64(8 * k)
     low = np.uint64((1 << n.bit_length()) - 1)
     least = (mixed(eight) & ~low) | np.arange(n, dtype=np.uint64)
     span = 1
@@ -93,23 +95,23 @@ def _blocks(batch: pa.RecordBatch, data: np.ndarray, ends: np.ndarray, length: i
     )
 
 
-def _suffixes(length: int):
+def _suffixes(length: int, units: Callable):
     """Every suffix at an anchor, with the passages that it stands for."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            data, ends = packed(batch.column("text"))
+            data, ends = units(batch.column("text"))
             text, first, last, anchor = _anchors(data, ends, length)
             yield _blocks(batch, data, ends, length, length // 2, text, first, last, anchor, np.zeros(len(text), np.uint64))
 
     return run
 
 
-def _transform(length: int):
+def _transform(length: int, units: Callable):
     """The shards' suffixes in order, runs of equal ones counted."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _suffixes(length)(batches):
+        for shard in _suffixes(length, units)(batches):
             name, letter, n = (shard.column(c).to_numpy() for c in ("name", "letter", "n"))
             order = np.lexsort((letter, name))
             name, letter, n = name[order], letter[order], n[order]
@@ -121,12 +123,12 @@ def _transform(length: int):
     return run
 
 
-def _narrower(length: int, width: int):
+def _narrower(length: int, width: int, units: Callable):
     """The ``open`` runs of passages of each text, in smaller blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            data, ends = packed(batch.column("text"))
+            data, ends = units(batch.column("text"))
             lists = batch.column("open")
             text, runs = pc.list_parent_indices(lists).to_numpy().astype(np.int64), pc.list_flatten(lists)
             first, last, anchor = (runs.field(k).to_numpy() + ends[text] for k in ("first", "last", "anchor"))
@@ -135,7 +137,7 @@ def _narrower(length: int, width: int):
     return run
 
 
-def _cut(length: int):
+def _cut(length: int, in_words: bool):
     """Join the ranges of starts to the runs of bytes they cover, and cut them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,6 +151,9 @@ def _cut(length: int):
                         runs[-1][1] = max(runs[-1][1], last + length)
                     else:
                         runs.append([first, last + length])
+                if in_words and runs:
+                    begin, end, _ = counted_words(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+                    runs = [[int(begin[a]), int(end[b - 1])] for a, b in runs]
                 spans.append([{"first": a, "last": b} for a, b in runs])
                 edges = [0, *(x for r in runs for x in r), len(text)]
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
@@ -173,33 +178,36 @@ def _merge(shards: DataFrame, suffixes: DataFrame) -> tuple[DataFrame, DataFrame
     return met.filter("not splits").select(RUN).unionByName(whole.select(RUN)), kinds.select("name", "one.*")
 
 
-def _repeated_starts(texts: DataFrame, length: int) -> DataFrame:
+def _repeated_starts(texts: DataFrame, length: int, units: Callable) -> DataFrame:
     """``(text_key, n_bytes, first, through)``: runs of starts of the passages that
     occur elsewhere too."""
-    suffixes = texts.mapInArrow(_suffixes(length), COLUMNS)
-    repeated, still_open = _merge(texts.mapInArrow(_transform(length), "name long, letter long, n long"), suffixes)
-    for width in (16, 1):
+    suffixes = texts.mapInArrow(_suffixes(length, units), COLUMNS)
+    repeated, still_open = _merge(texts.mapInArrow(_transform(length, units), "name long, letter long, n long"), suffixes)
+    for width in (max(1, min(16, length // 10)), 1):
         runs = still_open.groupBy(KEY).agg(F.collect_list(F.struct("name", "first", "last", "anchor")).alias("open"))
         texts = stored(texts.drop("open").join(runs, KEY), "open-texts")
-        blocks = stored(texts.mapInArrow(_narrower(length, width), COLUMNS), "blocks")
+        blocks = stored(texts.mapInArrow(_narrower(length, width, units), COLUMNS), "blocks")
         more, still_open = _merge(blocks, blocks)
         repeated = repeated.unionByName(more)
     return repeated
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text", in_words: bool = False) -> DataFrame:
     """Cut every byte that lies in a passage of ``length`` bytes which also
     starts anywhere else in the corpus, in the same text or in another.
 
     Returns ``(<id_column>, n_bytes, spans, kept)`` for every row: the length of
     the text in UTF-8, the maximal runs of bytes removed, and the bytes left,
     joined. Passages never cross texts, may overlap, and are judged on the texts
-    as given. Null texts count as empty; repeated rows are copies of each other."""
+    as given. Null texts count as empty; repeated rows are copies of each other.
+
+    With ``in_words``, passages are ``length`` whole words (see
+    ``packed.counted_words``), whatever white space stands between them."""
     docs = docs.select(
         F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text")
     ).select("id", "text", F.xxhash64("text").alias("text_key"), F.octet_length("text").alias("n_bytes"))
-    starts = _repeated_starts(docs.filter(F.col("n_bytes") >= length).drop("id"), length).distinct()
+    starts = _repeated_starts(docs.filter(F.col("n_bytes") >= length).drop("id"), length, hashed_words if in_words else packed).distinct()
     by_text = stored(starts.groupBy(KEY).agg(F.collect_list(F.struct("first", F.col("through").alias("last"))).alias("starts")), "starts")
     kind = docs.schema["id"].dataType.simpleString()
-    out = docs.join(by_text, KEY, "left").mapInArrow(_cut(length), f"id {kind}, n_bytes int, spans array<struct<first: int, last: int>>, kept binary")
+    out = docs.join(by_text, KEY, "left").mapInArrow(_cut(length, in_words), f"id {kind}, n_bytes int, spans array<struct<first: int, last: int>>, kept binary")
     return out.withColumnRenamed("id", id_column)

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from eventflow.llm.contamination import find_contamination
 from eventflow.llm.near_duplicates import near_duplicates
 from eventflow.llm.packing import pack, plan
@@ -35,6 +36,39 @@ def test_repeated_passages_are_cut_byte_for_byte(spark):
     assert all(sum(s["last"] - s["first"] for s in r["spans"]) == r["n_bytes"] - len(r["kept"]) for r in got)
 
 
+@pytest.mark.parametrize("length", [51, 12])
+def test_repeated_passages_of_words_are_cut_whole(spark, length):
+    han = "".join(chr(0x4E00 + 7 * k) for k in range(60))  # made-up text without spaces
+    texts = [
+        *odd_texts(), (15, "so it is. " * 40), (16, prose(7, 20) + " " + "a b " * 90 + prose(8, 20)), (17, "a\n" * 50), (18, prose(2, 90).replace(" ", "\n ")),
+        (19, f"one {han}two three"), (20, f"{han[3:]} four"), (21, prose(21, 40) + " " + prose(22, 40)), (22, prose(21, 40)), (23, prose(22, 40)),
+    ]
+    found = [[m.span() for m in re.finditer("[\u3000-\u9fff]|[^ \t-\r\u3000-\u9fff]+", t or "")] for _, t in texts]
+    runs = [[tuple(t[a:b] for a, b in w[k : k + length]) for k in range(len(w) - length + 1)] for (_, t), w in zip(texts, found, strict=True)]
+    seen = Counter(r for rs in runs for r in rs)
+    expected = []
+    for (i, t), w, rs in zip(texts, found, runs, strict=True):
+        cut = np.zeros(len(t or ""), bool)
+        for k, r in enumerate(rs):
+            if seen[r] > 1:
+                cut[w[k][0] : w[k + length - 1][1]] = True
+                # Nothing is left between two passages side by side.
+                if k and seen[rs[k - 1]] > 1 or k >= length and seen[rs[k - length]] > 1:
+                    cut[w[k - 1][1] : w[k][0]] = True
+        expected.append((i, "".join(c for c, gone in zip(t or "", cut, strict=True) if not gone)))
+    got = remove_repeats(documents(spark, texts), length, in_words=True).collect()
+    assert Counter((r["doc_id"], bytes(r["kept"]).decode()) for r in got) == Counter(expected)
+
+
+def test_the_pipeline_cuts_repeats_of_over_50_words(spark):
+    over, under = " ".join(prose(30, 51).split()), prose(31, 50)
+    assert len(over.encode()) < 400
+    texts = [f"{prose(32 + k, 9)} {over} {prose(42 + k, 9)} {under} {prose(52 + k, 9)}" for k in range(2)]
+    docs = spark.createDataFrame([(k, t, len(t)) for k, t in enumerate(texts)], "doc_id long, text string, n_chars int")
+    got = corpus_pipeline.cut_repeats(spark, docs, "").collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {k: t.replace(over, "") for k, t in enumerate(texts)}
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicates_equal_all_pairs(spark, size):
     texts = odd_texts() + [(100 + k, prose(50, 200) + " " + prose(60 + k, 8)) for k in range(30)]
