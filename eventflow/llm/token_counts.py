@@ -109,7 +109,7 @@ def _in_step(path: str, chunk: int, overlap: int):
 
 def _spliced(key: tuple, f: pd.DataFrame) -> pd.DataFrame:
     """The tokens of one text; null if two neighbours never fall into step."""
-    f = f.drop_duplicates("start").sort_values("start")
+    f = f.sort_values("start")
     total, before = 0, None
     for row in f.itertuples():
         if before is not None:
@@ -135,7 +135,7 @@ def count_tokens(
     kind = docs.schema["id"].dataType.simpleString()
     short = docs.filter(F.length("text") <= chunk).mapInArrow(_short(tokenizer), f"id {kind}, n_bytes long, n_tokens long")
     long = docs.filter(F.length("text") > chunk).withColumn("text_key", F.xxhash64("text"))
-    texts, counts = long.select("text_key", "text"), None
+    texts, counts = long.select("text_key", "text").dropDuplicates(["text_key"]), None  # copies share a count
     while True:
         parts = texts.mapInArrow(_chunks(chunk, overlap), "text_key long, start long, chunk string").repartition("text_key", "start")
         steps = parts.mapInPandas(

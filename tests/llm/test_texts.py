@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from eventflow.llm import token_counts
 from eventflow.llm.contamination import find_contamination
 from eventflow.llm.near_duplicates import near_duplicates
 from eventflow.llm.packing import pack, plan
@@ -144,6 +145,26 @@ def test_token_counts_equal_the_library(spark, chunk, overlap):
     assert Counter(map(tuple, count_tokens(documents(spark), path, chunk=chunk, overlap=overlap).collect())) == expected
 
 
+def test_copies_of_a_long_text_are_counted_once(spark, monkeypatch):
+    read, chunks = spark.sparkContext.accumulator(0), token_counts._chunks
+
+    def counted(*sizes):
+        def run(batches):
+            for batch in batches:
+                read.add(len(batch))
+                yield from chunks(*sizes)(iter([batch]))
+
+        return run
+
+    monkeypatch.setattr(token_counts, "_chunks", counted)
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    text = prose(70, 900)
+    rows = count_tokens(documents(spark, [(k, text) for k in range(50)]), path, chunk=1000).collect()
+    n = len(Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids)
+    assert sorted((r["doc_id"], r["n_tokens"]) for r in rows) == [(k, n) for k in range(50)]
+    assert read.value == 1
+
+
 def test_empty_tables_give_no_rows(spark):
     empty = documents(spark, []).limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
