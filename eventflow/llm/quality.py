@@ -1,7 +1,7 @@
 """Quality scores of documents by the labels of their nearest neighbours.
 
-A document is a vector of how often each pair of kinds of characters occurs in
-it, and of how much it repeats itself. A singular value decomposition of the
+A document is a vector of how often each word and each pair of kinds of characters
+occurs in it, and of how much it repeats itself. A singular value decomposition of the
 labelled documents' vectors gives a space of a few latent dimensions. Every
 document is compared there with all labelled ones, and the nearest vote, weighted
 by their similarity."""
@@ -31,14 +31,18 @@ for _b in range(128):
 _KINDS = np.unique(_KINDS, return_inverse=True)[1]
 _N = int(_KINDS.max()) + 1
 
-#: Pairs of kinds, repeated words by distance, words seen before, and no text.
-FEATURES = _N * _N + 6
+#: Columns that words are dealt to by their hashes.
+WORDS = 1024
+
+#: Words, pairs of kinds, repeated words by distance, words seen before, and no text.
+FEATURES = WORDS + _N * _N + 6
 
 
 def _features(batch: pa.RecordBatch) -> np.ndarray:
     """One row of frequencies for each text."""
     data, ends = packed(batch.column("text"))
-    out = np.zeros((len(batch), FEATURES))
+    every = np.zeros((len(batch), FEATURES))
+    counts, out = every[:, :WORDS], every[:, WORDS:]
     sizes = np.diff(ends)
     if len(data) > 1:
         kind, text = _KINDS[data], np.repeat(np.arange(len(batch)), sizes)
@@ -48,6 +52,7 @@ def _features(batch: pa.RecordBatch) -> np.ndarray:
     first, last, begins = words(data, ends, ASCII_SPACE)
     h, n = Stretches(data).hashes(first, last), np.diff(begins)
     text = np.repeat(np.arange(len(batch)), n)
+    counts[:] = np.bincount(text * WORDS + (h % np.uint64(WORDS)).astype(np.int64), minlength=len(batch) * WORDS).reshape(len(batch), -1) / np.maximum(1, n)[:, None]
     for k in (1, 2, 3):
         again = (h[k:] == h[:-k]) & (text[k:] == text[:-k])
         out[:, _N * _N + k - 1] = np.bincount(text[k:][again], minlength=len(batch)) / np.maximum(1, n)
@@ -56,7 +61,7 @@ def _features(batch: pa.RecordBatch) -> np.ndarray:
         if len(long):
             out[i, -3] = 1 - len(np.unique(long)) / len(long)
     out[:, -2] = n == 0
-    return np.sqrt(out)
+    return np.sqrt(every)
 
 
 @dataclass
@@ -88,9 +93,13 @@ def _unit(x: np.ndarray) -> np.ndarray:
 
 
 def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's features other than zero, and their columns."""
     for batch in slices(batches, "text"):
-        features = [x.astype(np.float32).tobytes() for x in _features(batch)]
-        yield pa.RecordBatch.from_arrays([pa.array(features, pa.binary()), batch.column("label")], ["features", "label"])
+        features = _features(batch).astype(np.float32)
+        columns = [np.flatnonzero(x) for x in features]
+        values = pa.array([x[at].tobytes() for x, at in zip(features, columns, strict=True)], pa.binary())
+        columns = pa.array([at.astype(np.uint16).tobytes() for at in columns], pa.binary())
+        yield pa.RecordBatch.from_arrays([values, columns, batch.column("label")], ["features", "columns", "label"])
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", labelled: int = LABELLED) -> Neighbours | None:
@@ -99,10 +108,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
     there are no labels."""
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     sample = labelled_sample(docs, labels, "quality", labelled).select("text", F.col("label").cast("int").alias("label"))
-    rows = sample.mapInArrow(_vectors, "features binary, label int").toArrow()  # 2 * labelled rows at most
+    rows = sample.mapInArrow(_vectors, "features binary, columns binary, label int").toArrow()  # 2 * labelled rows at most
     if not len(rows):
         return None
-    features = np.frombuffer(packed(rows.column("features"))[0], np.float32).reshape(len(rows), FEATURES)
+    columns, ends = packed(rows.column("columns"))
+    features = np.zeros((len(rows), FEATURES), np.float32)
+    features[np.repeat(np.arange(len(rows)), np.diff(ends) // 2), np.frombuffer(columns, np.uint16)] = np.frombuffer(packed(rows.column("features"))[0], np.float32)
     return Neighbours.fit(features, rows.column("label").to_numpy())
 
 

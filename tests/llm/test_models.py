@@ -34,6 +34,17 @@ def test_held_out_documents_are_classified(spark):
     assert accuracy(spark, score_toxicity(docs, labels), "toxic", 0.5) > 0.95
 
 
+def test_words_alone_tell_good_from_bad(spark):
+    """Made-up texts that are spelled alike, each label with words of its own."""
+    r = np.random.default_rng(5)
+    words = ["".join(r.choice(list("aeioubdfgklmnprst"), 6)) for _ in range(200)]
+    texts = [(k, " ".join(r.choice(words[k % 2 :: 2], 80))) for k in range(400)]
+    labels = spark.createDataFrame([(k, k % 2) for k in range(300)], "doc_id long, quality int")
+    docs = documents(spark, texts)
+    scores = {x["doc_id"]: x["score"] for x in score_quality(docs, fit_quality(docs, labels)).collect()}
+    assert all((scores[k] > 0.5) == k % 2 for k in range(300, 400))
+
+
 def test_odd_texts_and_no_labels_get_scores(spark):
     docs = documents(spark)
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
