@@ -1,21 +1,20 @@
 """Passages that occur more than once in a corpus, found byte for byte.
 
-The texts of each slice of the corpus form a shard. A shard's Burrows-Wheeler
-transform lists the suffixes in order, each with the letter before it; equal
-stretches of it are kept as one row with a count. Shards are merged by
-interleaving these rows and refining the interleave in turns. A turn takes blocks
-of neighbouring passages, puts those together that share what all passages of a
-block have in common, and tells them apart by everything that the block covers.
-A common prefix that only one block has ends there; if all that share it agree
-in everything, their passages are repeated; the others go on in smaller blocks,
-down to single passages. So each turn handles less than the one before, and no
-turn sorts all suffixes again.
-
-Two things keep this small. Only suffixes at anchors are listed: the position
-with the smallest hash in every window of half a passage, which any two copies
-of a passage have in common. And suffixes are ordered by 64-bit hashes of their
-prefixes instead of the letters themselves, so that shards can order theirs
-alone; two differing passages have to agree in 128 bits to be taken as equal."""
+Passages are found by fingerprints, 64-bit hashes of stretches of text. No suffix
+array or Burrows-Wheeler transform is built: to merge those of many machines, all
+suffixes of the corpus have to be put in order, while equal fingerprints meet by a
+plain grouping.
+
+Only anchors have fingerprints: the position with the smallest hash in every window
+of half a passage, which any two copies of a passage have in common. An anchor
+stands for a block of neighbouring passages. A turn puts those blocks together that
+share what all passages of a block have in common (their ``name``), and tells them
+apart by everything that the block covers (its ``letter``). A name that only one
+block has ends there; if all that share it agree in everything, their passages are
+repeated; the others go on in smaller blocks, down to single passages. So each turn
+handles less than the one before.
+
+Two differing passages have to agree in 128 bits to be taken as equal."""
 
 from __future__ import annotations
 
@@ -95,8 +94,8 @@ def _blocks(batch: pa.RecordBatch, data: np.ndarray, ends: np.ndarray, length: i
     )
 
 
-def _suffixes(length: int, units: Callable):
-    """Every suffix at an anchor, with the passages that it stands for."""
+def _anchored(length: int, units: Callable):
+    """The block of passages at each anchor."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -107,12 +106,12 @@ def _suffixes(length: int, units: Callable):
     return run
 
 
-def _transform(length: int, units: Callable):
-    """The shards' suffixes in order, runs of equal ones counted."""
+def _counted(length: int, units: Callable):
+    """How often each slice of the corpus has each kind of block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _suffixes(length, units)(batches):
-            name, letter, n = (shard.column(c).to_numpy() for c in ("name", "letter", "n"))
+        for blocks in _anchored(length, units)(batches):
+            name, letter, n = (blocks.column(c).to_numpy() for c in ("name", "letter", "n"))
             order = np.lexsort((letter, name))
             name, letter, n = name[order], letter[order], n[order]
             new = np.ones(len(name), bool)
@@ -167,11 +166,11 @@ KEY = ["text_key", "n_bytes"]
 RUN = [*KEY, "first", "through"]
 
 
-def _merge(shards: DataFrame, suffixes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _matched(counts: DataFrame, blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One turn: the runs of passages that are repeated as a whole, and one run
     for each kind of block that still has to be split."""
-    shared = shards.groupBy("name").agg(F.sum("n").alias("n"), (F.min("letter") != F.max("letter")).alias("splits")).filter("n > 1")
-    met = stored(suffixes.join(stored(shared.select("name", "splits"), "shared-prefixes"), "name"), "interleave")
+    shared = counts.groupBy("name").agg(F.sum("n").alias("n"), (F.min("letter") != F.max("letter")).alias("splits")).filter("n > 1")
+    met = stored(blocks.join(stored(shared.select("name", "splits"), "shared-names"), "name"), "matches")
     split = met.filter("splits")
     kinds = stored(split.groupBy("name", "letter").agg(F.sum("n").alias("n"), F.min(F.struct(*KEY, "first", "last", "anchor")).alias("one")), "kinds")
     whole = split.join(kinds.filter("n > 1").select("name", "letter"), ["name", "letter"])
@@ -181,13 +180,13 @@ def _merge(shards: DataFrame, suffixes: DataFrame) -> tuple[DataFrame, DataFrame
 def _repeated_starts(texts: DataFrame, length: int, units: Callable) -> DataFrame:
     """``(text_key, n_bytes, first, through)``: runs of starts of the passages that
     occur elsewhere too."""
-    suffixes = texts.mapInArrow(_suffixes(length, units), COLUMNS)
-    repeated, still_open = _merge(texts.mapInArrow(_transform(length, units), "name long, letter long, n long"), suffixes)
+    anchored = texts.mapInArrow(_anchored(length, units), COLUMNS)
+    repeated, still_open = _matched(texts.mapInArrow(_counted(length, units), "name long, letter long, n long"), anchored)
     for width in (max(1, min(16, length // 10)), 1):
         runs = still_open.groupBy(KEY).agg(F.collect_list(F.struct("name", "first", "last", "anchor")).alias("open"))
         texts = stored(texts.drop("open").join(runs, KEY), "open-texts")
         blocks = stored(texts.mapInArrow(_narrower(length, width, units), COLUMNS), "blocks")
-        more, still_open = _merge(blocks, blocks)
+        more, still_open = _matched(blocks, blocks)
         repeated = repeated.unionByName(more)
     return repeated
 
