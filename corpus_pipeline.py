@@ -43,12 +43,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of over 50 words that occur more than once, and the characters
-    that a cut divides."""
+    """Cut passages of over 50 words that occur more than once. Cuts lie between
+    words, so they divide no character."""
     others = F.struct(*(c for c in docs.columns if c != "text")).alias("others")
     cut = remove_repeats(docs.select(others, "text"), LEAST_REPEATED, id_column="others", in_words=True)
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    return cut.select("others.*", text.alias("text")).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return cut.select("others.*", F.col("kept").cast("string").alias("text")).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

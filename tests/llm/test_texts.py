@@ -70,6 +70,15 @@ def test_the_pipeline_cuts_repeats_of_over_50_words(spark):
     assert {r["doc_id"]: r["text"] for r in got} == {k: t.replace(over, "") for k, t in enumerate(texts)}
 
 
+def test_the_pipeline_keeps_replacement_characters(spark):
+    """Made-up texts with U+FFFD, beside a cut and without any."""
+    again = prose(33, 60)
+    texts = [f"caf� {again} � end", again, "na�ve text"]
+    docs = spark.createDataFrame([(k, t, len(t)) for k, t in enumerate(texts)], "doc_id long, text string, n_chars int")
+    got = {r["doc_id"]: (r["text"], r["n_chars"]) for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert got == {0: ("caf�  � end", 11), 1: ("", 0), 2: ("na�ve text", 10)}
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicates_equal_all_pairs(spark, size):
     texts = odd_texts() + [(100 + k, prose(50, 200) + " " + prose(60 + k, 8)) for k in range(30)]
