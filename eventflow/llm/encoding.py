@@ -26,7 +26,7 @@ _RUNS, _UNCLEAR = re.compile(r"\s "), re.compile("[\x1c-\x1f]")
 _UNITS = re.compile(r"\s*\S+|\s+")
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letters that stand for bytes in byte-level vocabularies: printable
     Latin-1 characters for themselves, U+0100 and on for the others."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -53,7 +53,7 @@ class ByteLevelEncoder:
         self.library = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as f:
             parts = json.load(f)
-        letters, vocabulary = _byte_letters(), parts["model"]["vocab"]
+        letters, vocabulary = byte_letters(), parts["model"]["vocab"]
         self.special = [t["content"] for t in parts["added_tokens"]]
         merges = [m if isinstance(m, str) else " ".join(m) for m in parts["model"]["merges"]]
         ids = [vocabulary[m.replace(" ", "")] for m in merges]

@@ -8,6 +8,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.llm.alignment import align
 from eventflow.llm.archives import read_archives, write_archives
 from eventflow.llm.contamination import find_contamination
 from eventflow.llm.labelled import held_out
@@ -19,6 +20,7 @@ from eventflow.llm.token_counts import count_tokens
 from eventflow.llm.toxicity import score_toxicity
 from eventflow.llm.url_rules import judge_urls
 from eventflow.llm.vectors import near_vectors
+from eventflow.llm.whitening import whiten
 from eventflow.session import new_work_dir
 
 
@@ -105,3 +107,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of each document; from 0.5 on it counts as toxic."""
     return _scored(score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels")), 0.5)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens in a byte-level vocabulary correspond to those in
+    one of word pieces, its groups of tokens as a digest."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    found = align(_table(spark, folder, "documents"), f"{tokenizers}/byte_bpe_50k.json", f"{tokenizers}/piece_bpe_32k.model", digest=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four uncorrelated components of each embedding."""
+    return whiten(_table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
