@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.llm.components import stored
 from eventflow.llm.contamination import find_contamination
 from eventflow.llm.near_duplicates import near_duplicates
 from eventflow.llm.packing import pack
@@ -23,38 +24,51 @@ LEAST_QUALITY = 0.3
 LEAST_REPEATED = 51
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Number the rows, as ids may be missing or repeated. A table's rows get the
-    same numbers each time that it is read."""
-    return docs.withColumn("row_number", F.monotonically_increasing_id())
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column has it."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The rows with a number each, as ids may be missing or repeated, and the name of
+    that column. They are stored, so that each step that reads them sees the same
+    numbers, however the files are then split."""
+    number = _free_name(docs, "row_number")
+    return stored(docs.withColumn(number, F.monotonically_increasing_id()), "numbered"), number
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that look like those labelled as bad."""
+    """Leave out documents that look like those labelled as bad. Null and empty texts
+    are judged alike; without labels all documents stay."""
     model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_quality(docs, model, keep=docs.columns).filter(F.col("score") >= LEAST_QUALITY).drop("score")
+    score = _free_name(docs, "quality_score")
+    return score_quality(docs, model, keep=docs.columns).toDF(*docs.columns, score).filter(F.col(score) >= LEAST_QUALITY).drop(score)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its runs of five words."""
-    docs = _numbered(docs)
-    copies = near_duplicates(docs, id_column="row_number").filter("not kept").select("row_number")
-    return docs.join(copies, "row_number", "left_anti").drop("row_number")
+    """Keep one document of each group that shares 80 % of its runs of five words.
+    Repeated rows are copies too; documents without words are no copies and stay."""
+    docs, number = _numbered(docs)
+    copies = near_duplicates(docs, id_column=number).filter("not kept and n_shingles > 0").select(number)
+    return docs.join(copies, number, "left_anti").drop(number)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of over 50 words that occur more than once. Cuts lie between
-    words, so they divide no character."""
+    words, so they divide no character. Null texts become empty."""
     others = F.struct(*(c for c in docs.columns if c != "text")).alias("others")
     cut = remove_repeats(docs.select(others, "text"), LEAST_REPEATED, id_column="others", in_words=True)
     return cut.select("others.*", F.col("kept").cast("string").alias("text")).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents of which 5 % or more are passages of the benchmark."""
-    docs = _numbered(docs)
-    found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column="row_number")
-    return docs.join(found.filter("contaminated").select("row_number"), "row_number", "left_anti").drop("row_number")
+    """Leave out documents of which 5 % or more are passages of the benchmark.
+    Documents without words stay."""
+    docs, number = _numbered(docs)
+    found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column=number)
+    return docs.join(found.filter("contaminated").select(number), number, "left_anti").drop(number)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
