@@ -9,12 +9,13 @@ to keep a job running on new files.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.plans.signals import topic_extent
 from eventflow.session import new_work_dir, read_table, table_stream_path, use_utc
-from eventflow.sources.rides import ride_quarantine
 from eventflow.sources.timeseries import read_points
 from eventflow.sources.topics import Transport, point_message_quarantine, read_topic, ride_message_quarantine
 from eventflow.streaming import rides as ride_streams
@@ -34,7 +35,6 @@ TOPIC_EVENT_SCHEMA = (
     "end_time timestamp, start_lon float, start_lat float, end_lon float, end_lat float, passenger_cnt smallint, "
     "event_time timestamp"
 )
-PREDICTION_OUT_SCHEMA = "ride_id long, predicted_minutes int, file_name string, line_no long"
 TEXT_SCHEMA = "arrival_time timestamp, value string"
 
 
@@ -62,26 +62,26 @@ def ride_cleansing_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, f"{work}/out/events", RIDE_EVENT_SCHEMA).drop("batch")
 
 
+def _ingested(spark: SparkSession, folder: str, work: str) -> DataFrame:
+    """Typed events of the ride log, stored once by a stream that sets malformed lines
+    apart, as a stream of their own."""
+    run = _run()
+    ride_streams.ingest_stream(_lines(spark, folder, run), f"{work}/log", f"{work}/checkpoint-log", run)
+    return ride_streams.ingested_events(spark, f"{work}/log")
+
+
 def popular_places_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Popular places emitted by the continuous job (windows the watermark closed);
-    malformed lines are stored apart."""
+    """Popular places emitted by the continuous job (windows the watermark closed)."""
     work = new_work_dir(spark, "popular-places")
-    run = _run()
-    lines = _lines(spark, folder, run)
-    append_stream(ride_quarantine(lines), f"{work}/quarantine", f"{work}/checkpoint-quarantine", run)
-    ride_streams.popular_places_stream(lines, f"{work}/out", f"{work}/checkpoint", run)
+    ride_streams.popular_places_stream(_ingested(spark, folder, work), f"{work}/out", f"{work}/checkpoint", _run())
     return spark.read.parquet(f"{work}/out")
 
 
 def travel_time_prediction_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Predictions of the continuous, stateful prediction job; malformed lines are
-    stored apart."""
+    """Predictions of the continuous, stateful prediction job."""
     work = new_work_dir(spark, "travel-time")
-    run = _run()
-    lines = _lines(spark, folder, run)
-    append_stream(ride_quarantine(lines), f"{work}/quarantine", f"{work}/checkpoint-quarantine", run)
-    ride_streams.prediction_stream(lines, f"{work}/out", f"{work}/checkpoint", run)
-    return read_batches(spark, f"{work}/out", PREDICTION_OUT_SCHEMA).select("ride_id", "predicted_minutes")
+    ride_streams.prediction_stream(_ingested(spark, folder, work), f"{work}/out", f"{work}/checkpoint", _run())
+    return spark.read.schema(ride_streams.PREDICTION_SCHEMA).parquet(f"{work}/out").select("ride_id", "predicted_minutes")
 
 
 def ride_topic_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,14 +144,24 @@ def wave_sums_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _summed(spark, f"{work}/store")
 
 
-def wave_sums_from_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """4-second sums stored by the continuous topic consumer; messages that don't
-    decode are stored apart."""
+def _topic_sums(spark: SparkSession, folder: str, partitions: Sequence[int] = ()) -> DataFrame:
     work = new_work_dir(spark, "wave-sums-topic")
     run = _run()
     records = _topic(spark, folder, "point_topic", run)
     append_stream(point_message_quarantine(records), f"{work}/quarantine", f"{work}/checkpoint-quarantine", run)
     points = signal_streams.decoded_point_stream(records)
-    # All recorded messages are one micro-batch, so no producer lags behind.
-    signal_streams.store_waves(points, f"{work}/store", f"{work}/checkpoint", run, signal_streams.ORDERED)
+    signal_streams.store_waves(points, f"{work}/store", f"{work}/checkpoint", run, signal_streams.ORDERED, partitions)
     return _summed(spark, f"{work}/store")
+
+
+def wave_sums_from_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """4-second sums stored by the continuous topic consumer: those of the windows
+    that every partition has passed. Messages that don't decode are stored apart."""
+    partitions = read_table(spark, folder, "point_topic").select("partition").distinct().collect()
+    return _topic_sums(spark, folder, sorted(r[0] for r in partitions))
+
+
+def closed_wave_sums_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The sums of all windows that any partition has passed. The recorded messages
+    are one micro-batch, so no partition lags behind."""
+    return _topic_sums(spark, folder)

@@ -96,16 +96,18 @@ def ride_quarantine(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_outcome(lines: DataFrame) -> DataFrame:
+    """The parsed lines with their ``outcome``: ``ok`` or ``rejected``."""
+    return parse_ride_log(lines).withColumn("outcome", F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("rejected")))
+
+
 def ingest_ride_log(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write typed events and the quarantine in one pass over the lines.
 
     The parsed lines go to ``path`` partitioned by ``outcome``: ``ok`` holds
     the events, ``rejected`` the quarantine. Read them back with
     :func:`read_ingested_events` and :func:`read_quarantine`."""
-    parsed = parse_ride_log(lines).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("rejected"))
-    )
-    parsed.write.mode(mode).partitionBy("outcome").parquet(path)
+    with_outcome(lines).write.mode(mode).partitionBy("outcome").parquet(path)
 
 
 def read_ingested_events(spark: SparkSession, path: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +40,16 @@ def ordered_watermark(df: DataFrame, time_col: str) -> DataFrame:
     return df.withWatermark(time_col, "0 seconds")
 
 
+def slowest_watermark(streams: Sequence[DataFrame], time_col: str, delay: str = "0 seconds") -> DataFrame:
+    """Put streams together that are in time order, but not in step with each other,
+    such as the partitions of a topic with a producer for each.
+
+    Every stream has a watermark of its own, and Spark closes a window once the
+    smallest of them has passed it, so that none of a stream's rows is late because
+    another one is ahead. A stream without any row so far keeps all windows open."""
+    return reduce(DataFrame.union, (s.withWatermark(time_col, delay) for s in streams))
+
+
 def start(writer: DataStreamWriter, checkpoint: str, run: Run, name: str | None = None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if name:

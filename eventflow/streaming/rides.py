@@ -19,7 +19,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventflow.operators import cells, cleansing, prediction
 from eventflow.sources import rides as ride_source
-from eventflow.session import path_exists, remove_own_folder
 from eventflow.streaming.common import Run, bounded_watermark, file_stream, finish, start, write_batch
 
 # Event-time disorder the windowed jobs wait for before closing a window.
@@ -69,24 +68,38 @@ def cleanse_stream(lines: DataFrame, out_dir: str, checkpoint: str, run: Run = R
     return finish(start(lines.writeStream.foreachBatch(write), checkpoint, run, None), run)
 
 
+def ingest_stream(lines: DataFrame, path: str, checkpoint: str, run: Run = Run()) -> StreamingQuery:
+    """Store arriving lines once each, as typed events or, if malformed, in the
+    quarantine: the table that :func:`eventflow.sources.rides.ingest_ride_log` writes."""
+    writer = ride_source.with_outcome(lines).writeStream.format("parquet").partitionBy("outcome").option("path", path)
+    return finish(start(writer, checkpoint, run), run)
+
+
+def ingested_events(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the typed events that :func:`ingest_stream` stores. What it stored in a
+    micro-batch arrives together, so later lines never come before earlier ones."""
+    stored = file_stream(spark, path, ride_source.INGESTED_SCHEMA, Run())
+    return stored.filter(F.col("outcome") == "ok").select(*ride_source.EVENT_COLUMNS)
+
+
 def popular_places_stream(
-    lines: DataFrame,
+    events: DataFrame,
     out_dir: str,
     checkpoint: str,
     run: Run = Run(),
     threshold: int = cells.POPULAR_THRESHOLD,
     delay: str = DISORDER_BOUND,
 ) -> StreamingQuery:
-    """Popular places, each window emitted once when the watermark (latest
-    event time minus ``delay``) passes its end. Rows later than that are
+    """Popular places of typed events, each window emitted once when the watermark
+    (latest event time minus ``delay``) passes its end. Rows later than that are
     dropped, as the bounded-disorder watermark prescribes.
 
     All events move the watermark, also those outside the city: ``inline`` keeps
     Spark from moving the box filter below it."""
-    timed = bounded_watermark(ride_source.ride_events(lines), "event_time", delay)
+    timed = bounded_watermark(events, "event_time", delay)
     points = F.struct("is_start", "start_lon", "start_lat", "end_lon", "end_lat")
-    events = cleansing.cleanse_rides(timed.select("event_time", F.inline(F.array(points))))
-    placed = cells.assign_cells(events).withColumn("cell", F.col("event_cell"))
+    inside = cleansing.cleanse_rides(timed.select("event_time", F.inline(F.array(points))))
+    placed = cells.assign_cells(inside).withColumn("cell", F.col("event_cell"))
     popular = cells.keep_popular(cells.sliding_counts(placed, ["cell"]), threshold)
     result = cells.with_cell_centers(popular).select("lon", "lat", "window_end", "cnt")
     writer = result.writeStream.format("parquet").option("path", out_dir).outputMode("append")
@@ -94,138 +107,57 @@ def popular_places_stream(
 
 
 PREDICTION_SCHEMA = "ride_id long, predicted_minutes int, file_name string, line_no long"
-# One model per dropoff cell with an entry per direction bucket.
-BUCKETS = 8
-MODEL_STATE_SCHEMA = "n array<long>, sxx array<double>, sxy array<double>"
+MODEL_STATE_SCHEMA = "model array<long>, n array<long>, sxx array<double>, sxy array<double>"
+
+#: Groups of dropoff cells. Python is called once for each in a micro-batch, so they
+#: are far fewer than the cells, but enough to occupy a cluster. The number belongs to
+#: the checkpoint: a job can't go on with another one.
+CELL_GROUPS = 256
+SUMS = ["n", "sxx", "sxy"]
 
 
 def learn_and_predict(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The models of one dropoff cell over one micro-batch, in arrival order.
-
-    END rows add to their bucket's ``n, sxx, sxy``; START rows are predicted
-    from the sums of everything before them in their bucket - the stored
-    model plus the batch's earlier rows: per bucket a few cumulative sums over
-    the sorted batch."""
-    frames = list(chunks)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    """The models of one group of cells over one micro-batch, in arrival order.
+
+    END rows add to the sums of their model; START rows are predicted from the sums of
+    everything before them, in earlier micro-batches or in this one."""
+    rows = pd.concat(list(chunks), ignore_index=True).sort_values(["file_name", "line_no"], kind="stable", ignore_index=True)
     if rows.empty:
         return
-    if len(rows) > 1:
-        rows = rows.sort_values(["file_name", "line_no"], kind="stable")
-    if state.exists:
-        n_state, sxx_state, sxy_state = state.get
-        n0 = np.array(n_state, dtype=np.int64)
-        sxx0 = np.array(sxx_state, dtype=np.float64)
-        sxy0 = np.array(sxy_state, dtype=np.float64)
-    else:
-        n0 = np.zeros(BUCKETS, dtype=np.int64)
-        sxx0 = np.zeros(BUCKETS)
-        sxy0 = np.zeros(BUCKETS)
-    bucket = rows["bucket"].to_numpy(dtype=np.int64)
-    if bucket.min() < 0 or bucket.max() >= BUCKETS:
-        raise ValueError("direction bucket outside 0..7")
-    is_end = ~rows["is_start"].to_numpy(dtype=bool)
-    x = rows["distance_km"].to_numpy(dtype=np.float64)
-    y = rows["travel_minutes"].to_numpy(dtype=np.float64)
-    n = np.empty(len(rows), dtype=np.int64)
-    sxx = np.empty(len(rows))
-    sxy = np.empty(len(rows))
-    for b in np.unique(bucket):
-        m = bucket == b
-        e = is_end[m]
-        n[m] = n0[b] + np.cumsum(e.astype(np.int64))
-        sxx[m] = sxx0[b] + np.cumsum(np.where(e, x[m] * x[m], 0.0))
-        sxy[m] = sxy0[b] + np.cumsum(np.where(e, x[m] * y[m], 0.0))
-        last = np.flatnonzero(m)[-1]
-        n0[b], sxx0[b], sxy0[b] = n[last], sxx[last], sxy[last]
+    model, *sums = state.get if state.exists else ([], [], [], [])
+    known = pd.DataFrame(dict(zip(SUMS, sums, strict=True)), index=pd.Index(model, dtype="int64"), dtype="float64")
+    x, ends = rows["distance_km"], ~rows["is_start"].astype(bool)
+    added = pd.DataFrame({"n": 1.0, "sxx": x * x, "sxy": x * rows["travel_minutes"]}).where(ends, 0.0)
+    before = known.reindex(rows["model"], fill_value=0.0).to_numpy()
+    seen = before + added.groupby(rows["model"]).cumsum()
+    latest = seen.groupby(rows["model"]).last()
+    known = pd.concat([known[~known.index.isin(latest.index)], latest[latest["n"] > 0]])
+    state.update((known.index.tolist(), known["n"].astype("int64").tolist(), known["sxx"].tolist(), known["sxy"].tolist()))
     with np.errstate(divide="ignore", invalid="ignore"):
-        q = np.trunc(sxy / sxx * x)
-    q = np.clip(np.nan_to_num(q, nan=0.0), -2147483648.0, 2147483647.0)
-    pred = np.where((n < 2) | (sxx == 0), -1, q).astype(np.int32)
-    state.update((n0.tolist(), sxx0.tolist(), sxy0.tolist()))
-    starts = ~is_end
-    yield pd.DataFrame(
-        {
-            "ride_id": rows["ride_id"].to_numpy()[starts],
-            "predicted_minutes": pred[starts],
-            "file_name": rows["file_name"].to_numpy()[starts],
-            "line_no": rows["line_no"].to_numpy()[starts],
-        }
-    )
+        minutes = np.trunc(seen["sxy"].to_numpy() / seen["sxx"].to_numpy() * x.to_numpy())
+    minutes = np.clip(np.nan_to_num(minutes, nan=0.0), -(2.0**31), 2.0**31 - 1)
+    rows["predicted_minutes"] = np.where((seen["n"] < 2) | (seen["sxx"] == 0), prediction.NO_PREDICTION, minutes).astype("int32")
+    yield rows.loc[~ends, ["ride_id", "predicted_minutes", "file_name", "line_no"]]
 
 
-def prediction_stream_in_state(lines: DataFrame, out_dir: str, checkpoint: str, run: Run = Run()) -> StreamingQuery:
-    """Predict travel times as ride files arrive, with the models held in
-    Spark's state store: keyed state per dropoff cell (8 buckets each),
-    checkpointed with the read position, updated by a pandas function per
-    cell. Every cell costs a Python call per micro-batch, so this suits small
-    volumes; :func:`prediction_stream` keeps the work in the JVM."""
+def prediction_stream(events: DataFrame, out_dir: str, checkpoint: str, run: Run = Run()) -> StreamingQuery:
+    """Predict travel times as typed events arrive, learning from finished trips in
+    arrival order (file_name, line_no).
+
+    The models are Spark's keyed state, stored in the checkpoint with the read
+    position: after a restart the job goes on as if it had never stopped, and no
+    prediction is lost or emitted twice. A model has its number, ``8 * cell +
+    bucket``, and three sums, so the state is bounded by the grid."""
     # Executors run the state function from this module; ship it by value.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    features = prediction.trip_features(cleansing.cleanse_rides(ride_source.ride_events(lines)))
+    features = prediction.trip_features(cleansing.cleanse_rides(events))
+    model = F.col("dropoff_cell").cast("long") * 8 + F.col("bucket")
     slim = features.select(
-        "dropoff_cell", "bucket", "file_name", "line_no", "ride_id", "is_start", "distance_km", "travel_minutes"
+        F.pmod(F.xxhash64("dropoff_cell"), F.lit(CELL_GROUPS)).alias("cells"), model.alias("model"),
+        "file_name", "line_no", "ride_id", "is_start", "distance_km", "travel_minutes",
     )
-    predicted = slim.groupBy("dropoff_cell").applyInPandasWithState(
+    predicted = slim.groupBy("cells").applyInPandasWithState(
         learn_and_predict, PREDICTION_SCHEMA, MODEL_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     writer = predicted.writeStream.format("parquet").option("path", out_dir).outputMode("append")
     return finish(start(writer, checkpoint, run), run)
-
-
-def _latest_snapshot(spark: SparkSession, model_dir: str, before: int) -> int | None:
-    """Id of the newest model snapshot written by a batch before ``before``."""
-    if not path_exists(spark, model_dir):
-        return None
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(model_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch="):
-            try:
-                ids.append(int(name.split("=", 1)[1]))
-            except ValueError:
-                continue
-    earlier = [i for i in ids if i < before]
-    return max(earlier) if earlier else None
-
-
-def prediction_stream(lines: DataFrame, out_dir: str, checkpoint: str, run: Run = Run(), model_dir: str | None = None) -> StreamingQuery:
-    """Predict travel times as ride files arrive, learning from finished trips
-    in arrival order (file_name, line_no).
-
-    Each micro-batch is scored in the JVM like the batch job: running sums
-    per (dropoff cell, bucket) over the batch, seeded with the models learned
-    by earlier batches. Those models are a versioned table: the batch adds its
-    totals to the previous snapshot and stores the result under its own
-    batch id (bounded by the grid, at most 8 rows per cell). The read position
-    is in the checkpoint, predictions and snapshots are stored per batch id,
-    so a batch replayed after a failure or restart rereads the same snapshot
-    and rewrites the same rows: nothing is lost or emitted twice.
-
-    A replay of batch N needs only snapshot N - 1, so once snapshot N is
-    written, the older snapshots this run wrote are removed."""
-    models = model_dir or f"{out_dir.rstrip('/')}_models"
-    features = prediction.trip_features(cleansing.cleanse_rides(ride_source.ride_events(lines)))
-    written: list[int] = []
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        events = batch.persist()
-        try:
-            prior_id = _latest_snapshot(spark, models, batch_id)
-            prior = spark.read.parquet(f"{models}/batch={prior_id}") if prior_id is not None else None
-            predicted = prediction.predict_online(events, order="arrival", initial=prior)
-            write_batch(predicted.select("ride_id", "predicted_minutes", "file_name", "line_no"), out_dir, batch_id)
-            updated = prediction.add_models(prior, prediction.model_totals(events))
-            write_batch(updated, models, batch_id)
-            written.append(batch_id)
-            for old in [b for b in written if b < batch_id - 1]:
-                remove_own_folder(spark, f"{models}/batch={old}")
-                written.remove(old)
-        finally:
-            events.unpersist()
-
-    return finish(start(features.writeStream.foreachBatch(write), checkpoint, run), run)

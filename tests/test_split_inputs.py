@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventflow.__main__ import main
 from eventflow.functions.points import format_point, parse_point
 from eventflow.plans import rides, streams, text
-from eventflow.sources.rides import read_ride_log_files
+from eventflow.sources.rides import read_quarantine, read_ride_log_files
 from eventflow.sources.timeseries import STORED, read_points, write_points
 from tests.conftest import data_dir
 
@@ -38,10 +38,10 @@ def test_streams_keep_malformed_lines(spark, scratch, monkeypatch):
     folder = data_dir("sf0.001")
     for job in (streams.popular_places_stream, streams.travel_time_prediction_stream):
         job(spark, folder)
-    kept = [f"{scratch}/{work}/quarantine" for work in os.listdir(scratch)]
+    kept = [f"{scratch}/{work}/log" for work in os.listdir(scratch)]
     expected = rows(rides.ride_log_quarantine(spark, folder))
     assert len(kept) == 2 and expected
-    assert all(rows(spark.read.parquet(path)) == expected for path in kept)
+    assert all(rows(read_quarantine(spark, path)) == expected for path in kept)
 
 
 def point(spark, value, written):

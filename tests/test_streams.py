@@ -41,33 +41,20 @@ def split_log(spark, folder, out):
 
 
 def test_prediction_survives_a_restart(spark, scratch):
+    """Half of the files arrive after the job was stopped; it is started anew."""
     folder = data_dir("sf0.001")
     arriving = f"{scratch}/arriving"
     files = split_log(spark, folder, f"{scratch}/all")
-    run = Run(until_caught_up=True, max_files_per_trigger=2)
-    # First run: only the first half of the files has arrived.
-    for i in range(files // 2):
-        shutil.copytree(f"{scratch}/all/part-{i:05d}", f"{arriving}/part-{i:05d}")
-    lines = ride_streams.ride_log_stream(spark, f"{arriving}/*", run)
-    ride_streams.prediction_stream(lines, f"{scratch}/out", f"{scratch}/ck", run)
-    # The rest arrives; the job restarts from its checkpoint.
-    for i in range(files // 2, files):
-        shutil.copytree(f"{scratch}/all/part-{i:05d}", f"{arriving}/part-{i:05d}")
-    lines = ride_streams.ride_log_stream(spark, f"{arriving}/*", run)
-    ride_streams.prediction_stream(lines, f"{scratch}/out", f"{scratch}/ck", run)
-    restarted = read_batches(spark, f"{scratch}/out").select("ride_id", "predicted_minutes")
+    run = Run(until_caught_up=True, max_files_per_trigger=6)
+    for some in (range(files // 2), range(files // 2, files)):
+        for i in some:
+            shutil.copytree(f"{scratch}/all/part-{i:05d}", f"{arriving}/part-{i:05d}")
+        events = ride_source.ride_events(ride_streams.ride_log_stream(spark, f"{arriving}/*", run))
+        ride_streams.prediction_stream(events, f"{scratch}/out", f"{scratch}/ck", run)
+    restarted = spark.read.parquet(f"{scratch}/out").select("ride_id", "predicted_minutes")
     same(restarted, rides.travel_time_prediction_arrival(spark, folder))
 
 
-def test_state_store_prediction_equals_batch(spark, scratch):
-    folder = data_dir("sf0.001")
-    run = Run(until_caught_up=True)
-    lines = ride_streams.ride_log_stream(spark, f"{folder}/ride_log.parq[u]et", run)
-    ride_streams.prediction_stream_in_state(lines, f"{scratch}/out", f"{scratch}/ck", run)
-    got = spark.read.parquet(f"{scratch}/out").select("ride_id", "predicted_minutes")
-    same(got, rides.travel_time_prediction_arrival(spark, folder))
-
-
 def test_cleansing_restart_emits_each_line_once(spark, scratch):
     folder = data_dir("sf0.001")
     files = split_log(spark, folder, f"{scratch}/all")
@@ -146,20 +133,22 @@ def test_landing_raw_logs_keeps_line_numbers(spark, scratch):
 def test_popular_places_stream_emits_the_closed_batch_windows(spark):
     folder = data_dir("sf0.001")
     got = streams.popular_places_stream(spark, folder)
-    latest = rides.ride_cleansing(spark, folder).agg(F.max("event_time")).first()[0]
+    latest = rides.ride_log_ingest(spark, folder).agg(F.max("event_time")).first()[0]  # inside the city or not
     cutoff = latest - dt.timedelta(seconds=60)
     expected = rides.popular_places(spark, folder).filter(F.col("window_end") <= F.lit(cutoff))
     assert got.count() > 0
     same(got, expected)
 
 
-def test_topic_wave_sums_stream_equals_closed_batch_windows(spark):
+@pytest.mark.parametrize("job, closed_by", [(streams.closed_wave_sums_stream, F.max), (streams.wave_sums_from_topic_stream, F.min)])
+def test_topic_wave_sums_streams_equal_closed_batch_windows(spark, job, closed_by):
+    """Windows close when the first, or the last, partition has passed them."""
     from eventflow.plans import signals
 
     folder = data_dir("sf0.01")
-    got = streams.wave_sums_from_topic_stream(spark, folder)
-    latest = signals.point_topic_decode(spark, folder).agg(F.max("ts")).first()[0]
+    latest = signals.point_topic_decode(spark, folder).groupBy("partition").agg(F.max("ts").alias("ts")).agg(closed_by("ts")).first()[0]
     batch = signals.wave_sums_from_topic(spark, folder)
     window_end = F.timestamp_micros(F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(4_000_000)) + 4_000_000)
     expected = batch.filter(window_end <= F.lit(latest))
-    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()], rel=1e-9, abs_=1e-9)
+    assert expected.count() > 0
+    assert_same_rows([tuple(r) for r in job(spark, folder).collect()], [tuple(r) for r in expected.collect()], rel=1e-9, abs_=1e-9)

@@ -6,8 +6,10 @@ import datetime as dt
 
 import pytest
 
-from eventflow.operators import cells
+from eventflow.operators import cells, signals
+from eventflow.sources.timeseries import read_points
 from eventflow.streaming.common import Run, file_stream, finish, start
+from eventflow.streaming.signals import ORDERED, SUMMED_MEASUREMENT, store_waves
 
 SCHEMA = "cell int, event_time timestamp"
 
@@ -43,3 +45,23 @@ def test_rows_behind_the_watermark_are_dropped(spark, scratch, batches, early, l
     assert [got.get(e) for e in (300, 600, 900)] == [early] * 3
     assert [got.get(e) for e in (1200, 1500, 1800)] == [late] * 3
     assert not any(e > 5000 for e in got)
+
+
+def test_no_point_of_a_slow_partition_is_lost(spark, scratch):
+    """Made-up points of two producers, one of them 30 seconds behind. The job is
+    stopped and started again halfway."""
+    schema, points = "partition int, ts timestamp, value double", []
+    run = Run(max_files_per_trigger=1)
+    for part in (range(4), range(4, 8)):
+        for i in part:
+            rows = [(p, dt.datetime.fromtimestamp(1_000_000 + 10 * i + k - 30 * p, dt.timezone.utc), 0.1 * k + p) for k in range(10) for p in (0, 1)]
+            points += rows
+            spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/landing/b{i}")
+        arriving = file_stream(spark, f"{scratch}/landing/*", schema, run)
+        store_waves(arriving, f"{scratch}/store", f"{scratch}/checkpoint", run, ORDERED, partitions=[0, 1])
+    got = {(r["key"], r["ts"]): r["value"] for r in read_points(spark, f"{scratch}/store").filter(f"measurement = '{SUMMED_MEASUREMENT}'").collect()}
+    slow = max(t for p, t, _ in points if p == 1)
+    sums = signals.window_sums(signals.sawtooth_and_sine(spark.createDataFrame(points, schema))).collect()
+    expected = {(r["key"], r["ts"]): r["value"] for r in sums if int(r["ts"].timestamp()) // 4 * 4 + 4 <= slow.timestamp()}
+    assert len(expected) > 30
+    assert got == pytest.approx(expected)
