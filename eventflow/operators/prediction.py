@@ -74,7 +74,6 @@ def predict_online(
     order: str = "event_time",
     block_seconds: int = SCAN_BLOCK_SECONDS,
     block_lines: int = 1 << 20,
-    initial: DataFrame | None = None,
 ) -> DataFrame:
     """Predict every START from the trips of its (cell, bucket) seen before it.
 
@@ -83,9 +82,6 @@ def predict_online(
     at or before it started. ``order="arrival"``: events in log order
     (file_name, line_no), as a stream consumes them.
 
-    ``initial`` (``dropoff_cell, bucket, n, sxx, sxy``) seeds the models with
-    what was learned before these events, e.g. by earlier micro-batches.
-
     Returns the START rows with ``predicted_minutes`` (and their features).
     Later events never change an earlier prediction."""
     is_end = ~F.col("is_start")
@@ -104,23 +100,6 @@ def predict_online(
     else:
         raise ValueError("order must be 'event_time' or 'arrival'")
     scanned = running_sums(features, ["dropoff_cell", "bucket"], order_cols, block, sums)
-    if initial is not None:
-        seed = _bounded_model(
-            initial.select(
-                "dropoff_cell",
-                "bucket",
-                F.col("n").alias("_n0"),
-                F.col("sxx").alias("_sxx0"),
-                F.col("sxy").alias("_sxy0"),
-            )
-        )
-        scanned = (
-            scanned.join(seed, on=["dropoff_cell", "bucket"], how="left")
-            .withColumn("n", F.col("n") + F.coalesce(F.col("_n0"), F.lit(0)))
-            .withColumn("sxx", F.col("sxx") + F.coalesce(F.col("_sxx0"), F.lit(0.0)))
-            .withColumn("sxy", F.col("sxy") + F.coalesce(F.col("_sxy0"), F.lit(0.0)))
-            .drop("_n0", "_sxx0", "_sxy0")
-        )
     return scanned.filter(F.col("is_start")).withColumn(
         "predicted_minutes", predicted_minutes(F.col("n"), F.col("sxx"), F.col("sxy"), x)
     ).drop("n", "sxx", "sxy")
@@ -162,34 +141,6 @@ def _bounded_model(model: DataFrame, grid: Grid = NYC) -> DataFrame:
     return F.broadcast(model) if rows <= MODEL_BROADCAST_MAX_ROWS else model
 
 
-def model_totals(features: DataFrame) -> DataFrame:
-    """What a set of events adds to the models: ``dropoff_cell, bucket, n, sxx, sxy``."""
-    x = F.col("distance_km")
-    return (
-        features.filter(~F.col("is_start"))
-        .groupBy("dropoff_cell", "bucket")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(x * x).alias("sxx"),
-            F.sum(x * F.col("travel_minutes")).alias("sxy"),
-        )
-    )
-
-
-def add_models(a: DataFrame | None, b: DataFrame) -> DataFrame:
-    """Sum two model tables key by key."""
-    if a is None:
-        return b
-    keys = ["dropoff_cell", "bucket"]
-    both = a.alias("a").join(b.alias("b"), on=keys, how="full_outer")
-    return both.select(
-        *keys,
-        (F.coalesce(F.col("a.n"), F.lit(0)) + F.coalesce(F.col("b.n"), F.lit(0))).alias("n"),
-        (F.coalesce(F.col("a.sxx"), F.lit(0.0)) + F.coalesce(F.col("b.sxx"), F.lit(0.0))).alias("sxx"),
-        (F.coalesce(F.col("a.sxy"), F.lit(0.0)) + F.coalesce(F.col("b.sxy"), F.lit(0.0))).alias("sxy"),
-    )
-
-
 def predict_offline(starts: DataFrame, model: DataFrame, grid: Grid = NYC) -> DataFrame:
     """Score START rows against a fitted model (``cell, bucket, slope``):
     ``trunc(slope * x)``, or -1 where the cell has no usable model."""
