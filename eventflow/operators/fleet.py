@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventflow.operators.cells import WINDOW_SIZE, WINDOW_SLIDE
+
 
 def rides_under_way(events: DataFrame) -> DataFrame:
     """``hour, started, peak`` for every hour in which a ride starts or ends: the
@@ -31,3 +33,18 @@ def rides_under_way(events: DataFrame) -> DataFrame:
     hours = within.groupBy("hour").agg(F.sum("started").alias("started"), F.sum("change").alias("change"), F.max("level").alias("level"))
     before = F.sum("change").over(Window.orderBy("hour")) - F.col("change")
     return hours.select("hour", "started", (before + F.col("level")).alias("peak"))
+
+
+def taxis_due(starts: DataFrame, ends: DataFrame) -> DataFrame:
+    """``cell, window_start, due, arrived`` per dropoff cell and sliding window: rides
+    predicted to end in the window, and those that did.
+
+    Only rides that started before the window count, as no others are known by then.
+    ``starts`` have ``predicted_minutes``, negative where there is no prediction. Both
+    counts come from one aggregation, combined before its shuffle."""
+    due_at = F.timestamp_micros(F.unix_micros("start_time") + F.col("predicted_minutes").cast("long") * 60_000_000)
+    predicted = starts.filter("predicted_minutes >= 0").select("dropoff_cell", "start_time", due_at.alias("at"), F.lit(True).alias("is_due"))
+    ended = ends.select("dropoff_cell", "start_time", F.col("event_time").alias("at"), F.lit(False).alias("is_due"))
+    windows = predicted.unionByName(ended).withColumn("window_start", F.window("at", WINDOW_SIZE, WINDOW_SLIDE)["start"])
+    known = windows.filter("start_time < window_start").groupBy(F.col("dropoff_cell").alias("cell"), "window_start")
+    return known.agg(F.count_if("is_due").alias("due"), F.count_if(~F.col("is_due")).alias("arrived"))

@@ -14,9 +14,10 @@ from eventflow.functions.grid import in_box
 from eventflow.functions.ridelines import format_ride_line
 from eventflow.operators import audits, cells, cleansing, fleet, prediction, routes
 from eventflow.operators.scans import running_max_before
-from eventflow.session import read_table, use_utc
+from eventflow.session import new_work_dir, read_table, use_utc
 from eventflow.sources import rides as ride_source
-from eventflow.sources.topics import ride_messages
+from eventflow.sources.sinks import write_lines
+from eventflow.sources.topics import Transport, publish, read_messages, ride_messages
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,8 +34,11 @@ def _cleansed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ride_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed ride events of every valid log line."""
-    return _events(spark, folder)
+    """Typed ride events of every valid log line, stored as a table with the
+    malformed lines apart."""
+    table = new_work_dir(spark, "ride-log")
+    ride_source.ingest_ride_log(_lines(spark, folder), table)
+    return ride_source.read_ingested_events(spark, table)
 
 
 def load_ride_logs(spark: SparkSession, logs: str, table: str) -> DataFrame:
@@ -97,13 +101,18 @@ def ride_box_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ride_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleansed events written back as log lines."""
-    return _cleansed(spark, folder).select("file_name", "line_no", format_ride_line().alias("value"))
+    """Cleansed events as log lines, also written as text files."""
+    lines = _cleansed(spark, folder).select("file_name", "line_no", format_ride_line().alias("value"))
+    write_lines(lines, new_work_dir(spark, "ride-lines"))
+    return lines
 
 
 def ride_topic_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages for the cleansedRides topic: one unkeyed log line per event."""
-    return ride_messages(_cleansed(spark, folder))
+    """Publish cleansed events to a new cleansedRides topic, one unkeyed log line per
+    event, and return its messages."""
+    topic = Transport("parquet", path=new_work_dir(spark, "ride-topic"))
+    publish(ride_messages(_cleansed(spark, folder)), topic)
+    return read_messages(spark, topic)
 
 
 def ride_grid_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,6 +203,16 @@ ONLINE_COLUMNS = (
 )
 
 
+def taxis_due(spark: SparkSession, folder: str) -> DataFrame:
+    """How many taxis are predicted to become free per dropoff cell and window, and how
+    many did: ``cell, window_start, due, arrived``. The forecast is stored."""
+    features = _features(spark, folder).select(*ONLINE_COLUMNS, "start_time").checkpoint()
+    starts = prediction.predict_online(features, block_seconds=prediction.choose_block_seconds(features, 1.0))
+    forecast = new_work_dir(spark, "taxis-due")
+    fleet.taxis_due(starts, features.filter(~F.col("is_start"))).write.parquet(forecast)
+    return spark.read.schema("cell int, window_start timestamp, due long, arrived long").parquet(forecast)
+
+
 def _online(spark: SparkSession, folder: str, order: str) -> DataFrame:
     """Online predictions. The blocked scan passes over its input twice (rows,
     then block totals); the parsed feature columns are checkpointed to the

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from eventflow.operators import series
 from eventflow.session import new_work_dir, read_table, use_utc
+from eventflow.sources.rollups import read_rollups, update_rollups
 from eventflow.sources.sinks import write_lines
-from eventflow.sources.timeseries import line_protocol, read_points, write_points
+from eventflow.sources.timeseries import STORED, line_protocol, read_points, write_points
 
 
 def _writes(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,6 +49,20 @@ def store_partitions(spark: SparkSession, folder: str) -> DataFrame:
     return days.agg(F.count("*").alias("points"), F.max("written_at").alias("last_written"))
 
 
+def series_rollups(spark: SparkSession, folder: str) -> DataFrame:
+    """Minute rollups of every series, kept up to date as each day's writes arrive. The
+    first day's are taken in twice, as after a failure."""
+    work = new_work_dir(spark, "rollups")
+    day = F.to_date("written_at").alias("day")
+    _writes(spark, folder).select("*", day).write.partitionBy("day").parquet(f"{work}/arrived")
+    arrived = spark.read.schema(f"{STORED}, day date").parquet(f"{work}/arrived")
+    days = [r[0] for r in arrived.select("day").distinct().orderBy("day").collect()]  # one row per day
+    for batch in [*range(len(days)), *range(len(days))[:1]]:
+        writes = arrived.filter(F.col("day").eqNullSafe(F.lit(days[batch]))).drop("day")
+        update_rollups(writes, f"{work}/store", f"{work}/rollups", batch)
+    return read_rollups(spark, f"{work}/rollups")
+
+
 def series_tumbling_sums(spark: SparkSession, folder: str) -> DataFrame:
     """4-second sums of every series of measurement ``sensors``."""
     sensors = _current(spark, folder).filter(F.col("measurement") == "sensors")

@@ -9,7 +9,7 @@ from eventflow.operators import signals
 from eventflow.operators.series import dashboard_data
 from eventflow.session import new_work_dir, read_table, use_utc
 from eventflow.sources.timeseries import read_points, write_points
-from eventflow.sources.topics import decode_point_messages, point_message_quarantine, point_messages
+from eventflow.sources.topics import Transport, decode_point_messages, point_message_quarantine, point_messages, publish, read_messages
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,19 +36,31 @@ def sawtooth_series(spark: SparkSession, folder: str) -> DataFrame:
     return signals.sawtooth_series(spark, t0_ms or 0, n)
 
 
+def _stored_series(spark: SparkSession, store: str, measurement: str) -> DataFrame:
+    return read_points(spark, store).filter(F.col("measurement") == measurement).select("key", "ts", "value")
+
+
 def wave_points(spark: SparkSession, folder: str) -> DataFrame:
-    """The sawtooth and its sine as keyed points (measurement ``sensors``)."""
-    return signals.sawtooth_and_sine(sawtooth_series(spark, folder))
+    """The sawtooth and its sine as keyed points, stored as measurement ``sensors``."""
+    store = f"{new_work_dir(spark, 'waves')}/store"
+    write_points(signals.sawtooth_and_sine(sawtooth_series(spark, folder)), "sensors", store)
+    return _stored_series(spark, store, "sensors")
 
 
 def wave_sums(spark: SparkSession, folder: str) -> DataFrame:
-    """4-second sums of both keyed series (measurement ``sensors-summed``)."""
-    return signals.window_sums(wave_points(spark, folder))
+    """4-second sums of both keyed series, stored as measurement ``sensors-summed``
+    beside their points."""
+    store = f"{new_work_dir(spark, 'waves')}/store"
+    store_wave_sums(spark, folder, store)
+    return _stored_series(spark, store, "sensors-summed")
 
 
 def sawtooth_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """sawtoothWaves messages, ``(millis,value)``, for the generated series."""
-    return point_messages(sawtooth_series(spark, folder))
+    """Publish the generated series to a new sawtoothWaves topic, a message
+    ``(millis,value)`` per point, and return its messages."""
+    topic = Transport("parquet", path=new_work_dir(spark, "point-topic"))
+    publish(point_messages(sawtooth_series(spark, folder)), topic)
+    return read_messages(spark, topic)
 
 
 def point_topic_decode(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,8 +74,12 @@ def point_topic_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wave_sums_from_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """Sawtooth and sine 4-second sums from the decoded topic points."""
-    return signals.window_sums(signals.sawtooth_and_sine(decode_point_messages(_records(spark, folder))))
+    """Sawtooth and sine 4-second sums from the decoded topic points, stored beside
+    these. Messages that don't decode are stored apart."""
+    work = new_work_dir(spark, "topic-waves")
+    point_topic_quarantine(spark, folder).write.parquet(f"{work}/quarantine")
+    store_wave_sums(spark, folder, f"{work}/store", from_topic=True)
+    return _stored_series(spark, f"{work}/store", "sensors-summed")
 
 
 def point_disorder_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +99,7 @@ def store_wave_sums(spark: SparkSession, folder: str, store: str, from_topic: bo
     if from_topic:
         points = signals.sawtooth_and_sine(decode_point_messages(_records(spark, folder)))
     else:
-        points = wave_points(spark, folder)
+        points = signals.sawtooth_and_sine(sawtooth_series(spark, folder))
     write_points(points, "sensors", store, tag="sensors")
     write_points(signals.window_sums(points), "sensors-summed", store, tag="sensors-summed")
 

@@ -14,10 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.operators.cleansing import cleanse_rides
 from eventflow.plans.signals import topic_extent
 from eventflow.session import new_work_dir, read_table, table_stream_path, use_utc
+from eventflow.sources.rides import ingest_ride_log, read_ingested_events
 from eventflow.sources.timeseries import read_points
-from eventflow.sources.topics import Transport, point_message_quarantine, read_topic, ride_message_quarantine
+from eventflow.sources.topics import Transport, point_message_quarantine, publish, read_topic, ride_message_quarantine, ride_messages
 from eventflow.streaming import rides as ride_streams
 from eventflow.streaming import series as series_streams
 from eventflow.streaming import signals as signal_streams
@@ -103,6 +105,30 @@ def popular_places_by_type_stream(spark: SparkSession, folder: str) -> DataFrame
     return spark.read.parquet(f"{work}/out")
 
 
+def ride_topic_daily_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """What the topic's consumer takes in on each day: ``event_date, messages,
+    first_offset, last_offset``.
+
+    A new topic gets the cleansed events of one date at a time. After each of these
+    publishes the consumer resumes from its checkpoint and appends what is new to its
+    table of events."""
+    use_utc(spark)
+    work = new_work_dir(spark, "daily-feed")
+    ingest_ride_log(read_table(spark, folder, "ride_log"), f"{work}/log")
+    events = cleanse_rides(read_ingested_events(spark, f"{work}/log"))
+    events.withColumn("date", F.to_date("event_time")).write.partitionBy("date").parquet(f"{work}/days")
+    days = spark.read.schema(f"{RIDE_EVENT_SCHEMA}, date date").parquet(f"{work}/days")
+    topic, run = Transport("parquet", path=f"{work}/topic"), _run()
+    for (day,) in days.select("date").distinct().orderBy("date").collect():  # one row per day
+        publish(ride_messages(days.filter(F.col("date") == F.lit(day))), topic)
+        topic_streams.ingest_topic_stream(read_topic(spark, topic, streaming=True), f"{work}/consumed", f"{work}/checkpoint", run)
+    events = read_batches(spark, f"{work}/consumed/events", TOPIC_EVENT_SCHEMA)
+    return events.groupBy("batch").agg(
+        F.to_date(F.min("event_time")).alias("event_date"), F.count("*").alias("messages"),
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
+    ).drop("batch")
+
+
 def series_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The store written by the continuous upsert job."""
     use_utc(spark)

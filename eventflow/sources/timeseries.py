@@ -7,6 +7,7 @@ replaces it.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 import numpy as np
@@ -113,9 +114,13 @@ def write_points(
     remove_own_folder(spark, staging)
 
 
-def read_points(spark, path: str) -> DataFrame:
+def read_points(spark, path: str, days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """The stored points ``(measurement, key, ts, value, written_at)``; empty
-    when nothing has been stored yet."""
+    when nothing has been stored yet. With ``days``, a first and a last one, only the
+    partitions of these are read."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], STORED)
-    return _stored(spark, path).select("measurement", "key", "ts", "value", "written_at")
+    table = _stored(spark, path)
+    if days:
+        table = table.filter(F.col("date").between(*map(F.lit, days)))
+    return table.select("measurement", "key", "ts", "value", "written_at")

@@ -10,12 +10,14 @@ copy of one in Parquet files.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.points import format_point, parse_point
 from eventflow.functions.ridelines import RIDE_EVENT_COLUMNS, format_ride_line, parse_ride_text
+from eventflow.session import child_folders, new_work_dir, path_exists, remove_own_folder
 
 TOPIC_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, "
@@ -27,6 +29,9 @@ TOPIC_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "t
 RIDES_TOPIC = "cleansedRides"
 POINTS_TOPIC = "sawtoothWaves"
 
+# Folders of a topic recorded in files: one per publish, named after its last offset.
+PUBLISHED = "last_offset="
+
 
 @dataclass(frozen=True)
 class Transport:
@@ -60,6 +65,11 @@ def read_topic(
     return records.select(*TOPIC_COLUMNS)
 
 
+def read_messages(spark: SparkSession, transport: Transport) -> DataFrame:
+    """The ``(topic, value)`` of a topic's messages, values as text."""
+    return read_topic(spark, transport).select("topic", F.col("value").cast("string").alias("value"))
+
+
 def _decoded_text() -> F.Column:
     text = F.col("value").cast("string")
     return F.when(F.col("value").isNotNull() & F.is_valid_utf8(text), text)
@@ -134,27 +144,55 @@ def point_messages(points: DataFrame, topic: str = POINTS_TOPIC) -> DataFrame:
     return points.select(F.lit(topic).alias("topic"), format_point().alias("value"))
 
 
-def as_topic_records(messages: DataFrame, first_offset: int = 0) -> DataFrame:
+def as_topic_records(messages: DataFrame, partition: Column, offset: Column) -> DataFrame:
     """``(topic, value)`` messages as topic records with the Kafka source's
-    columns, for transports that record a topic in files: the writing task is
-    the partition and offsets increase in write order within it, starting at
-    ``first_offset``."""
+    columns, for transports that record a topic in files."""
     return messages.select(
         F.lit(None).cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         "topic",
-        F.spark_partition_id().alias("partition"),
-        (F.lit(first_offset) + F.monotonically_increasing_id()).alias("offset"),
+        partition.alias("partition"),
+        offset.alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
 
 
-def publish(messages: DataFrame, transport: Transport, mode: str = "append") -> None:
-    """Write ``(topic, value)`` messages through a transport (batch): to Kafka,
-    or as topic records in files that :func:`read_topic` reads back."""
+def next_offset(spark: SparkSession, path: str) -> int:
+    """The offset that the next message of a topic recorded in files gets. Each
+    finished publish has a folder named after its last offset, so listing them
+    answers this, however many messages the topic holds."""
+    published = [f for f in child_folders(spark, path) if PUBLISHED in f]
+    return 1 + max((int(f.rpartition("=")[2]) for f in published if path_exists(spark, f"{f}/_SUCCESS")), default=-1)
+
+
+def _record_in_files(messages: DataFrame, transport: Transport) -> None:
+    spark, path = messages.sparkSession, transport.path.rstrip("/")
+    staged = new_work_dir(spark, "messages")
+    # The number of the writing task, then the message's place in it, from 0.
+    messages.select("topic", "value", F.monotonically_increasing_id().alias("row")).write.parquet(staged)
+    rows = spark.read.schema("topic string, value string, row long").parquet(staged)
+    rows = rows.withColumn("task", F.shiftright("row", 33))
+    tasks = rows.groupBy("task").agg(F.count("*").alias("n")).orderBy("task").collect()  # one row per task
+    first = next_offset(spark, path)
+    begins = list(accumulate((r["n"] for r in tasks), initial=first))
+    if tasks:
+        starts = spark.createDataFrame([(r["task"], b) for r, b in zip(tasks, begins)], "task long, begin long")
+        offset = F.col("begin") + F.col("row").bitwiseAND((1 << 33) - 1)
+        records = as_topic_records(rows.join(F.broadcast(starts), "task"), F.lit(0), offset)
+        records.write.format(transport.format).options(**transport.options).mode("append").save(f"{path}/{PUBLISHED}{begins[-1] - 1}")
+    remove_own_folder(spark, staged)
+
+
+def publish(messages: DataFrame, transport: Transport) -> None:
+    """Append ``(topic, value)`` messages to a topic through a transport (batch): to
+    Kafka, or as records in files that :func:`read_topic` reads back.
+
+    A topic in files has one partition. Its offsets start at 0 and go on from one
+    publish to the next without gaps, so a consumer can resume from the last one it
+    saw. Only one job may publish to it at a time."""
     if transport.format == "kafka":
         writer = messages.write.format("kafka").options(**transport.options)
+        writer.save(transport.path) if transport.path else writer.save()
     else:
-        writer = as_topic_records(messages).write.format(transport.format).options(**transport.options).mode(mode)
-    writer.save(transport.path) if transport.path else writer.save()
+        _record_in_files(messages, transport)

@@ -75,7 +75,8 @@ def publish_stream(messages: DataFrame, transport, checkpoint: str, run: Run = R
         return finish(start(writer, checkpoint, run), run)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        records = as_topic_records(batch, first_offset=batch_id << BATCH_OFFSET_SHIFT)
+        offset = F.lit(batch_id << BATCH_OFFSET_SHIFT) + F.monotonically_increasing_id()
+        records = as_topic_records(batch, F.spark_partition_id(), offset)
         records.write.format(transport.format).options(**transport.options).mode("overwrite").save(
             f"{transport.path.rstrip('/')}/batch={batch_id}"
         )

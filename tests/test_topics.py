@@ -77,3 +77,15 @@ def test_publish_then_consume_counts_the_cleansed_rides(spark, scratch):
     got = popular(consumed, 10).collect()
     expected = popular(cleansing.cleanse_rides(cleansed), 10).collect()
     assert len(got) > 0 and sorted(got) == sorted(expected)
+
+
+def test_a_topic_in_files_goes_on_without_gaps(spark, scratch):
+    from eventflow.sources.topics import Transport, publish, read_topic
+
+    topic = Transport("parquet", path=f"{scratch}/topic")
+    for first, n, tasks in ((0, 10, 3), (10, 0, 1), (10, 5, 2)):
+        values = spark.range(first, first + n, numPartitions=tasks)
+        publish(values.select(F.lit("numbers").alias("topic"), F.col("id").cast("string").alias("value")), topic)
+    rows = read_topic(spark, topic).select("partition", "offset", F.col("value").cast("string")).collect()
+    assert sorted(r["offset"] for r in rows) == list(range(15)) and {r["partition"] for r in rows} == {0}
+    assert all(r["value"] == str(r["offset"]) for r in rows)
