@@ -38,6 +38,9 @@ BIG, BIG_COUNT = 0xFFFFFFFF, 0xFFFF
 #: Bytes of records that a task fetches at least, if there are as many.
 RANGE_BYTES = 1 << 25
 
+#: Tasks that fetch records, at the most; each then fetches more.
+MOST_TASKS = 50_000
+
 
 class PackageWriter:
     """Writes stored members one after the other, with 64-bit sizes."""
@@ -223,8 +226,11 @@ def read_archives(packages: DataFrame) -> DataFrame:
     """The records of ZIP packages, given the column ``package`` with their
     paths: ``(id, url, payload_bytes, payload_digest, record_type, refers_to,
     payload)``. Revisits have no payload, but the length and digest of theirs."""
-    index = packages.select("package").mapInArrow(_index, "package string, offset long, length long")
-    ranges = index.withColumn("range", F.floor(F.col("offset") / RANGE_BYTES)).repartition("package", "range")
+    index = stored(packages.select("package").mapInArrow(_index, "package string, offset long, length long"), "index")
+    # The index is small whatever it points to, so the records' bytes set the number of tasks.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = min(MOST_TASKS, 1 + size // RANGE_BYTES)
+    ranges = index.withColumn("range", F.floor(F.col("offset") / RANGE_BYTES)).repartition(tasks, "package", "range")
     return ranges.drop("range").mapInPandas(
         _fetch, "id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
     )
