@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventflow.llm.archives import read_archives, write_archives
+from eventflow.llm.components import stored
 from eventflow.llm.labelled import held_out
 from eventflow.llm.quality import fit_quality, score_quality
 from eventflow.llm.toxicity import score_toxicity
@@ -75,6 +76,22 @@ def test_near_vectors_equal_all_pairs(spark, monkeypatch, cell):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 
 
+def test_evenly_spread_vectors_are_stored_once(spark, monkeypatch):
+    """However many cells a vector has to be compared with."""
+    written = []
+
+    def counted(df, name):
+        table = stored(df, name)
+        written.append((name, table.count()))
+        return table
+
+    monkeypatch.setattr("eventflow.llm.vectors.CELL", 20)
+    monkeypatch.setattr("eventflow.llm.vectors.stored", counted)
+    spread = np.random.default_rng(8).normal(size=(300, 16))
+    near_vectors(spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(spread)], "vec_id long, embedding array<double>")).count()
+    assert written and all(n <= 300 for _, n in written), written
+
+
 def test_archives_read_back_and_open_as_zip(spark, scratch):
     pages = [(1, "http://a/\r\nX: y", "same"), (2, None, "same"), (3, "http://b", None), (4, "http://c", "é\r\n\r\nend"), (None, "http://d", "alone"), (5, "http://e", "")]
     table = spark.createDataFrame([(*p, "z") for p in pages], "page_id long, url string, html string, payload string")
