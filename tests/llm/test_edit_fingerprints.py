@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from eventflow.llm.edit_fingerprints import BITS, edit_fingerprint, fingerprint_text, likeness, similar_texts, text_bits
@@ -60,3 +62,30 @@ def test_similar_texts_are_grouped(spark):
     assert all(r["kept"] == (r["doc_id"] is not None and r["doc_id"] == r["component_id"]) for r in got)
     assert len(set(expected.values())) < 20
     assert similar_texts(docs.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("crowd", [1 << 16, 8])
+def test_no_link_between_fingerprints_is_missed(spark, monkeypatch, crowd):
+    """Made-up fingerprints: chains in which only neighbours are alike, just enough,
+    and a crowd around one fingerprint of which some are like few others."""
+    monkeypatch.setattr("eventflow.llm.edit_fingerprints.CROWD", crowd)
+    r, prints = np.random.default_rng(4), []
+
+    def changed(bits, n):
+        bits = bits.copy()
+        bits[r.choice(BITS, n, replace=False)] ^= True
+        return bits
+
+    for _ in range(60):
+        prints.append(r.random(BITS) < 0.5)
+        for _ in range(4):
+            prints.append(changed(prints[-1], 25))
+    prints += [changed(prints[0], int(n)) for n in r.integers(5, 40, 60)]
+    prints = np.array(prints)[r.permutation(len(prints))]
+    near = (prints[:, None] != prints[None]).sum(2) <= 25
+    expected = np.arange(len(prints))
+    for _ in prints:
+        expected = np.where(near, expected, len(prints)).min(1)
+    rows = [(k, p.tolist()) for k, p in enumerate(np.packbits(prints, axis=1).view(">i8"))]
+    got = similar_texts(spark.createDataFrame(rows, "doc_id long, fingerprint array<long>")).collect()
+    assert {x["doc_id"]: x["component_id"] for x in got} == dict(enumerate(expected.tolist()))
