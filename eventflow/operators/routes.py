@@ -10,7 +10,7 @@ a second step in one move (it can skip a cell or overshoot the target column);
 The walk is a loop whose next step depends on the last, which SQL
 expressions can only express by rebuilding arrays at every step. It runs in
 ``mapInPandas`` instead: a batch of trips advances one move per numpy step,
-and the crossed cells come back as flat rows.
+and each trip's cells come back as one array, which Spark turns into rows.
 """
 
 from __future__ import annotations
@@ -20,131 +20,125 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from eventflow.functions.grid import NYC, Grid, grid_x, grid_y
 
 NEAR = 0.05
 
 
-def walk_table(
+def walk_cells(
     sx: np.ndarray, sy: np.ndarray, ex: np.ndarray, ey: np.ndarray, columns: int, symmetric: bool
-) -> tuple[np.ndarray, np.ndarray]:
-    """Walk every trip of a batch together, one move per numpy step.
+) -> list[np.ndarray]:
+    """Walk every trip of a batch; returns one int array of cells per trip.
 
-    Returns ``(table, lengths)``: row ``i`` of ``table`` holds trip ``i``'s
-    cells in its first ``lengths[i]`` entries."""
+    All trips of a kind, rising or not, advance together, one move per numpy step."""
     swap = sx > ex
-    x0 = np.where(swap, ex, sx).astype(np.int64)
-    y0 = np.where(swap, ey, sy).astype(np.int64)
-    x1 = np.where(swap, sx, ex).astype(np.int64)
-    y1 = np.where(swap, sy, ey).astype(np.int64)
+    x0, y0, x1, y1 = (np.where(swap, a, b).astype(np.int64) for a, b in ((ex, sx), (ey, sy), (sx, ex), (sy, ey)))
     slope = (y1 - y0).astype(np.float64) / ((x1 - x0).astype(np.float64) + 1e-8)
-    x = x0.copy()
-    y = y0.copy()
-    steps = [x + columns * y]
-    active = (x < x1) | (y != y1)
+    out = [None] * len(slope)
+    for rising in (True, False):
+        trips = np.flatnonzero((slope > 0) == rising)
+        if len(trips):
+            table, lengths = _walk(x0[trips], y0[trips], x1[trips], y1[trips], slope[trips], columns, rising, symmetric)
+            for trip, row, length in zip(trips.tolist(), table, lengths.tolist(), strict=True):
+                out[trip] = row[:length]
+    return out
+
+
+def _walk(x0, y0, x1, y1, slope, columns: int, rising: bool, symmetric: bool) -> tuple[np.ndarray, np.ndarray]:
+    """``(table, lengths)``: row ``i`` of ``table`` holds trip ``i``'s cells in its
+    first ``lengths[i]`` entries."""
     # Far more moves than a trip can need; reaching it means the rule cycles.
-    limit = 4 * (int(np.max(np.abs(x1 - x0) + np.abs(y1 - y0), initial=0)) + 2)
-    moves = 0
-    lengths = np.where(active, -1, 1)
-    while active.any():
-        if moves >= limit:
+    limit = 4 * (int(np.max(np.abs(x1 - x0) + np.abs(y1 - y0))) + 2)
+    lengths, trips, parts = np.zeros(len(x0), np.int64), np.arange(len(x0)), []
+    half, down = (-0.5, columns) if rising else (0.5, -columns)
+    # Columns are counted from the middle of the first one.
+    x, y, last, start, end = np.full(len(x0), 0.5), y0.astype(np.float64), x1 - x0 + 0.5, y0.astype(np.float64), y1.astype(np.float64)
+    cell, done, first, steps = x0 + columns * y0, np.zeros(len(x0), bool), 0, []
+    while len(trips):
+        if first + len(steps) > limit:
             raise RuntimeError("route walk does not reach its end cell")
-        d = (x - x0 + 0.5) * slope + y0
-        rising = slope > 0
-        v = np.where(rising, d - 0.5, d + 0.5)
-        near = np.abs(v - y) < NEAR
-        nx = x.copy()
-        ny = y.copy()
-        # Rising line: one diagonal, east or south step.
-        r = active & rising
-        nx = np.where(r & (near | (v < y)), x + 1, nx)
-        ny = np.where(r & (near | ~(v < y)), y + 1, ny)
-        # Falling line.
-        f = active & ~rising
-        if symmetric:
-            nx = np.where(f & (near | (v > y)), x + 1, nx)
-            ny = np.where(f & (near | ~(v > y)), y - 1, ny)
-        else:
-            fx = np.where(near, x + 1, x)
-            fy = np.where(near, y - 1, y)
-            fx = np.where(v > fy, fx + 1, fx)
-            fy = np.where(v > fy, fy, fy - 1)
-            nx = np.where(f, fx, nx)
-            ny = np.where(f, fy, ny)
-        x = np.where(active, nx, x)
-        y = np.where(active, ny, y)
-        moves += 1
-        steps.append(np.where(active, x + columns * y, -1))
-        done_now = active & ~((x < x1) | (y != y1))
-        lengths = np.where(done_now, moves + 1, lengths)
-        active = active & ~done_now
-    return np.stack(steps, axis=1), lengths
-
-
-def walk_cells(
-    sx: np.ndarray, sy: np.ndarray, ex: np.ndarray, ey: np.ndarray, columns: int, symmetric: bool
-) -> list[np.ndarray]:
-    """Walk every trip of a batch; returns one int array of cells per trip."""
-    table, lengths = walk_table(sx, sy, ex, ey, columns, symmetric)
-    return [table[i, : lengths[i]].astype(np.int32) for i in range(len(sx))]
-
-
-ROUTE_SCHEMA = "file_name string, line_no long, ride_id long, step int, cell int"
+        steps.append(cell.astype(np.int32))
+        arrived = ((x >= last) & (y == end)) > done
+        if arrived.any():
+            lengths[trips[arrived]] = first + len(steps)
+            done |= arrived
+            # Trips that have arrived walk on unseen until they are many.
+            if 8 * np.count_nonzero(done) >= len(done):
+                parts.append((trips, first, np.stack(steps, axis=1)))
+                first, steps, left = first + len(steps), [], ~done
+                trips, x, y, last, start, end, slope, cell, done = (a[left] for a in (trips, x, y, last, start, end, slope, cell, done))
+        off = x * slope + start + half - y
+        # East where the line is near or beyond the corner, and to the next row
+        # where it is near or not yet there.
+        before, beyond = off < NEAR, off > -NEAR
+        east, turn = (before, beyond) if rising else (beyond, before)
+        if not rising and not symmetric:
+            east = east.astype(np.int8) + (before & beyond)
+        x += east
+        y += turn if rising else -turn.astype(np.int8)
+        cell = cell + east + down * turn
+    table = np.zeros((len(x0), first), np.int32)
+    for trips, begin, cells in parts:
+        table[trips, begin : begin + cells.shape[1]] = cells
+    return table, lengths
+
+
+#: Columns of a ride that its cells are listed with.
+RIDE_COLUMNS = ("file_name", "line_no", "ride_id")
 
 
 def _walk_batches(columns: int, symmetric: bool):
     def walk(batches):
         for pdf in batches:
-            if pdf.empty:
-                continue
-            table, lengths = walk_table(
-                pdf["sx"].to_numpy(), pdf["sy"].to_numpy(), pdf["ex"].to_numpy(), pdf["ey"].to_numpy(), columns, symmetric
-            )
-            # Flatten the walk table row by row: trip i's first lengths[i] cells.
-            valid = np.arange(table.shape[1])[None, :] < lengths[:, None]
-            trip, step = np.nonzero(valid)
-            yield pd.DataFrame(
-                {
-                    "file_name": pdf["file_name"].to_numpy()[trip],
-                    "line_no": pdf["line_no"].to_numpy()[trip],
-                    "ride_id": pdf["ride_id"].to_numpy()[trip],
-                    "step": step.astype(np.int32),
-                    "cell": table[valid].astype(np.int32),
-                }
-            )
+            ends = [pdf.pop(c).to_numpy() for c in ("sx", "sy", "ex", "ey")]
+            yield pdf.assign(cells=pd.Series(walk_cells(*ends, columns, symmetric), index=pdf.index, dtype=object))
 
     return walk
 
 
-def route_cells(rides: DataFrame, grid: Grid = NYC, symmetric: bool = False) -> DataFrame:
+def distinct_routes(rides: DataFrame) -> DataFrame:
+    """Each ride's start and end points without repeats, and whether the ride has
+    ``several`` of them."""
+    ends = rides.select("ride_id", "start_lon", "start_lat", "end_lon", "end_lat").distinct()
+    return ends.withColumn("several", F.count(F.lit(1)).over(Window.partitionBy("ride_id")) > 1)
+
+
+def route_cells(
+    rides: DataFrame, grid: Grid = NYC, symmetric: bool = False, columns: tuple[str, ...] = RIDE_COLUMNS, steps: bool = True
+) -> DataFrame:
     """One row per crossed cell of every ride row: ``file_name, line_no,
-    ride_id, step, cell`` (step 0 is the walk's first cell). Grid coordinates
-    are computed in the JVM; only four ints per trip cross into Python, and
-    the cells come back as flat rows."""
+    ride_id, step, cell`` (step 0 is the walk's first cell), or other ``columns``
+    of the ride in place of the first three. Without ``steps``, a cell that a route
+    crosses twice is listed once. Grid coordinates are computed in the JVM; only four
+    ints per trip cross into Python, and one array of cells comes back."""
     # Ship the walk with the task, so executors need no installed copy of
     # this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     ends = rides.select(
-        "file_name",
-        "line_no",
-        "ride_id",
+        *columns,
         grid_x("start_lon", grid).alias("sx"),
         grid_y("start_lat", grid).alias("sy"),
         grid_x("end_lon", grid).alias("ex"),
         grid_y("end_lat", grid).alias("ey"),
     )
-    return ends.mapInPandas(_walk_batches(grid.columns, symmetric), ROUTE_SCHEMA)
+    schema = StructType([*ends.select(*columns).schema, StructField("cells", ArrayType(IntegerType(), False))])
+    walked = ends.mapInPandas(_walk_batches(grid.columns, symmetric), schema)
+    if steps:
+        return walked.select(*columns, F.posexplode("cells").alias("step", "cell"))
+    return walked.select(*columns, F.explode(F.array_distinct("cells")).alias("cell"))
 
 
 def route_cell_traffic(routes: DataFrame) -> DataFrame:
-    """Distinct rides per crossed cell. Rides are de-duplicated per cell before
-    the per-cell count, so a busy cell ships partial counts, not ride ids."""
-    return (
-        routes.select("cell", "ride_id")
-        .distinct()
-        .groupBy("cell")
-        .agg(F.count(F.lit(1)).alias("rides"))
-    )
+    """Distinct rides per crossed cell.
+
+    Rides with a single route (``several`` is false) are added up where they are, so a
+    busy cell ships partial counts, not ride ids; all others are told apart by their
+    ids first. Without that column, any ride may have several routes."""
+    several = F.col("several") if "several" in routes.columns else F.lit(True)
+    told_apart = routes.select("cell", several.alias("several"), F.when(several, F.col("ride_id")).alias("ride_id"))
+    found = told_apart.groupBy("cell", "several", "ride_id").agg(F.count(F.lit(1)).alias("n"))
+    return found.groupBy("cell").agg(F.sum(F.when(F.col("several"), F.lit(1)).otherwise(F.col("n"))).alias("rides"))

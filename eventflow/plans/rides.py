@@ -264,4 +264,5 @@ def trip_route_cells_symmetric(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_cell_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct rides whose route crosses each cell."""
-    return routes.route_cell_traffic(routes.route_cells(_route_source(spark, folder)))
+    rides = routes.distinct_routes(_route_source(spark, folder))
+    return routes.route_cell_traffic(routes.route_cells(rides, columns=("ride_id", "several"), steps=False))
