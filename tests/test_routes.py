@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventflow.functions.grid import grid_x, grid_y
+from eventflow.operators import routes
 from eventflow.operators.routes import walk_cells
 from eventflow.plans import rides
 from tests.conftest import data_dir
@@ -88,7 +89,40 @@ def test_route_cells_match_a_plain_walk(spark, symmetric):
 
 def test_traffic_counts_distinct_rides(spark):
     folder = data_dir("sf0.001")
-    routes = rides.trip_route_cells(spark, folder)
-    expected = {r[0]: r[1] for r in routes.groupBy("cell").agg(F.countDistinct("ride_id")).collect()}
+    walked = rides.trip_route_cells(spark, folder)
+    expected = {r[0]: r[1] for r in walked.groupBy("cell").agg(F.countDistinct("ride_id")).collect()}
     got = {r["cell"]: r["rides"] for r in rides.route_cell_traffic(spark, folder).collect()}
     assert got == expected
+
+
+def made_up_rides(spark):
+    """Rides made up for the tests: a start line that comes again, a ride with two
+    routes, and one across the whole grid that passes some cells' numbers twice."""
+    rows = [
+        ("a", 1, 1, -74.0, 40.9, -73.9, 40.8),
+        ("b", 1, 1, -74.0, 40.9, -73.9, 40.8),
+        ("a", 2, 2, -74.0, 40.9, -73.9, 40.8),
+        ("a", 3, 2, -74.0, 40.9, -73.8, 40.85),
+        ("a", 4, 3, -74.0499, 40.80, -73.7, 40.802),
+        ("a", 5, 4, -74.0, 40.7, -74.0, 40.7),
+    ]
+    return spark.createDataFrame(rows, "file_name string, line_no long, ride_id long, start_lon double, start_lat double, end_lon double, end_lat double")
+
+
+def test_only_rides_with_several_routes_are_told_apart(spark):
+    rides_ = made_up_rides(spark)
+    once = routes.distinct_routes(rides_)
+    assert sorted((r["ride_id"], r["several"]) for r in once.collect()) == [(1, False), (2, True), (2, True), (3, False), (4, False)]
+    walked = routes.route_cells(rides_)
+    expected = {r[0]: r[1] for r in walked.groupBy("cell").agg(F.countDistinct("ride_id")).collect()}
+    got = routes.route_cell_traffic(routes.route_cells(once, columns=("ride_id", "several"), steps=False))
+    assert {r["cell"]: r["rides"] for r in got.collect()} == expected
+    assert {r["cell"]: r["rides"] for r in routes.route_cell_traffic(walked).collect()} == expected
+
+
+@pytest.mark.parametrize("symmetric", [False, True])
+def test_python_returns_one_row_per_trip(spark, symmetric):
+    walked = routes.route_cells(made_up_rides(spark), symmetric=symmetric)
+    plan = walked._jdf.queryExecution().executedPlan().toString()
+    assert 0 <= plan.index("Generate posexplode") < plan.index("MapInPandas")
+    assert walked.filter("step = 0").count() == 6
