@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm.components import stored
+from eventflow.llm.components import remove_stored, stored
 from eventflow.llm.contamination import find_contamination
 from eventflow.llm.near_duplicates import near_duplicates
 from eventflow.llm.packing import pack
@@ -65,10 +65,13 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents of which 5 % or more are passages of the benchmark.
-    Documents without words stay."""
-    docs, number = _numbered(docs)
-    found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column=number)
-    return docs.join(found.filter("contaminated").select(number), number, "left_anti").drop(number)
+    Documents without words stay. Equal texts are judged alike, so what is found is
+    kept by their hashes, and no document is stored for it."""
+    key = _free_name(docs, "text_hash")
+    docs = docs.withColumn(key, F.sha2("text", 256))
+    found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column=key)
+    dirty = stored(found.filter("contaminated").select(key).distinct(), "contaminated")
+    return docs.join(dirty, key, "left_anti").drop(key)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -87,10 +90,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the table ``documents`` in ``sf_dir``, each written and
-    read again."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    read again. What a stage has written goes once the next one has read it."""
+    docs, last = spark.read.parquet(f"{sf_dir}/documents.parquet"), []
     for name, stage in STAGES:
         path = new_work_dir(spark, name.replace(" ", "-"))
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        remove_stored(spark, last)
+        last.append(path)
     return docs

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
+from eventflow.session import child_folders, shared_dir
 from tests.llm.rows import odd_texts, prose
 
 #: Names that the stages use themselves are other columns here.
@@ -55,3 +56,20 @@ def test_one_document_of_each_group_stays_however_files_are_split(spark, folder,
         assert sorted(r["text"] for r in kept.collect()) == sorted({t for _, t in texts})
     finally:
         spark.conf.unset(setting)
+
+
+@pytest.mark.parametrize(
+    "stage, tables",
+    [
+        (corpus_pipeline.keep_one_of_each, ["groups", "numbered", "signatures"]),
+        (corpus_pipeline.cut_repeats, ["starts"]),
+        (corpus_pipeline.drop_contaminated, ["contaminated", "windows"]),
+    ],
+)
+def test_only_tables_that_the_result_is_read_from_stay(spark, folder, stage, tables):
+    docs = table(spark, [(k, prose(k % 20, 80)) for k in range(30)])
+    before = set(child_folders(spark, shared_dir(spark)))
+    result = stage(spark, docs, folder)
+    left = set(child_folders(spark, shared_dir(spark))) - before
+    assert sorted(path.rsplit("/", 1)[1].rsplit("-", 1)[0] for path in left) == tables
+    assert result.count() <= 30
