@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eventflow.functions.grid import grid_x, grid_y
+from eventflow.functions.grid import Grid, grid_x, grid_y
 from eventflow.operators import routes
 from eventflow.operators.routes import walk_cells
 from eventflow.plans import rides
@@ -126,3 +128,34 @@ def test_python_returns_one_row_per_trip(spark, symmetric):
     plan = walked._jdf.queryExecution().executedPlan().toString()
     assert 0 <= plan.index("Generate posexplode") < plan.index("MapInPandas")
     assert walked.filter("step = 0").count() == 6
+
+
+@pytest.mark.parametrize("symmetric", [False, True])
+def test_long_routes_take_no_more_calls_than_short_ones(symmetric):
+    def calls(*trip):
+        made = []
+        sys.setprofile(lambda frame, event, arg: made.append(event))
+        try:
+            walk_cells(*(np.array([v]) for v in trip), 250, symmetric)
+        finally:
+            sys.setprofile(None)
+        return len(made)
+
+    assert calls(0, 300, 240, 7) <= calls(0, 3, 2, 2) + 10
+
+
+@pytest.mark.parametrize("symmetric", [False, True])
+def test_lines_of_every_slope_match_a_plain_walk(symmetric):
+    trips = [(dx % 7, 200, dx % 7 + dx, 200 + dy) for dx in (*range(24), 100, 243) for dy in range(-45, 46)]
+    trips += [(ex, ey, sx, sy) for sx, sy, ex, ey in trips[::5]]
+    walked = walk_cells(*np.array(trips).T, 250, symmetric)
+    assert [w.tolist() for w in walked] == [walk_one(*trip, symmetric) for trip in trips]
+
+
+def test_cells_crossed_twice_are_listed_once_without_steps(spark):
+    # Rows of 100 cells are narrower than the longest route, so numbers come again.
+    narrow = Grid(columns=100)
+    walked = routes.route_cells(made_up_rides(spark), narrow).select("file_name", "line_no", "cell").collect()
+    once = routes.route_cells(made_up_rides(spark), narrow, steps=False).select("file_name", "line_no", "cell").collect()
+    assert len(walked) > len(once)
+    assert sorted(once) == sorted(set(walked))
