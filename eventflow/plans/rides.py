@@ -249,7 +249,10 @@ def travel_time_prediction_error(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _route_source(spark: SparkSession, folder: str) -> DataFrame:
-    return _cleansed(spark, folder).filter(F.col("is_start"))
+    """Start events of cleansed trips. Lines that can't hold one are dropped by their
+    text, before they are parsed."""
+    lines = _lines(spark, folder).filter(F.col("value").contains(",START,"))
+    return cleansing.cleanse_rides(ride_source.ride_events(lines)).filter(F.col("is_start"))
 
 
 def trip_route_cells(spark: SparkSession, folder: str) -> DataFrame:

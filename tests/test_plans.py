@@ -46,3 +46,10 @@ def test_route_walk_is_the_only_python_in_the_ride_jobs(spark):
         plan = plan_of(job(spark, folder))
         assert "Python" not in plan and "ArrowEval" not in plan and "MapInPandas" not in plan
     assert "MapInPandas" in plan_of(rides.trip_route_cells(spark, folder))
+
+
+def test_routes_parse_only_lines_of_starts(spark):
+    folder = data_dir("sf0.01")
+    for job in (rides.trip_route_cells, rides.trip_route_cells_symmetric, rides.route_cell_traffic):
+        scan = plan_of(job(spark, folder)).split("Scan parquet", 2)[-1].split("\n\n")[0]
+        assert "StringContains(value,,START,)" in scan

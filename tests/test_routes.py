@@ -159,3 +159,14 @@ def test_cells_crossed_twice_are_listed_once_without_steps(spark):
     once = routes.route_cells(made_up_rides(spark), narrow, steps=False).select("file_name", "line_no", "cell").collect()
     assert len(walked) > len(once)
     assert sorted(once) == sorted(set(walked))
+
+
+def test_every_start_of_a_cleansed_ride_is_walked(spark, tmp_path):
+    # Log lines made up for the test: starts, with trailing commas too, an end and broken lines.
+    good = "START,2026-03-02 00:00:23,2026-03-02 00:05:43,-73.88,40.74,-73.87,40.75,1"
+    values = [f"1,{good}", f"2,{good},,", "3," + good.replace("START", "END"), f"4 ,{good}", f"5,END,{good}", "START", None]
+    log = spark.createDataFrame([("a", i, v) for i, v in enumerate(values)], "file_name string, line_no long, value string")
+    log.write.parquet(str(tmp_path / "ride_log.parquet"))
+    expected = rides.ride_cleansing(spark, str(tmp_path)).filter("is_start").select("line_no", "ride_id").collect()
+    walked = rides.trip_route_cells(spark, str(tmp_path)).filter("step = 0").select("line_no", "ride_id").collect()
+    assert sorted(walked) == sorted(expected) == [(0, 1), (1, 2)]
