op11_aligned_tokens: encode and align each word once, not each text

Symptom: Nearly all of the time went into Python, 843 of 952 CPU seconds a GB at 0.51 GB.
Evidence: A profile showed one call of each tokenizer's wrapper per new word, two lookups per word, and groups cut anew in every text though no token crosses a word.
Fix: The new words of a batch are encoded and aligned together and remembered; a text adds up the counts, groups and pairs of its words.
Effect: at 0.6 GB of input CPU 1168 -> 831 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 104 -> 56 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 9694 -> 6580 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 9.99 -> 9.99 GB, longest task 266 -> 139 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 565 -> 403 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 52 -> 24 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -1,18 +1,22 @@
 """Which tokens of two vocabularies stand for the same text, counted over a corpus.
 
 Both token sequences of a text are cut where tokens of either end at the same
-byte. Most of the resulting groups hold one token of each vocabulary with the same
+byte. No token goes on from one word to the next, so each word is encoded and cut once
+in a task, and a text puts its words' groups together. Most of the resulting groups hold one token of each vocabulary with the same
 bytes. Such pairs follow from the first id alone, so a vector as long as the
 vocabulary counts them; only pairs of other groups are shuffled."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -27,9 +31,13 @@ _LISTS = ["same", "same_times", "pairs", "pairs_times"]
 _ID = (1 << 32) - 1
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
-#: Words whose ids a task remembers, if they are no longer than so many characters;
+#: Words that a task remembers, and how many linked pairs they have on average at most;
 #: then it starts anew.
-REMEMBERED, LONGEST = 500_000, 40
+REMEMBERED, PAIRS_EACH = 200_000, 8
+
+#: The spaces that tokens of neither vocabulary go on over: those behind something else
+#: than white space, but for one that ends the text.
+_BETWEEN = re.compile(r" (?<=\S )(?!\Z)")
 
 
 def _crossed(group_a: np.ndarray, a: np.ndarray, group_b: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -43,16 +51,14 @@ def _crossed(group_a: np.ndarray, a: np.ndarray, group_b: np.ndarray, b: np.ndar
     return a[own] >> 32, a[own] & _ID, b[other] & _ID, times_a[own] * times_b[other]
 
 
-def _lists(row: np.ndarray, n: int, *columns: np.ndarray) -> list[pa.ListArray]:
+def _lists(row: np.ndarray, n: int, *columns: np.ndarray | pa.Array) -> list[pa.ListArray]:
     """Lists of the values of each of ``n`` rows, which come in order."""
     ends = pa.array(np.append(0, np.cumsum(np.bincount(row, minlength=n))).astype(np.int32))
     return [pa.ListArray.from_arrays(ends, pa.array(c)) for c in columns]
 
 
-class PieceEncoder(dict):
-    """Ids of a sentencepiece vocabulary, as the bytes of little-endian unsigned 32-bit
-    integers. No piece holds a space behind something else, so a text's ids are those
-    of its words, which are remembered."""
+class PieceEncoder:
+    """Encodes texts in a sentencepiece vocabulary."""
 
     def __init__(self, path: str):
         self.library = SentencePieceProcessor(model_file=path)
@@ -61,29 +67,22 @@ class PieceEncoder(dict):
         if any("▁" in p.lstrip("▁") for p in pieces):
             raise ValueError(f"{path} has pieces of several words")
 
-    def encoded(self, texts: list[str]) -> Iterator[bytes | None]:
+    def encoded(self, texts: list[str]) -> Iterator[list[int] | None]:
         """The ids of each text; None if they don't give back the text."""
         for text, ids in zip(texts, self.library.encode(texts, num_threads=1), strict=True):
-            whole = b"".join([self.bytes[i] for i in ids]) == b" " + text.encode()
-            yield np.array(ids, "<u4").tobytes() if whole else None
-
-    def ids(self, text: str) -> bytes | None:
-        words = text.split(" ")
-        if "" in words:  # spaces side by side may be one piece
-            return next(self.encoded([text]))
-        if len(self) > REMEMBERED:
-            self.clear()
-        new = list({w for w in words if w not in self})
-        self.update(zip(new, self.encoded(new), strict=True))
-        found = [self[w] for w in words]
-        for word in new:
-            if len(word) > LONGEST:
-                del self[word]
-        return None if None in found else b"".join(found)
+            yield ids if b"".join([self.bytes[i] for i in ids]) == b" " + text.encode() else None
+
+
+class _Numbers(dict):
+    """A number for each key, in the order in which they are first looked up."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
 
 
 class Aligner:
-    """Aligns the tokens of texts in two vocabularies."""
+    """Aligns the tokens of texts in two vocabularies, word by word."""
 
     def __init__(self, a: str, b: str):
         self.encoders = ByteLevelEncoder(a), PieceEncoder(b)
@@ -96,22 +95,27 @@ class Aligner:
         self.same = np.array([same.get(t, -1) for t in sides[0]])
         self.lengths = [np.array([len(t) for t in side]) for side in sides]
         self.names = [np.array([[f"{i}{end}" for i in range(len(side))] for end in ends], object) for side, ends in zip(sides, (",|", ",;"), strict=True)]
-
-    def tokens(self, text: str) -> tuple[bytes, bytes]:
-        """Ids of both sides; none if they don't give back the text."""
-        b = self.encoders[1].ids(text) if text else None
-        return (self.encoders[0].ids(" " + text), b) if b else (b"", b"")
-
-    def align(self, texts: list[str]) -> tuple[list[pa.Array], list[str], list[pa.ListArray]]:
-        """The columns of counts, the groups as text and the columns of lists."""
-        found, n = [self.tokens(t) for t in texts], len(texts)
-        sizes = [np.array([len(f[side]) // 4 for f in found]) for side in (0, 1)]
-        a, b = (np.frombuffer(b"".join(f[side] for f in found), "<u4").astype(np.int64) for side in (0, 1))
-        # Bytes of all texts one after another, so that texts end where groups do.
+        self.forget()
+
+    def forget(self) -> None:
+        """Remember no words."""
+        self.numbers, self.known = _Numbers(), self.aligned([])
+
+    def aligned(self, words: list[str]) -> pa.RecordBatch:
+        """For each word with a space before it: its counts, its groups as text, and its
+        linked pairs of ids, each as one number, with how often they are linked. The
+        groups are null if its tokens don't give it back."""
+        n = len(words)
+        found = [list(self.encoders[0].encoded([f" {w}" for w in words])), list(self.encoders[1].encoded(words))]
+        lost = np.array([ids is None for ids in found[1]], bool)
+        found = [[[] if gone else ids for gone, ids in zip(lost, side, strict=True)] for side in found]
+        sizes = [np.fromiter(map(len, side), np.int64, n) for side in found]
+        a, b = (np.fromiter(chain.from_iterable(side), np.int64, size.sum()) for side, size in zip(found, sizes, strict=True))
+        # Bytes of all words one after another, so that words end where groups do.
         ends, others = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
         cut, other_cut = (np.isin(x, y, assume_unique=True) for x, y in ((ends, others), (others, ends)))
         group, other_group = np.cumsum(cut) - cut, np.cumsum(other_cut) - other_cut
-        text = np.repeat(np.arange(n), sizes[0])[cut]
+        word = np.repeat(np.arange(n), sizes[0])[cut]
         in_a, in_b = np.bincount(group), np.bincount(other_group)
 
         # A name for each token, in the order of groups; the last of each side differs.
@@ -119,23 +123,40 @@ class Aligner:
         names[np.arange(len(a)) + (np.cumsum(in_b) - in_b)[group]] = self.names[0][cut.astype(int), a]
         names[np.arange(len(b)) + np.cumsum(in_a)[other_group]] = self.names[1][other_cut.astype(int), b]
         stops = np.cumsum(sizes[0] + sizes[1]).tolist()
-        groups = ["".join(names[i:j].tolist())[:-1] for i, j in zip([0, *stops], stops, strict=False)]
+        groups = [None if gone else "".join(names[i:j].tolist())[:-1] for gone, i, j in zip(lost, [0, *stops], stops, strict=False)]
 
         single = (in_a == 1) & (in_b == 1)
         one, other_one = single[group], single[other_group]
         more, x, y, times = _crossed(group[~one], a[~one], other_group[~other_one], b[~other_one])
-        row = np.concatenate([text[group[one]], text[more]])
-        x, y, times = np.concatenate([a[one], x]), np.concatenate([b[other_one], y]), np.concatenate([np.ones(one.sum(), np.int64), times])
-        n_links = np.bincount(row, times, n).astype(np.int64)
+        row = np.concatenate([word[group[one]], word[more]])
+        pairs = np.concatenate([a[one], x]) * len(self.lengths[1]) + np.concatenate([b[other_one], y])
+        times, order = np.concatenate([np.ones(one.sum(), np.int64), times]), np.argsort(row, kind="stable")
+        counts = [*sizes, np.bincount(word, minlength=n), np.bincount(row, times, n).astype(np.int64)]
+        return pa.RecordBatch.from_arrays([*map(pa.array, counts), pa.array(groups, pa.large_string()), *_lists(row, n, pairs[order], times[order])], [*_COUNTS, "groups", "pairs", "times"])
+
+    def align(self, texts: list[str]) -> tuple[list[pa.Array], list[str], list[pa.ListArray]]:
+        """The columns of counts, the groups as text and the columns of lists."""
+        if len(self.numbers) > REMEMBERED or len(self.known["pairs"].values) > PAIRS_EACH * REMEMBERED:
+            self.forget()
+        n, words = len(texts), [_BETWEEN.split(t) if t else [] for t in texts]
+        row = np.repeat(np.arange(n), [len(w) for w in words])
+        word = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(words)), np.int64, len(row))
+        self.known = pa.concat_batches([self.known, self.aligned(list(self.numbers)[len(self.known) :])])
+        lost = self.known["groups"].is_null().to_numpy(zero_copy_only=False)[word]
+        whole = ~np.isin(row, row[lost])
+        row, found = row[whole], self.known.take(pa.array(word[whole]))
+        counts = [pa.array(np.bincount(row, found[c], n).astype(np.int64)) for c in _COUNTS]
+        groups = pc.binary_join(_lists(row, n, found["groups"])[0], pa.scalar(";", pa.large_string())).to_pylist()
+
         # Each pair of a text once. Those with the same bytes follow from the first id.
         size_a, size_b = map(len, self.lengths)
-        keys, at = np.unique((row * size_a + x) * size_b + y, return_inverse=True)
-        times = np.bincount(at, times).astype(np.int64)
+        row = np.repeat(row, found["pairs"].value_lengths())
+        keys, at = np.unique(row * (size_a * size_b) + found["pairs"].flatten().to_numpy(), return_inverse=True)
+        times = np.bincount(at, found["times"].flatten()).astype(np.int64)
         keys, y = np.divmod(keys, size_b)
         row, x = np.divmod(keys, size_a)
         equal = self.same[x] == y
-        lists = [*_lists(row[equal], n, x[equal], times[equal]), *_lists(row[~equal], n, x[~equal] << 32 | y[~equal], times[~equal])]
-        return [pa.array(c) for c in (*sizes, np.bincount(text, minlength=n), n_links)], groups, lists
+        return counts, groups, [*_lists(row[equal], n, x[equal], times[equal]), *_lists(row[~equal], n, x[~equal] << 32 | y[~equal], times[~equal])]
 
 
 @lru_cache(maxsize=1)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -60,12 +61,21 @@ class ByteLevelEncoder:
         if parts["pre_tokenizer"]["type"] != "ByteLevel" or parts["normalizer"] or ids != sorted(ids):
             raise ValueError(f"{path} isn't a byte-level vocabulary in the order of its merges")
         ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if token not in self.special}
-        encode = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.first, self.spaced = _Words("", encode), _Words(" ", encode)
+        self.encode = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.first, self.spaced = _Words("", self.encode), _Words(" ", self.encode)
+
+    def _unclear(self, text: str) -> bool:
+        return bool(_UNCLEAR.search(text)) or any(s in text for s in self.special)
+
+    def encoded(self, texts: list[str]) -> Iterator[list[int]]:
+        """The ids of each text, without remembering its words."""
+        some = self._unclear("\n".join(texts))
+        for text in texts:
+            yield self.library.encode(text, add_special_tokens=False).ids if some and self._unclear(text) else self.encode(text)
 
     def ids(self, text: str) -> bytes:
         """The ids as the bytes of little-endian unsigned 32-bit integers."""
-        if _UNCLEAR.search(text) or any(s in text for s in self.special):
+        if self._unclear(text):
             return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if len(self.first) + len(self.spaced) > REMEMBERED:
             self.first.clear()

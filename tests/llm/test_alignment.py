@@ -9,7 +9,8 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from eventflow.llm.alignment import align
+from eventflow.llm import alignment
+from eventflow.llm.alignment import Aligner, align
 from eventflow.llm.encoding import byte_letters
 from tests.llm.rows import documents, odd_texts
 
@@ -41,7 +42,7 @@ def plain_groups(texts):
 @pytest.mark.parametrize("known", [1 << 19, 20, 0])
 def test_tokens_are_aligned_as_by_hand(spark, known):
     """Whether the counts of all, few or no pairs are sent to the tasks."""
-    texts = [*odd_texts(), (20, "a  b "), (21, "\ta\r\nb\x1cc"), (22, "under▁score"), (23, "don't <s> it's 12,345"), (24, "ab" * 700)]
+    texts = [*odd_texts(), (20, "a  b "), (21, "\ta\r\nb\x1cc"), (22, "under▁score"), (23, "don't <s> it's 12,345"), (24, "ab" * 700), (25, "  a \n b\n\n  c \t d.  E\u3000 f \n")]
     groups = list(plain_groups(t for _, t in texts))
     links = [Counter((x, y) for a, b in g for x in a for y in b) for g in groups]
     count = Counter(pair for found in links for pair in found)
@@ -63,3 +64,14 @@ def test_tokens_are_aligned_as_by_hand(spark, known):
 def test_no_documents_have_no_tokens(spark):
     assert align(documents(spark, []), A, B).collect() == []
     assert [tuple(r)[1:] for r in align(documents(spark, [(1, None)]), A, B, digest=True).collect()] == [(0,) * 6 + ("",)]
+
+
+def test_each_word_is_encoded_once(monkeypatch):
+    texts, encoded = ["one two  two", "two one", "", "under▁score one", " two one ", "two one"], []
+    aligner = Aligner(A, B)
+    plain = aligner.aligned
+    monkeypatch.setattr(aligner, "aligned", lambda words: encoded.extend(words) or plain(words))
+    found = [aligner.align(texts[:3]), aligner.align(texts[3:])]
+    assert encoded == ["one", "two", " two", "under▁score", "one "]
+    monkeypatch.setattr(alignment, "REMEMBERED", 0)
+    assert [aligner.align(texts[:3]), aligner.align(texts[3:])] == found
