@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventflow.operators.cleansing import cleanse_rides
 from eventflow.plans.signals import topic_extent
-from eventflow.session import new_work_dir, read_table, table_stream_path, use_utc
+from eventflow.session import child_folders, new_work_dir, read_table, table_stream_path, use_utc
 from eventflow.sources.rides import ingest_ride_log, read_ingested_events
 from eventflow.sources.timeseries import read_points
 from eventflow.sources.topics import Transport, point_message_quarantine, publish, read_topic, ride_message_quarantine, ride_messages
@@ -39,6 +39,9 @@ TOPIC_EVENT_SCHEMA = (
 )
 TEXT_SCHEMA = "arrival_time timestamp, value string"
 
+# What Spark writes in a folder's name for a null.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _run() -> Run:
     return Run(until_caught_up=True)
@@ -105,6 +108,13 @@ def popular_places_by_type_stream(spark: SparkSession, folder: str) -> DataFrame
     return spark.read.parquet(f"{work}/out")
 
 
+def _stored_days(spark: SparkSession, path: str) -> list[str]:
+    """The days of a table partitioned by ``date``, in order. Each has a folder, so
+    listing them answers this without reading a row."""
+    days = (f.rpartition("/date=")[2] for f in child_folders(spark, path))
+    return sorted(d for d in days if d and d != NO_VALUE)
+
+
 def ride_topic_daily_feed(spark: SparkSession, folder: str) -> DataFrame:
     """What the topic's consumer takes in on each day: ``event_date, messages,
     first_offset, last_offset``.
@@ -119,8 +129,8 @@ def ride_topic_daily_feed(spark: SparkSession, folder: str) -> DataFrame:
     events.withColumn("date", F.to_date("event_time")).write.partitionBy("date").parquet(f"{work}/days")
     days = spark.read.schema(f"{RIDE_EVENT_SCHEMA}, date date").parquet(f"{work}/days")
     topic, run = Transport("parquet", path=f"{work}/topic"), _run()
-    for (day,) in days.select("date").distinct().orderBy("date").collect():  # one row per day
-        publish(ride_messages(days.filter(F.col("date") == F.lit(day))), topic)
+    for day in _stored_days(spark, f"{work}/days"):
+        publish(ride_messages(days.filter(F.col("date") == F.lit(day).cast("date"))), topic)
         topic_streams.ingest_topic_stream(read_topic(spark, topic, streaming=True), f"{work}/consumed", f"{work}/checkpoint", run)
     events = read_batches(spark, f"{work}/consumed/events", TOPIC_EVENT_SCHEMA)
     return events.groupBy("batch").agg(

@@ -152,3 +152,14 @@ def test_topic_wave_sums_streams_equal_closed_batch_windows(spark, job, closed_b
     expected = batch.filter(window_end <= F.lit(latest))
     assert expected.count() > 0
     assert_same_rows([tuple(r) for r in job(spark, folder).collect()], [tuple(r) for r in expected.collect()], rel=1e-9, abs_=1e-9)
+
+
+def test_days_of_a_table_are_listed_without_reading_it(spark, tmp_path):
+    days = [("2013-01-02",), (None,), ("2013-01-01",), ("2013-01-02",)]
+    for name, rows, expected in (("some", days, ["2013-01-01", "2013-01-02"]), ("none", [], [])):
+        path = str(tmp_path / name)
+        spark.createDataFrame(rows, "date string").selectExpr("1 AS n", "cast(date AS date) AS date").write.partitionBy("date").parquet(path)
+        spark.sparkContext.setJobGroup(name, "list the days")
+        assert streams._stored_days(spark, path) == expected
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup(name)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
